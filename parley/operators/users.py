@@ -73,3 +73,43 @@ def name_history(users: DataFrame) -> DataFrame:
         (nxt - 1).alias("valid_to_batch"),
         F.lead("valid_from_batch").over(vw).isNull().alias("is_current"),
     )
+
+
+class DirectoryStore:
+    """A current user directory kept as versioned snapshots ``<path>/version=<n>``.
+
+    Each merge writes the next snapshot from the previous one and the new rows; nothing is
+    rewritten in place, so a merge interrupted half-way leaves the last snapshot intact.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def _all(self, spark):
+        from pyspark.sql.utils import AnalysisException
+
+        try:
+            return spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def version(self, spark) -> int:
+        df = self._all(spark)
+        if df is None:
+            return -1
+        value = df.agg(F.max("version")).first()[0]
+        return -1 if value is None else int(value)
+
+    def current(self, spark) -> DataFrame | None:
+        df = self._all(spark)
+        if df is None:
+            return None
+        return df.where(F.col("version") == self.version(spark)).drop("version")
+
+    def merge(self, spark, rows: DataFrame) -> int:
+        """Merge silver user rows into the directory; returns the new snapshot's version."""
+        now = self.current(spark)
+        merged = current_directory(rows.select(*DIRECTORY_COLUMNS)) if now is None else merge_directory(now, rows)
+        nxt = self.version(spark) + 1
+        merged.write.mode("overwrite").parquet(f"{self.path}/version={nxt}")
+        return nxt
