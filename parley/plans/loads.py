@@ -206,3 +206,34 @@ def upsert_by_transcript(spark: SparkSession, transcripts: DataFrame, users: Dat
      .parquet(target.gold_path))
     record_baseline(spark, target.control_path, target.target, target.source, increment.latest)
     return increment
+
+
+def directory_by_object_id(users: DataFrame) -> DataFrame:
+    """The current directory with one row per directory object id.
+
+    Each user's current row (largest ``(_batch_id, versionnumber)``), then per non-NULL
+    object id the row with the largest ``(_batch_id, versionnumber, id)``, so a sender
+    resolves to exactly one user.
+    """
+    from parley.operators.users import current_directory
+
+    current = current_directory(users).where(F.col("azureactivedirectoryobjectid").isNotNull())
+    chosen = F.max_by(F.struct("id", "fullname", "internalemailaddress"),
+                      F.struct("_batch_id", "versionnumber", "id"))
+    return current.groupBy("azureactivedirectoryobjectid").agg(chosen.alias("u")).select(
+        F.col("u.id").alias("id"), "azureactivedirectoryobjectid",
+        F.col("u.fullname").alias("fullname"), F.col("u.internalemailaddress").alias("internalemailaddress"))
+
+
+def refresh_senders(spark: SparkSession, transcripts: DataFrame, users: DataFrame,
+                    target: GoldTarget, hours: int = -4) -> None:
+    """Rewrite gold with sender names re-resolved against the current directory.
+
+    Names are fixed when rows are loaded; this brings renamed users up to date. Each message
+    appears once per transcript row, since the directory holds one row per object id. The
+    baseline is unchanged: the same silver versions are covered.
+    """
+    ensure_utc(spark)
+    upper = current_baseline(read_control(spark, target.control_path), target.target)
+    rows = transcripts if upper is None else transcripts.where(F.col("_batch_id") <= upper)
+    replace_gold(gold_rows(rows, directory_by_object_id(users), hours, extra=["_batch_id"]), target.gold_path)

@@ -187,3 +187,33 @@ def bad_part_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("messages"))
     )
 
+
+
+def content_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key path present in the transcript documents, how often and with which kinds."""
+    from parley.operators.document_profile import field_paths
+
+    return field_paths(silver.transcripts(spark, tables_dir))
+
+
+def content_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document schema inferred from one row and from all rows."""
+    from parley.operators.document_profile import inferred_schemas
+
+    return inferred_schemas(silver.transcripts(spark, tables_dir))
+
+
+def gold_sender_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild stored gold with senders resolved against the current directory."""
+    from parley.plans.loads import refresh_senders
+
+    ensure_utc(spark)
+    workspace = scratch_path(spark, "gold-sender-refresh")
+    target = GoldTarget(f"{workspace}/gold", f"{workspace}/control")
+    t = silver.transcripts(spark, tables_dir)
+    u = silver.users(spark, tables_dir)
+    full_load(spark, t, u, target, HOURS)
+    refresh_senders(spark, t, u, target, HOURS)
+    return read_gold(spark, target.gold_path).select(
+        "id", "part_index", "conversation_part_starttime", "from_role", "from_aadObjectId",
+        "userid", "userfullname", "useremailaddress", "from", "from_icon")
