@@ -78,3 +78,21 @@ def manifest_entity_check(spark: SparkSession, tables_dir: str,
                           request: str = "conversationtranscript, systemuser ,account,") -> DataFrame:
     """Requested entities checked against the newest manifest."""
     return mf.check_entities(silver.manifests(spark, tables_dir), mf.split_entity_list(request))
+
+
+# DuckDB statement of the unseen-files job, over the tables registered as views under their
+# names: records are counted after replacing each quoted section with one character.
+UNSEEN_EXPORT_FILES_SQL = """
+WITH versions AS (
+  SELECT file_path, first(entity) AS entity, min(landed_at) AS first_landed_at,
+         arg_max(body, landed_at) AS last_body
+  FROM export_files
+  WHERE entity IN ('conversationtranscript', 'systemuser') AND suffix(file_path, '.csv')
+  GROUP BY file_path
+)
+SELECT entity, file_path, first_landed_at,
+       CAST(len(list_filter(string_split_regex(regexp_replace(last_body, '"[^"]*"', 'q', 'g'), '\\r\\n|\\r|\\n'),
+                            lambda x: length(x) > 0)) AS BIGINT) AS record_count
+FROM versions
+WHERE first_landed_at > TIMESTAMPTZ '2026-02-15 00:00:00+00'
+"""

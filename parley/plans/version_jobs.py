@@ -101,3 +101,28 @@ def increment_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("new_rows").cast("bigint"),
         ((F.lit(latest) > F.col("baseline")) & (F.col("new_rows") > 0)).alias("pending"),
     )
+
+
+# DuckDB statements of what some of these jobs return, over the tables registered as views
+# under their names. Tests compare the jobs with them.
+
+LATEST_SOURCE_VERSION_SQL = """
+SELECT coalesce(max(_batch_id), -1) AS latest_version,
+       count(*) FILTER (WHERE _batch_id = (SELECT max(_batch_id) FROM conversationtranscript)) AS rows_at_latest
+FROM conversationtranscript
+"""
+
+CHANGES_SINCE_VERSION_SQL = """
+SELECT id, conversationstarttime, bot_conversationtranscriptidname, bot_conversationtranscriptid, content,
+       'insert' AS _change_type, _batch_id AS _commit_version, _ingested_at AS _commit_timestamp
+FROM conversationtranscript
+WHERE _batch_id BETWEEN 56 AND 70
+"""
+
+BASELINE_LOOKUP_SQL = """
+SELECT target, source, baseline_version, recorded_at, loads FROM (
+  SELECT *, row_number() OVER (PARTITION BY target ORDER BY baseline_version DESC, recorded_at DESC) AS rn,
+         count(*) OVER (PARTITION BY target) AS loads
+  FROM load_baselines
+) WHERE rn = 1
+"""

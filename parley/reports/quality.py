@@ -159,3 +159,68 @@ def unresolved_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     msgs = acts.messages(silver.transcripts(spark, tables_dir), HOURS)
     return unresolved_sender_counts(msgs, silver.users(spark, tables_dir))
+
+
+# DuckDB statements of what some of these jobs return, over the tables registered as views
+# under their names. Tests compare the jobs with them.
+
+ENTITY_ROW_COUNTS_SQL = """
+SELECT 'conversationtranscript' AS entity, count(*) AS rows, count(DISTINCT id) AS distinct_ids,
+       count(DISTINCT _batch_id) AS batches
+FROM conversationtranscript
+UNION ALL
+SELECT 'systemuser', count(*), count(DISTINCT id), count(DISTINCT _batch_id) FROM systemuser
+"""
+
+DIRECTORY_DUPLICATES_SQL = """
+SELECT azureactivedirectoryobjectid, count(*) AS rows, count(DISTINCT id) AS user_ids,
+       count(DISTINCT fullname) AS names,
+       count(DISTINCT regexp_replace(fullname, '^\\s+|\\s+$', '', 'g')) AS trimmed_names
+FROM systemuser
+WHERE azureactivedirectoryobjectid IS NOT NULL
+GROUP BY azureactivedirectoryobjectid
+HAVING count(*) > 1
+"""
+
+LATE_TRANSCRIPTS_SQL = """
+SELECT * FROM (
+  SELECT id, _batch_id, conversationstarttime, _ingested_at,
+         CAST(date_diff('day', CAST(conversationstarttime AT TIME ZONE 'UTC' AS DATE),
+                        CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE)) - 1 AS INTEGER) AS lag_days
+  FROM conversationtranscript
+  WHERE conversationstarttime IS NOT NULL
+) WHERE lag_days >= 2
+"""
+
+INGEST_LAG_BY_BATCH_SQL = """
+SELECT _batch_id, count(*) AS rows, count(DISTINCT id) AS transcripts,
+       max((epoch_us(_ingested_at) - epoch_us(conversationstarttime)) / 3.6e9) AS max_lag_hours,
+       avg((epoch_us(_ingested_at) - epoch_us(conversationstarttime)) / 3.6e9) AS avg_lag_hours,
+       count(*) FILTER (WHERE date_diff('day', CAST(conversationstarttime AT TIME ZONE 'UTC' AS DATE),
+                                        CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE)) - 1 >= 2) AS late_rows
+FROM conversationtranscript
+GROUP BY _batch_id
+"""
+
+AGENT_NAME_HISTORY_SQL = """
+SELECT *, count(*) OVER (PARTITION BY bot_conversationtranscriptid) AS names_for_agent
+FROM (
+  SELECT bot_conversationtranscriptid, bot_conversationtranscriptidname,
+         min(conversationstarttime) AS first_start, max(conversationstarttime) AS last_start,
+         count(DISTINCT id) AS transcripts
+  FROM conversationtranscript
+  GROUP BY bot_conversationtranscriptid, bot_conversationtranscriptidname
+)
+"""
+
+SILVER_FILE_LINEAGE_SQL = """
+SELECT entity, _source_file, count(*) AS rows, count(DISTINCT id) AS distinct_ids,
+       min(_batch_id) AS first_batch, max(_batch_id) AS last_batch,
+       min(_ingested_at) AS first_ingested_at, max(_ingested_at) AS last_ingested_at
+FROM (
+  SELECT 'conversationtranscript' AS entity, id, _source_file, _batch_id, _ingested_at FROM conversationtranscript
+  UNION ALL
+  SELECT 'systemuser', id, _source_file, _batch_id, _ingested_at FROM systemuser
+)
+GROUP BY entity, _source_file
+"""
