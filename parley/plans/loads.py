@@ -60,14 +60,13 @@ def full_load(spark: SparkSession, transcripts: DataFrame, users: DataFrame, tar
               hours: int = -4) -> int:
     """Rebuild gold from every silver transcript row and record the loaded version.
 
-    Returns the version loaded (-1 for an empty silver table, which records nothing).
+    Returns the version loaded (-1 for an empty silver table: every later batch is new).
     """
     ensure_utc(spark)
     upper = latest_version(transcripts)
     rows = gold_rows(transcripts.where(F.col("_batch_id") <= upper), users, hours, extra=["_batch_id"])
     replace_gold(rows, target.gold_path)
-    if upper >= 0:
-        record_baseline(spark, target.control_path, target.target, target.source, upper)
+    record_baseline(spark, target.control_path, target.target, target.source, upper)
     return upper
 
 
@@ -158,8 +157,7 @@ def keyed_full_load(spark: SparkSession, transcripts: DataFrame, users: DataFram
     rows = gold_rows(current, users, hours).withColumn(ID_BUCKET, _id_bucket(buckets))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(ID_BUCKET).parquet(target.gold_path))
-    if upper >= 0:
-        record_baseline(spark, target.control_path, target.target, target.source, upper)
+    record_baseline(spark, target.control_path, target.target, target.source, upper)
     return upper
 
 

@@ -12,6 +12,11 @@ from pyspark.sql.utils import AnalysisException
 
 CONTROL_SCHEMA = "target STRING, source STRING, baseline_version BIGINT, recorded_at TIMESTAMP"
 
+# Special versions: a full load of an empty silver table records -1 (every batch is new to
+# it); a re-ingest records -2, after which the target has no baseline until a full load.
+EMPTY_LOAD = -1
+RESET = -2
+
 
 def read_control(spark: SparkSession, path: str) -> DataFrame:
     """The control table at ``path``; an empty frame when nothing has been recorded yet."""
@@ -44,10 +49,10 @@ def current_baseline(control: DataFrame, target: str) -> int | None:
     """
     rows = control.where(F.col("target") == target)
     marks = rows.agg(
-        F.max(F.when(F.col("baseline_version") < 0, F.col("recorded_at"))).alias("reset_at")
+        F.max(F.when(F.col("baseline_version") < EMPTY_LOAD, F.col("recorded_at"))).alias("reset_at")
     ).first()
     reset_at = marks["reset_at"] if marks is not None else None
-    valid = rows.where(F.col("baseline_version") >= 0)
+    valid = rows.where(F.col("baseline_version") >= EMPTY_LOAD)
     if reset_at is not None:
         valid = valid.where(F.col("recorded_at") > F.lit(reset_at))
     row = valid.agg(F.max("baseline_version")).first()
@@ -72,9 +77,9 @@ def record_reset(spark: SparkSession, path: str, target: str, source: str) -> No
     """Record that ``target`` must be fully reloaded: a baseline of -1 after a re-ingest.
 
     Re-ingest restarts silver batch ids at 0, so older baselines no longer mean anything. The
-    marker row has version -1; :func:`current_baseline` ignores every row recorded before the
+    marker row has version -2; :func:`current_baseline` ignores every row recorded before the
     latest marker, so the next incremental load demands a full load. Earlier rows are kept.
     """
-    row = spark.createDataFrame([(target, source, -1)],
+    row = spark.createDataFrame([(target, source, RESET)],
                                 "target STRING, source STRING, baseline_version BIGINT")
     row.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(path)
