@@ -98,8 +98,9 @@ def conversation_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     gold = _gold(spark, tables_dir)
     counts = gold.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("id").asc()).limit(1).select("id")
-    one = gold.join(F.broadcast(top), "id", "left_semi")
-    return conversation_exchange(one)
+    # The chosen id (one row) filters the raw transcripts, so only its documents are parsed again.
+    mine = silver.transcripts(spark, tables_dir).join(F.broadcast(top), "id", "left_semi")
+    return conversation_exchange(_gold(spark, tables_dir, mine))
 
 
 def newest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,20 +16,33 @@ from parley.reports.common import current_messages, dedup_view, top_k_per_group
 SESSION_GAP_SECONDS = 1800
 
 
-def sessionize(rows: DataFrame, user: str, time: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Number each user's rows into sessions split by more than ``gap_seconds`` of silence.
+def sessionize(rows: DataFrame, user: str, time: str, gap_seconds: int = SESSION_GAP_SECONDS,
+               bucket_seconds: int = 3600) -> DataFrame:
+    """Assign each user's rows to sessions split by more than ``gap_seconds`` of silence.
 
-    Adds ``session_no`` (from 1). One window partition per user ordered by time: lag gives
-    the gap, a running sum of session starts gives the number.
+    Adds ``session_no`` (from 1 per user, in time order). A heavy user's rows are not sorted
+    by one task: rows are first split into local sessions within ``(user, time bucket)``
+    windows, then only the local sessions (far fewer than rows) are chained per user, merging
+    neighbours across a bucket boundary when the gap between them is small enough.
     """
-    w = Window.partitionBy(user).orderBy(time, "id", "part_index")
     secs = F.unix_seconds(F.col(time).cast("timestamp"))
-    gap = secs - F.lag(secs).over(w)
-    starts = F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0)
-    flagged = rows.withColumn("_start", starts)
-    running = Window.partitionBy(user).orderBy(time, "id", "part_index").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return flagged.withColumn("session_no", F.sum("_start").over(running).cast("int")).drop("_start")
+    tagged = rows.withColumn("_secs", secs).withColumn("_bucket", F.floor(F.col("_secs") / bucket_seconds))
+    local_w = Window.partitionBy(user, "_bucket").orderBy("_secs", "id", "part_index")
+    gap = F.col("_secs") - F.lag("_secs").over(local_w)
+    start = F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0)
+    running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (tagged.withColumn("_start", start)
+             .withColumn("_local", F.sum("_start").over(running)).drop("_start"))
+    spans = local.groupBy(user, "_bucket", "_local").agg(
+        F.min("_secs").alias("_first"), F.max("_secs").alias("_last"))
+    chain_w = Window.partitionBy(user).orderBy("_first", "_bucket", "_local")
+    chain_gap = F.col("_first") - F.lag("_last").over(chain_w)
+    chained = spans.withColumn(
+        "_new", F.when(chain_gap.isNull() | (chain_gap > gap_seconds), 1).otherwise(0)
+    ).withColumn(
+        "session_no", F.sum("_new").over(chain_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    ).select(user, "_bucket", "_local", "session_no")
+    return local.join(chained, [user, "_bucket", "_local"]).drop("_secs", "_bucket", "_local")
 
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
