@@ -99,11 +99,13 @@ def gold_rows(transcripts: DataFrame, users: DataFrame, hours: int = -4,
 
 
 def dedup_messages(gold: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per message ``(id, part_index)`` from gold rows tagged with ``_batch_id``.
+    """One row per message ``(id, part_index)`` from gold rows tagged with their transcript row's
+    ``_batch_id``, ``versionnumber`` and ``_ingested_at``.
 
     The chosen row comes from the largest ``_batch_id``, then the smallest ``userid`` (NULL
-    last), then the smallest ``userfullname`` (NULL last). ``copies`` counts the gold rows of
-    the message. ``min_by`` aggregates partially on each map task before the shuffle, so a
+    last), then the smallest ``userfullname`` (NULL last); two versions of a transcript
+    exported in the same batch are settled like current versions: larger ``versionnumber``
+    (NULL lowest), then later ``_ingested_at``. ``copies`` counts the gold rows of the message. ``min_by`` aggregates partially on each map task before the shuffle, so a
     message repeated many times costs one row per task.
     """
     key = F.struct(
@@ -112,6 +114,9 @@ def dedup_messages(gold: DataFrame, columns: list[str]) -> DataFrame:
         F.col("userid"),
         F.col("userfullname").isNull(),
         F.col("userfullname"),
+        F.col("versionnumber").isNull(),
+        -F.col("versionnumber"),
+        -F.unix_micros(F.col("_ingested_at")),
     )
     payload = [c for c in columns if c not in ("id", "part_index")]
     return (
@@ -145,7 +150,8 @@ def deduplicated_gold(transcripts: DataFrame, users: DataFrame, hours: int = -4,
     """Gold collapsed to one row per message (see :func:`dedup_messages`)."""
     columns = columns or DEDUP_COLUMNS
     needed = set(columns) | {"userid", "userfullname"}
-    gold = gold_rows(transcripts, users, hours, extra=["_batch_id"])
+    tie_breaks = ["_batch_id", "versionnumber", "_ingested_at"]
+    gold = gold_rows(transcripts, users, hours, extra=tie_breaks)
     tagged = gold.select(*[c for c in GOLD_COLUMNS if c in needed or c in ("id", "part_index")],
-                         "_batch_id")
+                         *tie_breaks)
     return dedup_messages(tagged, columns)
