@@ -8,30 +8,40 @@ can compare the jobs with them. ``MESSAGES_SQL`` is the shared message extractio
 
 from __future__ import annotations
 
-DOCUMENTS_SQL = """
+def documents_sql(source: str = "conversationtranscript") -> str:
+    """Transcript rows of ``source`` (a table or a parenthesised query) with the unwrapped document."""
+    return f"""
 SELECT t.*,
        CASE WHEN length(content) >= 2 AND starts_with(content, '"') AND ends_with(content, '"')
             THEN replace(content[2:length(content) - 1], '""', '"') ELSE content END AS document,
        coalesce(length(content) >= 2 AND starts_with(content, '"') AND ends_with(content, '"'), false)
            AS was_wrapped
-FROM conversationtranscript t
+FROM {source} t
 """
 
-# Documents that parse, NULL otherwise: JSON functions are only ever applied to valid text.
-VALID_DOCUMENTS_SQL = f"""
+
+def valid_documents_sql(source: str = "conversationtranscript") -> str:
+    """Documents that parse, NULL otherwise: JSON functions are only applied to valid text."""
+    return f"""
 SELECT *, CASE WHEN json_valid(document) THEN document END AS valid_document
-FROM ({DOCUMENTS_SQL})
+FROM ({documents_sql(source)})
 """
 
-PARTS_SQL = f"""
+
+def parts_sql(source: str = "conversationtranscript") -> str:
+    """One row per activity element ``el`` with its ``part_index``."""
+    return f"""
 SELECT d.*,
        unnest(range(CAST(json_array_length(d.valid_document, '$.activities') AS BIGINT))) AS part_index,
        unnest(json_extract(d.valid_document, '$.activities[*]')) AS el
-FROM ({VALID_DOCUMENTS_SQL}) d
+FROM ({valid_documents_sql(source)}) d
 WHERE json_type(d.valid_document) = 'OBJECT' AND json_type(d.valid_document, '$.activities') = 'ARRAY'
 """
 
-MESSAGES_SQL = f"""
+
+def messages_sql(source: str = "conversationtranscript") -> str:
+    """Chat messages of ``source`` with the gold message columns, shifted by -4 hours."""
+    return f"""
 SELECT *,
        CASE WHEN conversation_part_timestamp IS NOT NULL
                  AND trunc(conversation_part_timestamp) BETWEEN -62135596800 + 14400 AND 253402300799
@@ -57,11 +67,17 @@ FROM (
          CASE WHEN json_type(el, '$.from.role') IN ('BIGINT', 'UBIGINT')
               THEN CAST(json_extract_string(el, '$.from.role') AS BIGINT) END AS from_role,
          CAST(part_index AS INTEGER) AS part_index
-  FROM ({PARTS_SQL})
+  FROM ({parts_sql(source)})
   WHERE json_extract_string(el, '$.type') = 'message' AND json_type(el, '$.type') = 'VARCHAR'
 )
 """
 
+
+DOCUMENTS_SQL = documents_sql()
+VALID_DOCUMENTS_SQL = valid_documents_sql()
+PARTS_SQL = parts_sql()
+MESSAGES_SQL = messages_sql()
+
 GOLD_SQL = f"""
 SELECT m.id, m.conversation_starttime, m.conversation_startdate, m.bot_conversationtranscriptidname,
        m.bot_conversationtranscriptId, m.channelId, m.text, m.conversation_part_timestamp,

@@ -56,8 +56,10 @@ def agent_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_sort(F.collect_set("bot_conversationtranscriptidname")).alias("agent_names"),
         F.count_distinct("userid").alias("resolved_users"),
     )
-    return convs.join(names, AGENT).select(
-        F.col(AGENT).alias("bot_conversationtranscriptid"), "agent_names", "conversations",
+    # Null-safe: transcripts without an agent id form their own group.
+    joined = convs.alias("c").join(names.alias("n"), F.col(f"c.{AGENT}").eqNullSafe(F.col(f"n.{AGENT}")))
+    return joined.select(
+        F.col(f"c.{AGENT}").alias("bot_conversationtranscriptid"), "agent_names", "conversations",
         F.col("messages").cast("bigint"), F.col("user_messages").cast("bigint"),
         "resolved_users", "anonymous_conversations",
     )
@@ -302,9 +304,13 @@ def weekly_agent_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     weeks = span.select(
         "bot_conversationtranscriptid",
         F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    filled = weeks.join(counts, ["bot_conversationtranscriptid", "week"], "left").select(
-        "bot_conversationtranscriptid", "week",
-        F.coalesce("conversations", F.lit(0)).alias("conversations"))
+    # Null-safe on the agent, so transcripts without an agent id keep their own series.
+    w, c = weeks.alias("w"), counts.alias("c")
+    cond = F.col("w.bot_conversationtranscriptid").eqNullSafe(F.col("c.bot_conversationtranscriptid")) & (
+        F.col("w.week") == F.col("c.week"))
+    filled = w.join(c, cond, "left").select(
+        F.col("w.bot_conversationtranscriptid").alias("bot_conversationtranscriptid"), F.col("w.week").alias("week"),
+        F.coalesce(F.col("c.conversations"), F.lit(0)).alias("conversations"))
     w = Window.partitionBy("bot_conversationtranscriptid").orderBy("week")
     prev = F.lag("conversations").over(w)
     return filled.select("bot_conversationtranscriptid", "week", "conversations",

@@ -88,8 +88,8 @@ def agent_drill_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drill-through page for the busiest agent: each of its conversations with span and counts."""
     t = silver.transcripts(spark, tables_dir)
     # One row, so broadcasting it is safe; the semi join keeps the agent's transcripts before parsing.
-    agent = F.broadcast(busiest_agent(t).select("bot_conversationtranscriptid"))
-    mine = t.join(agent, "bot_conversationtranscriptid", "left_semi")
+    agent = F.broadcast(busiest_agent(t).select(F.col("bot_conversationtranscriptid").alias("_agent")))
+    mine = t.join(agent, t["bot_conversationtranscriptid"].eqNullSafe(agent["_agent"]), "left_semi")
     return agent_conversations(_gold(spark, tables_dir, mine))
 
 
