@@ -70,32 +70,43 @@ def epoch_seconds(timestamp_text: Column) -> Column:
     return F.when(timestamp_text.rlike(DECIMAL_TEXT), F.trim(timestamp_text).try_cast("double"))
 
 
+def _strip_fraction_zeros(text: Column) -> Column:
+    """``1.500`` -> ``1.5``, ``7.0`` -> ``7``; text without a decimal point is unchanged."""
+    return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+
+
+def _positional(sci: Column) -> Column:
+    """Scientific text ``d.dddE±n`` (as doubles print) in positional digits, no exponent."""
+    pattern = r"^(-?)([0-9])\.([0-9]*)E(-?[0-9]+)$"
+    sign = F.regexp_extract(sci, pattern, 1)
+    raw = F.concat(F.regexp_extract(sci, pattern, 2), F.regexp_extract(sci, pattern, 3))
+    digits = F.regexp_replace(raw, "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    point = F.regexp_extract(sci, pattern, 4).cast("int") + 1
+    n = F.length(digits)
+    return F.concat(sign, (
+        F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
+        .when(point > 0, F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
+                                  F.substring(digits, point + 1, n)))
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+    ))
+
+
 def json_number_text(variant_value: Column) -> Column:
     """Render a variant scalar as text: strings as they are, numbers in shortest decimal form.
 
-    Integers and plain decimals keep their digits. Numbers written with an exponent are held
-    as doubles; they are printed the way JSON serialisers print them (``1e+18``): mantissa
-    without a trailing ``.0``, signed two-digit exponent, plain digits for exponents -4..15.
+    Numbers are written positionally without an exponent and without trailing zeros after
+    the decimal point: ``1767350972.318``, ``1767351142`` (also for ``1767351142.0``) and
+    ``1000000000000000000`` (for ``1e+18``).
     """
     text = F.try_variant_get(variant_value, "$", "string")
     kind = F.schema_of_variant(variant_value)
-    mantissa = F.regexp_replace(F.regexp_extract(text, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
-    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
-    sci = F.concat(
-        mantissa,
-        F.lit("e"),
-        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
-    )
-    plain = F.regexp_replace(
-        F.regexp_replace(F.format_number(text.cast("double"), 16), ",", ""), r"\.?0+$", ""
-    )
-    rendered = (
-        F.when(~text.contains("E"), text)
-        .when((exponent >= 16) | (exponent < -4), sci)
-        .otherwise(plain)
+    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+    return (
+        F.when(kind.isin("DOUBLE", "FLOAT") & text.contains("E"), _positional(text))
+        .when(is_number, _strip_fraction_zeros(text))
+        .otherwise(text)
     )
-    return F.when(kind == "DOUBLE", rendered).otherwise(text)
 
 
 def quarantine_reason(content: Column, document: Column, activities_size: Column,

@@ -96,3 +96,52 @@ SELECT entity, file_path, first_landed_at,
 FROM versions
 WHERE first_landed_at > TIMESTAMPTZ '2026-02-15 00:00:00+00'
 """
+
+
+def _record_count_sql(body: str) -> str:
+    return (f"CAST(len(list_filter(string_split_regex(regexp_replace({body}, '\"[^\"]*\"', 'q', 'g'), "
+            f"'\\r\\n|\\r|\\n'), lambda x: length(x) > 0)) AS BIGINT)")
+
+
+APPENDED_FILE_DETECTION_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (file_path, landed_at) * FROM export_files),
+v AS (
+  SELECT file_path, first(entity) AS entity, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+         arg_min(body, landed_at) AS fb, arg_max(body, landed_at) AS lb, count(*) AS n
+  FROM d GROUP BY file_path
+)
+SELECT file_path, entity, first_landed_at, last_landed_at, {_record_count_sql('fb')} AS records_first,
+       {_record_count_sql('lb')} AS records_last, {_record_count_sql('lb')} - {_record_count_sql('fb')} AS added_records,
+       starts_with(lb, fb) AS prefix_kept
+FROM v WHERE n > 1
+"""
+
+MANIFEST_ENTITY_SCHEMA_SQL = """
+WITH m AS (
+  SELECT manifest_id,
+         json_transform(body, '{"entities":[{"name":"VARCHAR","attributes":[{"name":"VARCHAR","dataType":"VARCHAR"}]}]}')
+             AS j
+  FROM cdm_manifests
+),
+e AS (SELECT manifest_id, unnest(j.entities) AS ent FROM m),
+a AS (SELECT manifest_id, ent.name AS entity, unnest(range(len(ent.attributes))) AS position,
+             unnest(ent.attributes) AS attr FROM e)
+SELECT manifest_id, entity, CAST(position AS INTEGER) AS position, attr.name AS column_name,
+       CASE lower(attr.dataType)
+            WHEN 'guid' THEN 'string' WHEN 'string' THEN 'string' WHEN 'time' THEN 'string'
+            WHEN 'int64' THEN 'bigint' WHEN 'int32' THEN 'int' WHEN 'smallinteger' THEN 'smallint'
+            WHEN 'decimal' THEN 'decimal(18,6)' WHEN 'double' THEN 'double' WHEN 'float' THEN 'float'
+            WHEN 'boolean' THEN 'boolean' WHEN 'datetime' THEN 'timestamp' WHEN 'datetimeoffset' THEN 'timestamp'
+            WHEN 'date' THEN 'date' WHEN 'binary' THEN 'binary' ELSE 'string' END AS spark_type
+FROM a
+"""
+
+MANIFEST_ENTITY_CHECK_SQL = """
+WITH av AS (
+  SELECT list_transform(json_transform(arg_max(body, manifest_id), '{"entities":[{"name":"VARCHAR"}]}').entities,
+                        lambda x: x.name) AS available
+  FROM cdm_manifests
+)
+SELECT r AS requested, list_contains(available, r) AS found, available
+FROM av, (SELECT unnest(['conversationtranscript', 'systemuser', 'account']) AS r)
+"""

@@ -78,7 +78,9 @@ VALID_DOCUMENTS_SQL = valid_documents_sql()
 PARTS_SQL = parts_sql()
 MESSAGES_SQL = messages_sql()
 
-GOLD_SQL = f"""
+def gold_sql(source: str = "conversationtranscript") -> str:
+    """Gold rows (plus the transcript row's version columns) of ``source``."""
+    return f"""
 SELECT m.id, m.conversation_starttime, m.conversation_startdate, m.bot_conversationtranscriptidname,
        m.bot_conversationtranscriptId, m.channelId, m.text, m.conversation_part_timestamp,
        m.from_aadObjectId, m.from_id, m.from_role, m.conversation_part_starttime,
@@ -87,11 +89,14 @@ SELECT m.id, m.conversation_starttime, m.conversation_startdate, m.bot_conversat
        CASE m.from_role WHEN 0 THEN m.bot_conversationtranscriptidname WHEN 1 THEN u.fullname END AS "from",
        CASE m.from_role WHEN 0 THEN '🤖' WHEN 1 THEN '👤' ELSE '' END AS from_icon,
        m.part_index, m._batch_id, m.versionnumber, m._ingested_at
-FROM ({MESSAGES_SQL}) m
+FROM ({messages_sql(source)}) m
 LEFT JOIN systemuser u
   ON u.azureactivedirectoryobjectid IS NOT NULL AND u.azureactivedirectoryobjectid = m.from_aadObjectId
 """
 
+
+GOLD_SQL = gold_sql()
+
 GOLD_COLUMNS_SQL = (
     'id, conversation_starttime, conversation_startdate, bot_conversationtranscriptidname, '
     'bot_conversationtranscriptId, channelId, text, conversation_part_timestamp, from_aadObjectId, '
@@ -101,6 +106,55 @@ GOLD_COLUMNS_SQL = (
 
 GOLD_ROWS_SQL = f"SELECT {GOLD_COLUMNS_SQL} FROM ({GOLD_SQL})"
 
+
+def gold_rows_sql(source: str = "conversationtranscript") -> str:
+    """The gold columns of ``source``'s messages, resolved against the directory."""
+    return f"SELECT {GOLD_COLUMNS_SQL} FROM ({gold_sql(source)})"
+
+
+ACTIVITY_EXPLODE_SQL = f"""
+SELECT id, _batch_id, CAST(part_index AS INTEGER) AS part_index,
+       json_extract_string(el, '$.type') AS type, json_extract_string(el, '$.channelId') AS channelId,
+       json_extract_string(el, '$.from.id') AS from_id,
+       CASE WHEN json_type(el, '$.from.role') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(el, '$.from.role') AS BIGINT) END AS from_role,
+       CASE json_type(el, '$.timestamp')
+            WHEN 'VARCHAR' THEN json_extract_string(el, '$.timestamp')
+            WHEN 'NULL' THEN NULL
+            WHEN 'DOUBLE' THEN regexp_replace(regexp_replace(CAST(json_extract(el, '$.timestamp') AS VARCHAR),
+                                                             '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')
+            ELSE CAST(json_extract(el, '$.timestamp') AS VARCHAR) END AS timestamp_text
+FROM ({PARTS_SQL})
+"""
+
+MESSAGE_FILTER_SQL = f"""
+SELECT bot_conversationtranscriptid,
+       count(*) FILTER (WHERE json_extract_string(el, '$.type') = 'message') AS kept,
+       count(*) FILTER (WHERE json_extract_string(el, '$.type') <> 'message') AS dropped_other_type,
+       count(*) FILTER (WHERE json_extract_string(el, '$.type') IS NULL) AS dropped_no_type
+FROM ({PARTS_SQL})
+GROUP BY bot_conversationtranscriptid
+"""
+
+CONTENT_QUARANTINE_SQL = f"""
+SELECT id, _batch_id, _source_file, reason, was_wrapped, content FROM (
+  SELECT *,
+         CASE WHEN content IS NULL THEN 'null_content'
+              WHEN valid_document IS NULL OR json_type(valid_document) <> 'OBJECT' THEN 'invalid_json'
+              WHEN json_type(valid_document, '$.activities') IS DISTINCT FROM 'ARRAY' THEN 'no_activities'
+              WHEN json_array_length(valid_document, '$.activities') = 0 THEN 'empty_activities'
+              WHEN len(list_filter(json_extract(safe, '$.activities[*].type'),
+                                   lambda x: json_type(x) = 'VARCHAR' AND x->>'$' = 'message')) = 0
+                   THEN 'no_messages'
+         END AS reason
+  FROM (
+    SELECT *, CASE WHEN json_type(valid_document) = 'OBJECT' AND json_type(valid_document, '$.activities') = 'ARRAY'
+                   THEN valid_document ELSE '{{"activities": []}}' END AS safe
+    FROM ({VALID_DOCUMENTS_SQL})
+  )
+) WHERE reason IS NOT NULL
+"""
+
 MESSAGE_FIELDS_SQL = f"""
 SELECT id, part_index, channelId, text, conversation_part_timestamp, from_aadObjectId, from_id, from_role
 FROM ({MESSAGES_SQL})
@@ -208,3 +262,24 @@ WHERE m.from_role = 1 AND m.from_aadObjectId IS NOT NULL
                                  WHERE azureactivedirectoryobjectid IS NOT NULL)
 GROUP BY m.from_aadObjectId
 """
+
+GOLD_SENDER_REFRESH_SQL = f"""
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _batch_id DESC, versionnumber DESC NULLS LAST) AS rn
+    FROM systemuser
+  ) WHERE rn = 1 AND azureactivedirectoryobjectid IS NOT NULL
+),
+dir AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY azureactivedirectoryobjectid
+                                 ORDER BY _batch_id DESC, versionnumber DESC NULLS LAST, id DESC) AS rk
+    FROM cur
+  ) WHERE rk = 1
+)
+SELECT m.id, m.part_index, m.conversation_part_starttime, m.from_role, m.from_aadObjectId,
+       d.id AS userid, d.fullname AS userfullname, d.internalemailaddress AS useremailaddress,
+       CASE m.from_role WHEN 0 THEN m.bot_conversationtranscriptidname WHEN 1 THEN d.fullname END AS "from",
+       CASE m.from_role WHEN 0 THEN '🤖' WHEN 1 THEN '👤' ELSE '' END AS from_icon
+FROM ({MESSAGES_SQL}) m LEFT JOIN dir d ON d.azureactivedirectoryobjectid = m.from_aadObjectId
+"""

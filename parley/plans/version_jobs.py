@@ -126,3 +126,25 @@ SELECT target, source, baseline_version, recorded_at, loads FROM (
   FROM load_baselines
 ) WHERE rn = 1
 """
+
+CHANGE_COUNTS_SQL = """
+WITH b AS (SELECT coalesce(max(baseline_version), -1) AS baseline FROM load_baselines
+           WHERE target = 'gold.chat.conversations'),
+l AS (SELECT coalesce(max(_batch_id), -1) AS latest FROM conversationtranscript)
+SELECT (SELECT baseline FROM b) AS baseline, (SELECT latest FROM l) AS latest, count(*) AS changes,
+       count(*) AS inserts, count(DISTINCT id) AS transcripts, count(content) AS with_content
+FROM conversationtranscript
+WHERE _batch_id > (SELECT baseline FROM b) AND _batch_id <= (SELECT latest FROM l)
+"""
+
+INCREMENT_PENDING_SQL = """
+WITH l AS (SELECT max(_batch_id) AS latest FROM conversationtranscript),
+b AS (SELECT target, max(baseline_version) AS baseline FROM load_baselines GROUP BY target)
+SELECT target, baseline, (SELECT latest FROM l) AS latest,
+       (SELECT count(*) FROM conversationtranscript c
+        WHERE c._batch_id > b.baseline AND c._batch_id <= (SELECT latest FROM l)) AS new_rows,
+       (SELECT latest FROM l) > baseline
+         AND (SELECT count(*) FROM conversationtranscript c
+              WHERE c._batch_id > b.baseline AND c._batch_id <= (SELECT latest FROM l)) > 0 AS pending
+FROM b
+"""

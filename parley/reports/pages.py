@@ -81,7 +81,7 @@ def conversation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def busiest_agent(transcripts: DataFrame) -> DataFrame:
     """The agent id holding the most transcript rows (ties: smallest id), as a one-row frame."""
     counts = transcripts.groupBy("bot_conversationtranscriptid").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.col("n").desc(), F.col("bot_conversationtranscriptid").asc()).limit(1)
+    return counts.orderBy(F.col("n").desc(), F.col("bot_conversationtranscriptid").asc_nulls_last()).limit(1)
 
 
 def agent_drill_through(spark: SparkSession, tables_dir: str) -> DataFrame:

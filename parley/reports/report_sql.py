@@ -228,3 +228,100 @@ FROM (
 )
 WINDOW w AS (PARTITION BY id ORDER BY valid_from_batch, fullname)
 """
+
+AGENT_DRILL_THROUGH_SQL = f"""
+WITH top AS (
+  SELECT bot_conversationtranscriptid AS a FROM conversationtranscript
+  GROUP BY 1 ORDER BY count(*) DESC, a ASC NULLS LAST LIMIT 1
+)
+SELECT id, min(conversation_starttime) AS conversation_starttime,
+       min(conversation_part_starttime) AS first_message_at, max(conversation_part_starttime) AS last_message_at,
+       count(*) AS messages, count(*) FILTER (WHERE from_role = 1) AS user_messages,
+       min(userfullname) AS user_name
+FROM ({GOLD_SQL}) g
+WHERE g.bot_conversationtranscriptId IS NOT DISTINCT FROM (SELECT a FROM top)
+GROUP BY id
+"""
+
+CONVERSATION_DETAIL_SQL = f"""
+WITH g AS ({GOLD_SQL}),
+top AS (SELECT id FROM g GROUP BY id ORDER BY count(*) DESC, id ASC LIMIT 1)
+SELECT CAST(row_number() OVER (ORDER BY conversation_part_starttime ASC NULLS LAST, part_index ASC,
+                                        "from" ASC NULLS FIRST, text ASC NULLS FIRST) AS INTEGER) AS seq,
+       conversation_part_starttime, "from", from_icon, text, part_index
+FROM g WHERE id = (SELECT id FROM top)
+"""
+
+NEWEST_TRANSCRIPTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY start DESC NULLS LAST, id ASC) AS INTEGER) AS rank, id, start, agent
+FROM (
+  SELECT id, max(conversationstarttime) AS start,
+         first(bot_conversationtranscriptidname ORDER BY _batch_id DESC, bot_conversationtranscriptidname ASC NULLS FIRST)
+             AS agent
+  FROM conversationtranscript GROUP BY id
+)
+ORDER BY rank LIMIT 100
+"""
+
+LATEST_INGESTED_ROWS_SQL = """
+SELECT entity, CAST(rk AS INTEGER) AS rank, id, _ingested_at, _source_file FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity ORDER BY _ingested_at DESC, id ASC, _source_file ASC) AS rk
+  FROM (SELECT 'conversationtranscript' AS entity, id, _ingested_at, _source_file FROM conversationtranscript
+        UNION ALL SELECT 'systemuser', id, _ingested_at, _source_file FROM systemuser)
+) WHERE rk <= 10
+"""
+
+USER_CONVERSATION_HISTORY_SQL = f"""
+WITH p AS (
+  SELECT userid, id, count(*) AS user_messages FROM ({DEDUP_SQL})
+  WHERE from_role = 1 AND userid IS NOT NULL GROUP BY ALL
+),
+l AS (
+  SELECT id, bot_conversationtranscriptidname AS agent,
+         (conversationstarttime AT TIME ZONE 'UTC') - INTERVAL 4 HOUR AS conversation_starttime
+  FROM ({LATEST_SQL})
+)
+SELECT p.userid, p.id,
+       CAST(row_number() OVER (PARTITION BY p.userid ORDER BY l.conversation_starttime ASC NULLS LAST, p.id)
+            AS INTEGER) AS conversation_no,
+       l.agent, l.conversation_starttime, p.user_messages
+FROM p LEFT JOIN l ON l.id = p.id
+"""
+
+CURRENT_DIRECTORY_SQL = """
+SELECT id, azureactivedirectoryobjectid, fullname, internalemailaddress, isdisabled, title, versionnumber, _batch_id
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY _batch_id DESC, versionnumber DESC NULLS LAST) AS rn
+  FROM systemuser
+) WHERE rn = 1
+"""
+
+TOP_USERS_BY_MESSAGES_SQL = f"""
+WITH per AS (
+  SELECT userid, count(*) AS messages, count(DISTINCT id) AS conversations,
+         count(DISTINCT bot_conversationtranscriptId) AS agents
+  FROM ({DEDUP_SQL}) WHERE from_role = 1 AND userid IS NOT NULL GROUP BY userid
+),
+top AS (SELECT *, row_number() OVER (ORDER BY messages DESC, userid ASC) AS rk FROM per QUALIFY rk <= 20)
+SELECT CAST(top.rk AS INTEGER) AS rank, top.userid, d.fullname AS userfullname, top.messages,
+       top.conversations, top.agents
+FROM top LEFT JOIN ({CURRENT_DIRECTORY_SQL}) d ON d.id = top.userid
+"""
+
+USER_SESSIONS_SQL = f"""
+SELECT userid, CAST(session_no AS INTEGER) AS session_no, min(ts) AS session_start, max(ts) AS session_end,
+       count(*) AS messages, count(DISTINCT id) AS conversations, count(DISTINCT agent) AS agents
+FROM (
+  SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1800 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY userid ORDER BY ts, id, part_index ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM (
+    SELECT userid, id, part_index, bot_conversationtranscriptId AS agent, conversation_part_starttime AS ts,
+           epoch(conversation_part_starttime)
+             - lag(epoch(conversation_part_starttime)) OVER (PARTITION BY userid ORDER BY conversation_part_starttime,
+                                                                                  id, part_index) AS gap
+    FROM ({DEDUP_SQL})
+    WHERE from_role = 1 AND userid IS NOT NULL AND conversation_part_starttime IS NOT NULL
+  )
+)
+GROUP BY userid, session_no
+"""

@@ -142,10 +142,13 @@ def test_dedup_prefers_latest_batch_then_smallest_user(spark):
 
 def test_activity_rows_keep_number_text(spark):
     content = doc(msg(1767350972.318, role=0), msg(1767351142, role=1), msg(1e18, role=0),
-                  msg("soon", role=0), msg(None, role=0))
+                  msg("soon", role=0), msg(None, role=0), msg(1767351142.0, role=0), msg(1.5e-7, role=0),
+                  msg(-2.5e20, role=0), msg(1.25e3, role=0))
     rows = acts.activity_rows(transcripts(spark, [("t1", content)])).orderBy("part_index").collect()
-    assert [r.timestamp_text for r in rows] == ["1767350972.318", "1767351142", "1e+18", "soon", None]
-    assert [r.from_role for r in rows] == [0, 1, 0, 0, 0]
+    assert [r.timestamp_text for r in rows] == [
+        "1767350972.318", "1767351142", "1000000000000000000", "soon", None, "1767351142",
+        "0.00000015", "-250000000000000000000", "1250"]
+    assert [r.from_role for r in rows] == [0, 1, 0, 0, 0, 0, 0, 0, 0]
 
 
 def test_gold_write_path_has_no_python_and_no_global_sort(spark):
