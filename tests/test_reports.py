@@ -75,3 +75,54 @@ def test_field_paths_count_documents_occurrences_and_kinds(spark):
         "activities[].value[]": (1, 2, ["number", "string"]),
         "x": (1, 1, ["boolean"]),
     }
+
+
+def _duck(tables_dir: str, sql: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW conversationtranscript AS SELECT * FROM read_parquet('{tables_dir}/conversationtranscript.parquet')")
+    return con.execute(sql).fetchall()
+
+
+def test_approx_distinct_users_within_ten_percent(spark, data_root):
+    from parley.plans.message_sql import MESSAGES_SQL
+    from parley.reports.activity import approx_distinct_users_per_agent
+
+    tables = f"{data_root}/sf0.1"
+    exact = {(r[0], r[1]): (r[2], r[3]) for r in _duck(tables, f"""
+        SELECT bot_conversationtranscriptId, CAST(date_trunc('month', conversation_startdate) AS DATE),
+               count(DISTINCT from_aadObjectId), count(*)
+        FROM ({MESSAGES_SQL}) WHERE from_role = 1 AND from_aadObjectId IS NOT NULL GROUP BY ALL""")}
+    got = {(r.bot_conversationtranscriptid, r.month): (r.approx_users, r.messages)
+           for r in approx_distinct_users_per_agent(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for key, (users, messages) in exact.items():
+        assert got[key][1] == messages
+        assert abs(got[key][0] - users) <= 0.1 * users
+
+
+def test_approx_length_quantiles_within_rank_window(spark, data_root):
+    import math
+
+    from parley.reports.activity import approx_message_length_quantiles
+    from parley.reports.report_sql import LATEST_MESSAGES_SQL
+
+    tables = f"{data_root}/sf0.1"
+    lengths = {}
+    for agent, n in _duck(tables, f"""SELECT bot_conversationtranscriptId, length(text) FROM ({LATEST_MESSAGES_SQL})
+                                      WHERE from_role = 1 AND text IS NOT NULL"""):
+        lengths.setdefault(agent, []).append(n)
+    rows = {r.bot_conversationtranscriptid: r for r in approx_message_length_quantiles(spark, tables).collect()}
+    assert set(rows) == set(lengths)
+    for agent, values in lengths.items():
+        values.sort()
+        n = len(values)
+        r = rows[agent]
+        assert r.n == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            slack = max(1, math.ceil(0.01 * n))
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and any(abs(rank - target) <= slack for rank in ranks)
