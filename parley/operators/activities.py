@@ -146,3 +146,44 @@ def activity_counts(transcripts: DataFrame, keep: list[str]) -> DataFrame:
         F.when(acts.isNotNull(), F.size(acts)).cast("int").alias("activity_count"),
         F.when(acts.isNotNull(), n_messages).cast("int").alias("message_count"),
     )
+
+
+def flatten_documents(transcripts: DataFrame, header: list[str], schema: str | None = None) -> DataFrame:
+    """Parse each (unwrapped) document and promote its top-level fields beside ``header``.
+
+    ``schema`` defaults to the fixed activity schema; an inferred schema (see
+    :mod:`parley.operators.document_profile`) can be passed instead. Rows without a usable
+    document keep their header and read NULL in the document fields.
+    """
+    from parley.functions.documents import DOCUMENT_SCHEMA
+
+    doc = parse_document(unwrap_document(F.col("content")), schema or DOCUMENT_SCHEMA)
+    return transcripts.select(*header, doc.alias("_doc")).select(*header, "_doc.*")
+
+
+def first_array_column(df: DataFrame, preferred: str | None = "activities") -> str | None:
+    """The array column to explode: ``preferred`` when present, else the alphabetically first.
+
+    Schemas inferred from JSON list their fields alphabetically, so auto-detection picks the
+    alphabetically first array whatever order the frame has. None when there is no array.
+    """
+    from pyspark.sql.types import ArrayType
+
+    arrays = [f.name for f in df.schema.fields if isinstance(f.dataType, ArrayType)]
+    if preferred in arrays:
+        return preferred
+    return min(arrays) if arrays else None
+
+
+def explode_first_array(df: DataFrame, preferred: str | None = "activities") -> DataFrame:
+    """One row per element of the chosen array column as ``part_index`` and ``part``.
+
+    Rows whose array is NULL or empty keep one row with NULL ``part`` (the caller's message
+    filter drops them). A frame with no array column passes through with NULL parts, so the
+    output schema is the same either way.
+    """
+    column = first_array_column(df, preferred)
+    others = [c for c in df.columns if c != column]
+    if column is None:
+        return df.select(*others, F.lit(None).cast("int").alias("part_index"), F.lit(None).alias("part"))
+    return df.select(*others, F.posexplode_outer(column).alias("part_index", "part"))

@@ -159,3 +159,16 @@ def test_gold_write_path_has_no_python_and_no_global_sort(spark):
     plan = buffer.getvalue()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "rangepartitioning" not in plan.lower()
+
+
+def test_flatten_and_first_array_explode(spark):
+    content = doc(msg(1, role=0), msg(2, role=1))
+    t = transcripts(spark, [("t1", content), ("t2", None)])
+    flat = acts.flatten_documents(t, ["id"])
+    assert flat.columns == ["id", "activities"]
+    parts = acts.explode_first_array(flat)
+    assert sorted((r.id, r.part_index) for r in parts.collect()) == [("t1", 0), ("t1", 1), ("t2", None)]
+    inferred = spark.createDataFrame([("a", ["x"], ["y", "z"])], "id string, zeta array<string>, alpha array<string>")
+    assert acts.first_array_column(inferred, preferred=None) == "alpha"
+    assert acts.first_array_column(inferred, preferred="zeta") == "zeta"
+    assert acts.explode_first_array(spark.createDataFrame([("a",)], "id string")).count() == 1
