@@ -55,15 +55,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(master: str = "local[*]", app: str = "parley", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "parley", shuffle_partitions: int | None = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """A session for command-line runs and tests: UI off, UTC, adaptive execution on."""
-    builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    )
+    """A session for command-line runs and tests: UI off, UTC, adaptive execution on.
+
+    Pass ``master=None`` and ``shuffle_partitions=None`` under ``spark-submit`` to keep the
+    cluster's own settings.
+    """
+    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     if checkpoint_dir:

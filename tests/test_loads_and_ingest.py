@@ -156,3 +156,30 @@ def test_csv_record_count_ignores_quoted_line_breaks(spark):
     body = _csv(("a", 'x\r\ny "q", z'), ("b", ""), ("c", '""'))
     df = spark.createDataFrame([(body,), ("",)], "body STRING")
     assert [r[0] for r in df.select(csv_record_count(F.col("body"))).collect()] == [3, 0]
+
+
+def test_command_line_runs_ingest_then_loads(spark, scratch):
+    from parley.__main__ import main
+
+    root = f"{scratch}/export"
+    manifest = {"entities": [
+        {"name": "conversationtranscript", "attributes": [
+            {"name": "Id", "dataType": "guid"}, {"name": "content", "dataType": "string"},
+            {"name": "conversationstarttime", "dataType": "dateTime"},
+            {"name": "bot_conversationtranscriptidname", "dataType": "string"},
+            {"name": "bot_conversationtranscriptId", "dataType": "guid"}]},
+        {"name": "systemuser", "attributes": [
+            {"name": "Id", "dataType": "guid"}, {"name": "azureactivedirectoryobjectid", "dataType": "guid"},
+            {"name": "fullname", "dataType": "string"}, {"name": "internalemailaddress", "dataType": "string"}]},
+    ]}
+    _write(root, "model.json", json.dumps(manifest))
+    doc = json.dumps({"activities": [{"type": "message", "text": "hi", "timestamp": 1, "from": {"role": 0}}]})
+    _write(root, "conversationtranscript/a.csv", _csv(("t1", doc, "2024-01-02T02:00:00Z", "Helper", "b1")))
+    _write(root, "systemuser/u.csv", _csv(("u1", "aad-1", "Sam Doe", "sam@example.com")))
+    common = ["--export-root", root, "--silver", f"{scratch}/silver", "--progress", f"{scratch}/progress",
+              "--gold", f"{scratch}/gold", "--control", f"{scratch}/control"]
+    assert main(["full-load", *common])["baseline"] == 0
+    assert main(["refresh", *common])["loaded"] is False
+    _write(root, "conversationtranscript/b.csv", _csv(("t2", doc, "2024-01-03T02:00:00Z", "Helper", "b1")))
+    assert main(["refresh", *common]) == {"baseline": 0, "latest": 1, "loaded": True}
+    assert read_gold(spark, f"{scratch}/gold").count() == 2
