@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from parley.functions.documents import is_json_object, unwrap_document
 from parley.sources import manifest as mf
@@ -48,11 +48,48 @@ def source_path(physical_root: str | None = None, logical_root: str | None = Non
     return path
 
 
+def text_schema(schema: StructType) -> StructType:
+    """The same columns, all read as text; typing happens after the record ends are cleaned."""
+    return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+
+
+def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Clean record ends and apply the manifest types to text columns read from export CSV.
+
+    Files end records with CRLF, but a multi-line CSV read detects the line separator from
+    the first line break in each file; when that is a bare line feed inside a quoted document,
+    the carriage return of every record end stays on the record's last field. It is removed
+    from the last field present in each record (fields after it are NULL), and a field left
+    empty becomes NULL. Values that do not parse become NULL: booleans accept only
+    true/false in any case, other types follow Spark's casts (ISO 8601 for timestamps).
+    """
+    names = [f.name for f in schema.fields]
+    cleaned = []
+    for i, name in enumerate(names):
+        later_null = F.lit(True)
+        for later in names[i + 1:]:
+            later_null = later_null & F.col(later).isNull()
+        value = F.when(later_null, F.regexp_replace(F.col(name), "\r$", "")).otherwise(F.col(name))
+        cleaned.append(F.when(value != "", value))
+    typed = []
+    for field, value in zip(schema.fields, cleaned):
+        if isinstance(field.dataType, StringType):
+            out = value
+        elif isinstance(field.dataType, BooleanType):
+            out = F.when(F.lower(value) == "true", F.lit(True)).when(F.lower(value) == "false", F.lit(False))
+        else:
+            out = value.try_cast(field.dataType)
+        typed.append(out.alias(field.name))
+    extra = [c for c in records.columns if c not in names]
+    return records.select(*typed, *extra)
+
+
 def read_entity(spark: SparkSession, root: str, entity: str, schema: StructType,
                 **options: str) -> DataFrame:
     """The entity's CSV records as a typed frame (batch read, no inference)."""
     opts = {**CSV_OPTIONS, **options}
-    return spark.read.schema(schema).options(**opts).csv(entity_folder(root, entity))
+    raw = spark.read.schema(text_schema(schema)).options(**opts).csv(entity_folder(root, entity))
+    return typed_records(raw, schema)
 
 
 def typed_scan(spark: SparkSession, root: str, entity: str, **options: str) -> DataFrame:
@@ -78,8 +115,9 @@ def alignment_flags(records: DataFrame, content: str = "content",
 def alignment_check(spark: SparkSession, root: str, entity: str = "conversationtranscript",
                     physical_root: str | None = None, logical_root: str | None = None) -> DataFrame:
     """Every raw transcript record with its alignment flags and source file."""
-    records = typed_scan(spark, root, entity).withColumn(
-        "source_file", source_path(physical_root, logical_root))
+    schema = mf.entity_struct(mf.read_manifest_file(spark, root), entity)
+    raw = spark.read.schema(text_schema(schema)).options(**CSV_OPTIONS).csv(entity_folder(root, entity))
+    records = typed_records(raw.withColumn("source_file", source_path(physical_root, logical_root)), schema)
     flagged = alignment_flags(records)
     return flagged.select("Id", "source_file", "content_is_json", "start_parsed", "aligned",
                           "conversationstarttime", "conversationtranscriptid")

@@ -183,3 +183,22 @@ def test_command_line_runs_ingest_then_loads(spark, scratch):
     _write(root, "conversationtranscript/b.csv", _csv(("t2", doc, "2024-01-03T02:00:00Z", "Helper", "b1")))
     assert main(["refresh", *common]) == {"baseline": 0, "latest": 1, "loaded": True}
     assert read_gold(spark, f"{scratch}/gold").count() == 2
+
+
+def test_record_ends_are_clean_when_a_document_breaks_lines_first(spark, scratch):
+    from parley.sources.export_csv import typed_scan
+
+    root = f"{scratch}/export"
+    _write(root, "model.json", json.dumps(MANIFEST_V1))
+    pretty = json.dumps({"activities": [{"type": "message", "text": "hi"}]}, indent=1)  # bare \n inside
+    _write(root, "conversationtranscript/a.csv", _csv(
+        ("t1", pretty, "2024-01-02T02:00:00Z", 1, "True"),
+        ("t2", "x", "2024-01-02T02:00:00Z", 2, "false"),
+        ("t3", "y", "2024-01-02T02:00:00Z"),
+        ("t4", "z", "2024-01-02T02:00:00Z", 3, ""),
+    ))
+    rows = {r.Id: r for r in typed_scan(spark, root, "conversationtranscript").collect()}
+    assert rows["t1"].content == pretty and rows["t1"].IsDelete is True
+    assert rows["t2"].IsDelete is False
+    assert rows["t3"].conversationstarttime is not None and rows["t3"].statecode is None
+    assert rows["t4"].statecode == 3 and rows["t4"].IsDelete is None
