@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from parley.operators import activities as acts
 from parley.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA, gold_rows
-from parley.reports.quality import unresolved_sender_counts
 from parley.session import ensure_utc
 
 EPOCH = "_epoch"
@@ -119,5 +118,3 @@ def read_unresolved_senders(spark: SparkSession, out_path: str, users: DataFrame
     )
     return per_id.select("from_aadObjectId", "messages", "conversations", "last_seen")
 
-
-__all__ = ["stream_gold", "stream_hourly_counts", "stream_unresolved_senders", "unresolved_sender_counts"]
