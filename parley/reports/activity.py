@@ -205,12 +205,26 @@ def user_conversation_history(spark: SparkSession, tables_dir: str) -> DataFrame
         shift_hours(F.col("conversationstarttime"), -4).alias("conversation_starttime"),
     )
     joined = pairs.join(info, "id", "left")
-    # One window partition per user over their conversations (not their messages).
-    w = Window.partitionBy("userid").orderBy(F.col("conversation_starttime").asc_nulls_last(), "id")
-    return joined.select(
-        "userid", "id", F.row_number().over(w).alias("conversation_no"), "agent",
-        "conversation_starttime", "user_messages",
-    )
+    numbered = number_in_order(joined, "userid", F.col("conversation_starttime"), "id", "conversation_no")
+    return numbered.select("userid", "id", "conversation_no", "agent", "conversation_starttime", "user_messages")
+
+
+def number_in_order(df: DataFrame, group: str, time, tie: str, name: str) -> DataFrame:
+    """Number each group's rows from 1 by ``time`` (NULL last), then ``tie``.
+
+    A group is not sorted by one task: rows are numbered within (group, day) windows, and a
+    window over each group's days (bounded by the time span) gives each day's offset.
+    """
+    day = F.coalesce(F.datediff(F.to_date(time), F.lit("1970-01-01")), F.lit(1 << 30))
+    tagged = df.withColumn("_day", day).withColumn("_time", time)
+    local_w = Window.partitionBy(group, "_day").orderBy(F.col("_time").asc_nulls_last(), F.col(tie))
+    local = tagged.withColumn("_local", F.row_number().over(local_w))
+    days = local.groupBy(group, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    day_w = Window.partitionBy(group).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.withColumn("_offset", F.coalesce(F.sum("_n").over(day_w), F.lit(0))).drop("_n")
+    numbered = local.join(offsets, [group, "_day"])
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_day", "_time", "_local", "_offset")
 
 
 def message_text_search(spark: SparkSession, tables_dir: str, term: str = "password") -> DataFrame:

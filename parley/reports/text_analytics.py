@@ -20,10 +20,16 @@ def sessionize(rows: DataFrame, user: str, time: str, gap_seconds: int = SESSION
                bucket_seconds: int = 3600) -> DataFrame:
     """Assign each user's rows to sessions split by more than ``gap_seconds`` of silence.
 
-    Adds ``session_no`` (from 1 per user, in time order). A heavy user's rows are not sorted
-    by one task: rows are first split into local sessions within ``(user, time bucket)``
-    windows, then only the local sessions (far fewer than rows) are chained per user, merging
-    neighbours across a bucket boundary when the gap between them is small enough.
+    Adds ``session_no`` (from 1 per user, in time order). No task sorts a heavy user's whole
+    timeline:
+
+    1. rows are numbered into local sessions within ``(user, time bucket)`` windows;
+    2. per ``(user, bucket)`` the first and last time and the local session count are kept,
+       and a window over each user's *buckets* (at most the number of buckets in the time
+       span, however many rows the user has) decides whether the bucket's first local
+       session continues the previous bucket's last one, and how many sessions start before
+       the bucket;
+    3. each row's number is that offset plus its local number, minus one when merged.
     """
     secs = F.unix_seconds(F.col(time).cast("timestamp"))
     tagged = rows.withColumn("_secs", secs).withColumn("_bucket", F.floor(F.col("_secs") / bucket_seconds))
@@ -33,16 +39,18 @@ def sessionize(rows: DataFrame, user: str, time: str, gap_seconds: int = SESSION
     running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (tagged.withColumn("_start", start)
              .withColumn("_local", F.sum("_start").over(running)).drop("_start"))
-    spans = local.groupBy(user, "_bucket", "_local").agg(
-        F.min("_secs").alias("_first"), F.max("_secs").alias("_last"))
-    chain_w = Window.partitionBy(user).orderBy("_first", "_bucket", "_local")
-    chain_gap = F.col("_first") - F.lag("_last").over(chain_w)
-    chained = spans.withColumn(
-        "_new", F.when(chain_gap.isNull() | (chain_gap > gap_seconds), 1).otherwise(0)
-    ).withColumn(
-        "session_no", F.sum("_new").over(chain_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
-    ).select(user, "_bucket", "_local", "session_no")
-    return local.join(chained, [user, "_bucket", "_local"]).drop("_secs", "_bucket", "_local")
+    buckets = local.groupBy(user, "_bucket").agg(
+        F.min("_secs").alias("_first"), F.max("_secs").alias("_last"), F.max("_local").alias("_count"))
+    chain_w = Window.partitionBy(user).orderBy("_bucket")
+    prev_last = F.lag("_last").over(chain_w)
+    merged = F.when(prev_last.isNotNull() & (F.col("_first") - prev_last <= gap_seconds), 1).otherwise(0)
+    with_merge = buckets.withColumn("_merged", merged).withColumn("_new", F.col("_count") - F.col("_merged"))
+    before = F.coalesce(
+        F.sum("_new").over(chain_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = with_merge.withColumn("_offset", before).select(user, "_bucket", "_offset", "_merged")
+    numbered = local.join(offsets, [user, "_bucket"])
+    session_no = (F.col("_offset") + F.col("_local") - F.col("_merged")).cast("int")
+    return numbered.withColumn("session_no", session_no).drop("_secs", "_bucket", "_local", "_offset", "_merged")
 
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
