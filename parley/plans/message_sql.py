@@ -8,6 +8,7 @@ can compare the jobs with them. ``MESSAGES_SQL`` is the shared message extractio
 
 from __future__ import annotations
 
+
 def documents_sql(source: str = "conversationtranscript") -> str:
     """Transcript rows of ``source`` (a table or a parenthesised query) with the unwrapped document."""
     return f"""
@@ -78,6 +79,7 @@ VALID_DOCUMENTS_SQL = valid_documents_sql()
 PARTS_SQL = parts_sql()
 MESSAGES_SQL = messages_sql()
 
+
 def gold_sql(source: str = "conversationtranscript") -> str:
     """Gold rows (plus the transcript row's version columns) of ``source``."""
     return f"""
@@ -283,3 +285,31 @@ SELECT m.id, m.part_index, m.conversation_part_starttime, m.from_role, m.from_aa
        CASE m.from_role WHEN 0 THEN '🤖' WHEN 1 THEN '👤' ELSE '' END AS from_icon
 FROM ({MESSAGES_SQL}) m LEFT JOIN dir d ON d.azureactivedirectoryobjectid = m.from_aadObjectId
 """
+
+CONTENT_FIELD_PATHS_SQL = f"""
+WITH RECURSIVE docs AS (
+  SELECT row_number() OVER () AS doc_id, CAST(valid_document AS JSON) AS v
+  FROM ({VALID_DOCUMENTS_SQL}) WHERE json_type(valid_document) = 'OBJECT'
+),
+walk(doc_id, path, v) AS (
+  SELECT doc_id, '' AS path, v FROM docs
+  UNION ALL
+  SELECT doc_id, c.path, c.v FROM (
+    SELECT doc_id, unnest(CASE json_type(v)
+        WHEN 'OBJECT' THEN list_transform(json_keys(v), lambda k: {{'path': CASE WHEN path = '' THEN k ELSE path || '.' || k END,
+                                                                    'v': json_extract(v, '$."' || k || '"')}})
+        WHEN 'ARRAY' THEN list_transform(json_extract(v, '$[*]'), lambda e: {{'path': path || '[]', 'v': e}})
+        END) AS c
+    FROM walk WHERE json_type(v) IN ('OBJECT', 'ARRAY')
+  )
+)
+SELECT path, count(DISTINCT doc_id) AS documents, count(*) AS occurrences,
+       list_sort(list_distinct(list(kind))) AS kinds
+FROM (
+  SELECT doc_id, path,
+         CASE json_type(v) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                           WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind
+  FROM walk WHERE path <> ''
+)
+GROUP BY path
+"""
