@@ -126,3 +126,51 @@ def test_approx_length_quantiles_within_rank_window(spark, data_root):
             slack = max(1, math.ceil(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and any(abs(rank - target) <= slack for rank in ranks)
+
+
+def test_topic_model_assigns_held_out_conversations_to_their_topic(spark):
+    from parley.reports.topics import topic_model
+
+    # Made-up conversations on two clearly separate subjects.
+    rng = random.Random(5)
+    access = ["password", "reset", "login", "locked", "account", "token"]
+    leave = ["vacation", "holiday", "leave", "days", "approval", "calendar"]
+
+    def docs(words, prefix, n):
+        return [(f"{prefix}{i}", " ".join(rng.choice(words) for _ in range(12))) for i in range(n)]
+
+    train = spark.createDataFrame(docs(access, "a", 40) + docs(leave, "l", 40), "id string, doc string")
+    model = topic_model(k=2, vocabulary=64).fit(train)
+    held = spark.createDataFrame(docs(access, "ha", 10) + docs(leave, "hl", 10), "id string, doc string")
+    topics = {r.id: r.topic for r in model.transform(held).collect()}
+    access_topics = {t for i, t in topics.items() if i.startswith("ha")}
+    leave_topics = {t for i, t in topics.items() if i.startswith("hl")}
+    assert len(access_topics) == 1 and len(leave_topics) == 1 and access_topics != leave_topics
+
+
+def test_inferred_schema_parses_documents_like_the_fixed_one(spark, data_root):
+    from parley.functions.documents import unwrap_document
+    from parley.operators.document_profile import inferred_schemas, parse_schema_from_inferred
+    from parley.sources import silver
+
+    t = silver.transcripts(spark, f"{data_root}/odd")
+    schemas = {r.mode: r.schema for r in inferred_schemas(t).collect()}
+    assert set(schemas) == {"one_row", "all_rows"}
+    ddl = parse_schema_from_inferred(schemas["all_rows"])
+    counted = t.select(
+        F.size(F.from_json(unwrap_document(F.col("content")), ddl).getField("activities")).alias("n"),
+        F.size(F.from_json(unwrap_document(F.col("content")),
+                           "activities ARRAY<STRUCT<type: STRING>>").getField("activities")).alias("m"),
+    )
+    assert counted.where(F.col("n") != F.col("m")).count() == 0
+
+
+def test_sample_rows_come_from_the_table(spark, data_root):
+    from parley.plans.message_jobs import transcript_sample
+    from parley.sources import silver
+
+    tables = f"{data_root}/odd"
+    sample = Counter(tuple(r) for r in transcript_sample(spark, tables).collect())
+    table = Counter(tuple(r) for r in silver.transcripts(spark, tables).select("id", "content", "_batch_id").collect())
+    assert sum(sample.values()) == 5
+    assert all(table[row] >= n for row, n in sample.items())
