@@ -44,12 +44,12 @@ def inserts_only(changes: DataFrame) -> DataFrame:
 
 def latest_source_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest silver transcript version and how many rows it holds."""
-    return latest_version_row(silver.transcripts(spark, tables_dir))
+    return latest_version_row(silver.transcripts(spark, tables_dir, spread=False))
 
 
 def changes_since_version(spark: SparkSession, tables_dir: str, low: int = 56, high: int = 70) -> DataFrame:
     """The transcript change feed between versions 56 and 70."""
-    return change_feed(silver.transcripts(spark, tables_dir), low, high)
+    return change_feed(silver.transcripts(spark, tables_dir, spread=False), low, high)
 
 
 def baseline_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def change_counts(spark: SparkSession, tables_dir: str, target: str = DEFAULT_TA
     from parley.plans.loads import latest_version
     from parley.sources.control import current_baseline
 
-    t = silver.transcripts(spark, tables_dir)
+    t = silver.transcripts(spark, tables_dir, spread=False)
     baseline = current_baseline(silver.baselines(spark, tables_dir), target)
     baseline = -1 if baseline is None else baseline
     latest = latest_version(t)
@@ -88,7 +88,7 @@ def increment_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per target: whether an incremental load has work (newer version with rows)."""
     from parley.plans.loads import latest_version
 
-    t = silver.transcripts(spark, tables_dir)
+    t = silver.transcripts(spark, tables_dir, spread=False)
     latest = latest_version(t)
     targets = _target_baselines(silver.baselines(spark, tables_dir))
     per_batch = t.groupBy("_batch_id").agg(F.count(F.lit(1)).alias("n"))

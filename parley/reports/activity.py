@@ -198,7 +198,7 @@ def user_conversation_history(spark: SparkSession, tables_dir: str) -> DataFrame
 
     dedup = dedup_view(spark, tables_dir).where(_user_role() & F.col("userid").isNotNull())
     pairs = dedup.groupBy("userid", "id").agg(F.count(F.lit(1)).alias("user_messages"))
-    current = latest_versions(silver.transcripts(spark, tables_dir),
+    current = latest_versions(silver.transcripts(spark, tables_dir, spread=False),
                               ["bot_conversationtranscriptidname", "conversationstarttime"])
     info = current.select(
         "id", F.col("bot_conversationtranscriptidname").alias("agent"),
@@ -307,7 +307,7 @@ def weekly_agent_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from parley.operators.transcripts import latest_versions
 
-    current = latest_versions(silver.transcripts(spark, tables_dir),
+    current = latest_versions(silver.transcripts(spark, tables_dir, spread=False),
                               ["bot_conversationtranscriptid", "conversationstarttime"])
     rows = current.where(F.col("conversationstarttime").isNotNull())
     week = F.date_trunc("week", F.to_date("conversationstarttime")).cast("date")

@@ -22,7 +22,7 @@ def entity_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count_distinct("_batch_id").alias("batches"),
         ).select(F.lit(entity).alias("entity"), "rows", "distinct_ids", "batches")
 
-    return counts(silver.transcripts(spark, tables_dir), silver.TRANSCRIPTS).unionByName(
+    return counts(silver.transcripts(spark, tables_dir, spread=False), silver.TRANSCRIPTS).unionByName(
         counts(silver.users(spark, tables_dir), silver.USERS))
 
 
@@ -37,14 +37,14 @@ def latest_ingested_rows(spark: SparkSession, tables_dir: str, k: int = 10) -> D
                            F.row_number().over(Window.orderBy(*order)).alias("rank"),
                            "id", "_ingested_at", "_source_file")
 
-    return top(silver.transcripts(spark, tables_dir), silver.TRANSCRIPTS).unionByName(
+    return top(silver.transcripts(spark, tables_dir, spread=False), silver.TRANSCRIPTS).unionByName(
         top(silver.users(spark, tables_dir), silver.USERS))
 
 
 def silver_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity and source file: rows, distinct ids, batch and ingest-time span."""
     cols = ["id", "_source_file", "_batch_id", "_ingested_at"]
-    both = (silver.transcripts(spark, tables_dir).select(F.lit(silver.TRANSCRIPTS).alias("entity"), *cols)
+    both = (silver.transcripts(spark, tables_dir, spread=False).select(F.lit(silver.TRANSCRIPTS).alias("entity"), *cols)
             .unionByName(silver.users(spark, tables_dir).select(F.lit(silver.USERS).alias("entity"), *cols)))
     return both.groupBy("entity", "_source_file").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -62,7 +62,7 @@ def duplicate_transcript_exports(spark: SparkSession, tables_dir: str) -> DataFr
     Ids with copies are found from narrow columns first; only their rows are then grouped by
     the whole row to count exact repeats.
     """
-    t = silver.transcripts(spark, tables_dir)
+    t = silver.transcripts(spark, tables_dir, spread=False)
     per_id = t.groupBy("id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("_batch_id").alias("batches"),
@@ -92,7 +92,7 @@ def lag_days(start, ingested):
 def late_transcripts(spark: SparkSession, tables_dir: str, min_days: int = 2) -> DataFrame:
     """Transcript rows that arrived ``min_days`` or more days late (repeats kept)."""
     ensure_utc(spark)
-    t = silver.transcripts(spark, tables_dir).where(F.col("conversationstarttime").isNotNull())
+    t = silver.transcripts(spark, tables_dir, spread=False).where(F.col("conversationstarttime").isNotNull())
     lag = lag_days(F.col("conversationstarttime"), F.col("_ingested_at"))
     return t.select("id", "_batch_id", "conversationstarttime", "_ingested_at",
                     lag.cast("int").alias("lag_days")).where(F.col("lag_days") >= min_days)
@@ -101,7 +101,7 @@ def late_transcripts(spark: SparkSession, tables_dir: str, min_days: int = 2) ->
 def ingest_lag_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export batch: rows, transcripts, and how late they arrived after their start."""
     ensure_utc(spark)
-    t = silver.transcripts(spark, tables_dir)
+    t = silver.transcripts(spark, tables_dir, spread=False)
     hours = (F.unix_micros("_ingested_at") - F.unix_micros("conversationstarttime")) / F.lit(3.6e9)
     lag = lag_days(F.col("conversationstarttime"), F.col("_ingested_at"))
     return t.groupBy("_batch_id").agg(
@@ -115,7 +115,7 @@ def ingest_lag_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def agent_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display names each agent id used, with when and how often, exposing renamed agents."""
-    t = silver.transcripts(spark, tables_dir)
+    t = silver.transcripts(spark, tables_dir, spread=False)
     pairs = t.groupBy("bot_conversationtranscriptid", "bot_conversationtranscriptidname").agg(
         F.min("conversationstarttime").alias("first_start"),
         F.max("conversationstarttime").alias("last_start"),

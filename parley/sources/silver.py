@@ -40,9 +40,14 @@ def spread_narrow_scan(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
-def transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The transcript table; documents are parsed downstream, so a narrow scan is spread first."""
-    return spread_narrow_scan(read_table(spark, tables_dir, TRANSCRIPTS))
+def transcripts(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The transcript table.
+
+    With ``spread`` (for jobs that parse documents) a narrow scan is spread first; jobs that
+    only read header or lineage columns pass ``spread=False``.
+    """
+    scan = read_table(spark, tables_dir, TRANSCRIPTS)
+    return spread_narrow_scan(scan) if spread else scan
 
 
 def users(spark: SparkSession, tables_dir: str) -> DataFrame:
