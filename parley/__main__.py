@@ -56,15 +56,17 @@ def main(argv: list[str] | None = None) -> dict:
         out = {"batches": ing.full_reingest(spark, args.export_root, entities, store, logical_root=args.logical_root)}
         loads.reset_target(spark, target)
     elif args.command == "full-load":
-        out = {"baseline": refresh.initial_load(spark, args.export_root, store, target, args.hours, args.logical_root)}
+        written: dict = {}
+        version = refresh.initial_load(spark, args.export_root, store, target, args.hours, args.logical_root, written)
+        out = {"baseline": version, "written": written}
     elif args.command == "incremental":
         t = ing.read_silver(spark, store, args.export_root, refresh.TRANSCRIPTS)
         u = ing.read_silver(spark, store, args.export_root, refresh.USERS)
         inc = loads.incremental_load(spark, t, u, target, args.hours)
-        out = {"baseline": inc.baseline, "latest": inc.latest, "loaded": inc.pending}
+        out = {"baseline": inc.baseline, "latest": inc.latest, "loaded": inc.pending, "written": inc.written}
     else:
         inc = refresh.refresh(spark, args.export_root, store, target, args.hours, args.logical_root)
-        out = {"baseline": inc.baseline, "latest": inc.latest, "loaded": inc.pending}
+        out = {"baseline": inc.baseline, "latest": inc.latest, "loaded": inc.pending, "written": inc.written}
     print(json.dumps({"command": args.command, **out}))
     return out
 

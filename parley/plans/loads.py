@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA, gold_rows
@@ -44,6 +44,7 @@ class Increment:
     baseline: int
     latest: int
     rows: DataFrame | None
+    written: dict | None = None
 
     @property
     def pending(self) -> bool:
@@ -57,15 +58,19 @@ def latest_version(transcripts: DataFrame) -> int:
 
 
 def full_load(spark: SparkSession, transcripts: DataFrame, users: DataFrame, target: GoldTarget,
-              hours: int = -4) -> int:
+              hours: int = -4, metrics: dict | None = None) -> int:
     """Rebuild gold from every silver transcript row and record the loaded version.
 
     Returns the version loaded (-1 for an empty silver table: every later batch is new).
+    ``metrics``, when given, receives the row counts observed during the write.
     """
     ensure_utc(spark)
     upper = latest_version(transcripts)
     rows = gold_rows(transcripts.where(F.col("_batch_id") <= upper), users, hours, extra=["_batch_id"])
-    replace_gold(rows, target.gold_path)
+    observation = Observation("gold_full_load")
+    replace_gold(rows, target.gold_path, observation)
+    if metrics is not None:
+        metrics.update(observation.get)
     record_baseline(spark, target.control_path, target.target, target.source, upper)
     return upper
 
@@ -97,7 +102,9 @@ def write_increment(spark: SparkSession, increment: Increment, users: DataFrame,
     ensure_utc(spark)
     if increment.rows is None:
         return
-    overwrite_batches(gold_rows(increment.rows, users, hours, extra=["_batch_id"]), target.gold_path)
+    observation = Observation("gold_increment")
+    overwrite_batches(gold_rows(increment.rows, users, hours, extra=["_batch_id"]), target.gold_path, observation)
+    increment.written = dict(observation.get)
 
 
 def incremental_load(spark: SparkSession, transcripts: DataFrame, users: DataFrame,

@@ -178,10 +178,12 @@ def test_command_line_runs_ingest_then_loads(spark, scratch):
     _write(root, "systemuser/u.csv", _csv(("u1", "aad-1", "Sam Doe", "sam@example.com")))
     common = ["--export-root", root, "--silver", f"{scratch}/silver", "--progress", f"{scratch}/progress",
               "--gold", f"{scratch}/gold", "--control", f"{scratch}/control"]
-    assert main(["full-load", *common])["baseline"] == 0
+    first = main(["full-load", *common])
+    assert first["baseline"] == 0 and first["written"] == {"rows": 1, "user_messages": 0, "agent_messages": 1}
     assert main(["refresh", *common])["loaded"] is False
     _write(root, "conversationtranscript/b.csv", _csv(("t2", doc, "2024-01-03T02:00:00Z", "Helper", "b1")))
-    assert main(["refresh", *common]) == {"baseline": 0, "latest": 1, "loaded": True}
+    assert main(["refresh", *common]) == {"baseline": 0, "latest": 1, "loaded": True,
+                                          "written": {"rows": 1, "user_messages": 0, "agent_messages": 1}}
     assert read_gold(spark, f"{scratch}/gold").count() == 2
 
 
@@ -202,3 +204,21 @@ def test_record_ends_are_clean_when_a_document_breaks_lines_first(spark, scratch
     assert rows["t2"].IsDelete is False
     assert rows["t3"].conversationstarttime is not None and rows["t3"].statecode is None
     assert rows["t4"].statecode == 3 and rows["t4"].IsDelete is None
+
+
+def test_change_feed_prunes_batch_partitions(spark, data_root, scratch):
+    import contextlib
+    import io
+
+    from parley.plans.version_jobs import change_feed
+
+    path = f"{scratch}/silver"
+    silver.transcripts(spark, f"{data_root}/sf0.001", spread=False).write.partitionBy("_batch_id").parquet(path)
+    feed = change_feed(spark.read.parquet(path), 56, 70)
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        feed.explain("formatted")
+    plan = buffer.getvalue()
+    assert "PartitionFilters: [isnotnull(_batch_id" in plan and "(_batch_id#" in plan and ">= 56" in plan
+    assert feed.count() == silver.transcripts(spark, f"{data_root}/sf0.001", spread=False).where(
+        F.col("_batch_id").between(56, 70)).count()
