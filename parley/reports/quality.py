@@ -121,8 +121,8 @@ def agent_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("conversationstarttime").alias("last_start"),
         F.count_distinct("id").alias("transcripts"),
     )
-    # The window holds one agent's (few) names.
-    names = F.count(F.lit(1)).over(Window.partitionBy("bot_conversationtranscriptid"))
+    # The window holds one agent's (few) names; a NULL name is not counted as a name.
+    names = F.count("bot_conversationtranscriptidname").over(Window.partitionBy("bot_conversationtranscriptid"))
     return pairs.withColumn("names_for_agent", names)
 
 
@@ -203,7 +203,7 @@ GROUP BY _batch_id
 """
 
 AGENT_NAME_HISTORY_SQL = """
-SELECT *, count(*) OVER (PARTITION BY bot_conversationtranscriptid) AS names_for_agent
+SELECT *, count(bot_conversationtranscriptidname) OVER (PARTITION BY bot_conversationtranscriptid) AS names_for_agent
 FROM (
   SELECT bot_conversationtranscriptid, bot_conversationtranscriptidname,
          min(conversationstarttime) AS first_start, max(conversationstarttime) AS last_start,
