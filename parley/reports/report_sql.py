@@ -256,7 +256,7 @@ NEWEST_TRANSCRIPTS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY start DESC NULLS LAST, id ASC) AS INTEGER) AS rank, id, start, agent
 FROM (
   SELECT id, max(conversationstarttime) AS start,
-         first(bot_conversationtranscriptidname ORDER BY _batch_id DESC, bot_conversationtranscriptidname ASC NULLS FIRST)
+         first(bot_conversationtranscriptidname ORDER BY _batch_id DESC, bot_conversationtranscriptidname ASC NULLS LAST)
              AS agent
   FROM conversationtranscript GROUP BY id
 )
