@@ -60,7 +60,8 @@ def newest_started(transcripts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most recently started conversations, newest first.
 
     One candidate per id: its largest start, and the agent name of its row with the largest
-    ``_batch_id`` (ties: smallest name, a missing name last). Ranked by start descending, NULL last, then id.
+    ``_batch_id`` (ties: smallest name, a missing name last). Ranked by start descending,
+    NULL last, then id.
     """
     per_id = transcripts.groupBy("id").agg(
         F.max("conversationstarttime").alias("start"),
