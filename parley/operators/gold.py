@@ -105,8 +105,9 @@ def dedup_messages(gold: DataFrame, columns: list[str]) -> DataFrame:
     The chosen row comes from the largest ``_batch_id``, then the smallest ``userid`` (NULL
     last), then the smallest ``userfullname`` (NULL last); two versions of a transcript
     exported in the same batch are settled like current versions: larger ``versionnumber``
-    (NULL lowest), then later ``_ingested_at``. ``copies`` counts the gold rows of the message. ``min_by`` aggregates partially on each map task before the shuffle, so a
-    message repeated many times costs one row per task.
+    (NULL lowest), then later ``_ingested_at``. ``copies`` counts the gold rows of the message.
+    ``min_by`` aggregates partially on each map task before the shuffle, so a message repeated
+    many times costs one row per task.
     """
     key = F.struct(
         -F.col("_batch_id"),
