@@ -51,6 +51,24 @@ def agent_conversations(gold: DataFrame) -> DataFrame:
     )
 
 
+def drill_through(gold: DataFrame, agent_id: str, start: dt.date | None = None, end: dt.date | None = None,
+                  channel: str | None = None) -> DataFrame:
+    """The conversations of one agent (by id), optionally within a start-date period and channel."""
+    rows = gold.where(F.col("bot_conversationtranscriptId") == agent_id)
+    if start is not None:
+        rows = rows.where(F.col("conversation_startdate") >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("conversation_startdate") <= F.lit(end))
+    if channel is not None:
+        rows = rows.where(F.col("channelId") == channel)
+    return agent_conversations(rows)
+
+
+def conversation_page(gold: DataFrame, conversation_id: str) -> DataFrame:
+    """The detail page of one conversation id, in reading order."""
+    return conversation_exchange(gold.where(F.col("id") == conversation_id))
+
+
 def conversation_exchange(gold: DataFrame) -> DataFrame:
     """The rows of one conversation in reading order, numbered from 1 as ``seq``.
 

@@ -172,3 +172,21 @@ def test_flatten_and_first_array_explode(spark):
     assert acts.first_array_column(inferred, preferred=None) == "alpha"
     assert acts.first_array_column(inferred, preferred="zeta") == "zeta"
     assert acts.explode_first_array(spark.createDataFrame([("a",)], "id string")).count() == 1
+
+
+def test_report_pages_filter_and_order(spark):
+    import datetime as dt
+
+    from parley.reports.pages import conversation_page, drill_through, summarize_conversations
+
+    content = doc(msg(1704160810, role=1, aad="aad-1", text="second"), msg(1704160800, role=0, text="first"),
+                  msg(None, role=0, text="untimed"))
+    g = gold(spark, [("t1", content), ("t2", doc(msg(1704160900, role=0)))])
+    page = conversation_page(g, "t1").collect()
+    assert [(r.seq, r.text) for r in page] == [(1, "first"), (2, "second"), (3, "untimed")]
+    drill = {r.id: r for r in drill_through(g, "bot-1", dt.date(2024, 1, 2), dt.date(2024, 1, 2)).collect()}
+    assert drill["t1"].messages == 3 and drill["t1"].user_messages == 1 and drill["t1"].user_name == "Sam Doe"
+    assert drill_through(g, "bot-1", channel="sms").count() == 0
+    summary = summarize_conversations(g, dt.date(2024, 1, 1), dt.date(2024, 1, 31), agent="Helper").collect()
+    assert [(r.conversations, r.messages, r.bot_messages, r.user_messages, r.distinct_users) for r in summary] == [
+        (2, 4, 3, 1, 1)]
