@@ -56,10 +56,7 @@ def parse_document(document: Column, schema: str = DOCUMENT_SCHEMA) -> Column:
 
 def is_json_object(document: Column) -> Column:
     """True when the text parses as a JSON document whose root is an object."""
-    return (
-        F.try_parse_json(document).isNotNull()
-        & F.ltrim(document).startswith("{")
-    )
+    return F.try_parse_json(document).isNotNull() & document.rlike(r"^\s*\{")
 
 
 def epoch_seconds(timestamp_text: Column) -> Column:

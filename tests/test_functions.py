@@ -50,3 +50,11 @@ def test_unwrap_keeps_escapes_and_counts_records(spark):
     df = spark.createDataFrame([(wrapped, 'a,"b\r\nc"\r\nd,e\r\n')], "c string, body string")
     row = df.select(unwrap_document(F.col("c")), csv_record_count(F.col("body"))).first()
     assert row[0] == '{"a":"x \\" y \\\\ z"}' and row[1] == 2
+
+
+def test_json_object_check_allows_leading_white_space(spark):
+    from parley.functions.documents import is_json_object
+
+    df = spark.createDataFrame([('\n\t {"a": 1}',), ("[1]",), ("{oops",), (None,), ('"text"',)], "d string")
+    assert [r[0] for r in df.select(F.coalesce(is_json_object(F.col("d")), F.lit(False))).collect()] == [
+        True, False, False, False, False]
