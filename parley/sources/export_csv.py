@@ -25,6 +25,10 @@ CSV_OPTIONS = {
     "escape": '"',
     "mode": "PERMISSIVE",
     "pathGlobFilter": "*.csv",
+    # Records end at a line feed; the carriage return of CRLF record ends is removed from each
+    # record's last field afterwards (see typed_records). Naming the separator keeps the reader
+    # from detecting it per file and from rewriting carriage returns inside quoted fields.
+    "lineSep": "\n",
 }
 
 
@@ -56,11 +60,12 @@ def text_schema(schema: StructType) -> StructType:
 def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Clean record ends and apply the manifest types to text columns read from export CSV.
 
-    Files end records with CRLF, but a multi-line CSV read detects the line separator from
-    the first line break in each file; when that is a bare line feed inside a quoted document,
-    the carriage return of every record end stays on the record's last field. It is removed
-    from the last field present in each record (fields after it are NULL), and a field left
-    empty becomes NULL. Values that do not parse become NULL: booleans accept only
+    Files end records with CRLF and the reader splits records at the line feed, so the
+    carriage return of each record end stays on the record's last field. It is removed from
+    the last field present in each record (fields after it are NULL), and a field left empty
+    becomes NULL. (Letting the reader detect the separator instead would pick it per file
+    from the first line break, which can be a bare line feed inside a quoted document, and
+    would rewrite carriage returns inside quoted fields.) Values that do not parse become NULL: booleans accept only
     true/false in any case, other types follow Spark's casts (ISO 8601 for timestamps).
     """
     names = [f.name for f in schema.fields]
