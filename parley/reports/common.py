@@ -29,7 +29,8 @@ def dedup_view(spark: SparkSession, tables_dir: str, columns: list[str] | None =
 def current_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages (no user lookup) of each transcript's latest exported version."""
     ensure_utc(spark)
-    current = latest_versions(silver.transcripts(spark, tables_dir))
+    # Choosing current versions shuffles by id, which already spreads the documents to parse.
+    current = latest_versions(silver.transcripts(spark, tables_dir, spread=False))
     return acts.messages(current, HOURS)
 
 
