@@ -222,3 +222,31 @@ def test_change_feed_prunes_batch_partitions(spark, data_root, scratch):
     assert "PartitionFilters: [isnotnull(_batch_id" in plan and "(_batch_id#" in plan and ">= 56" in plan
     assert feed.count() == silver.transcripts(spark, f"{data_root}/sf0.001", spread=False).where(
         F.col("_batch_id").between(56, 70)).count()
+
+
+def test_command_line_reingest_demands_a_full_load(spark, scratch):
+    from parley.__main__ import main
+
+    root = f"{scratch}/export"
+    manifest = {"entities": [
+        {"name": "conversationtranscript", "attributes": [
+            {"name": "Id", "dataType": "guid"}, {"name": "content", "dataType": "string"},
+            {"name": "conversationstarttime", "dataType": "dateTime"},
+            {"name": "bot_conversationtranscriptidname", "dataType": "string"},
+            {"name": "bot_conversationtranscriptId", "dataType": "guid"}]},
+        {"name": "systemuser", "attributes": [
+            {"name": "Id", "dataType": "guid"}, {"name": "azureactivedirectoryobjectid", "dataType": "guid"},
+            {"name": "fullname", "dataType": "string"}, {"name": "internalemailaddress", "dataType": "string"}]},
+    ]}
+    _write(root, "model.json", json.dumps(manifest))
+    doc = json.dumps({"activities": [{"type": "message", "text": "hi", "timestamp": 1, "from": {"role": 0}}]})
+    _write(root, "conversationtranscript/a.csv", _csv(("t1", doc, "2024-01-02T02:00:00Z", "Helper", "b1")))
+    _write(root, "systemuser/u.csv", _csv(("u1", "aad-1", "Sam Doe", "sam@example.com")))
+    common = ["--export-root", root, "--silver", f"{scratch}/silver", "--progress", f"{scratch}/progress",
+              "--gold", f"{scratch}/gold", "--control", f"{scratch}/control"]
+    main(["full-load", *common])
+    main(["reingest", *common])
+    with pytest.raises(loads.FullLoadRequired):
+        main(["incremental", *common])
+    assert main(["full-load", *common])["baseline"] == 0
+    assert read_gold(spark, f"{scratch}/gold").count() == 1
