@@ -83,3 +83,15 @@ def record_reset(spark: SparkSession, path: str, target: str, source: str) -> No
     row = spark.createDataFrame([(target, source, RESET)],
                                 "target STRING, source STRING, baseline_version BIGINT")
     row.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def compact_control(spark: SparkSession, path: str, new_path: str) -> int:
+    """Write the control table's rows to a fresh folder as one file; returns the row count.
+
+    Each recorded load appends one small file; after many loads, readers can be pointed at the
+    compacted copy. The old folder is left in place for operations to retire; ``new_path``
+    must not exist yet. The table holds one row per load, so one file is enough.
+    """
+    rows = read_control(spark, path)
+    rows.coalesce(1).write.mode("errorifexists").parquet(new_path)
+    return spark.read.schema(CONTROL_SCHEMA).parquet(new_path).count()

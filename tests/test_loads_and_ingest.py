@@ -250,3 +250,18 @@ def test_command_line_reingest_demands_a_full_load(spark, scratch):
         main(["incremental", *common])
     assert main(["full-load", *common])["baseline"] == 0
     assert read_gold(spark, f"{scratch}/gold").count() == 1
+
+
+def test_control_table_compaction_keeps_rows_and_baselines(spark, scratch):
+    from parley.sources.control import compact_control, current_baseline, read_control, record_baseline, record_reset
+
+    path = f"{scratch}/control"
+    for version in (3, 7, 5):
+        record_baseline(spark, path, "gold.t", "silver.s", version)
+    record_reset(spark, path, "gold.u", "silver.s")
+    assert compact_control(spark, path, f"{scratch}/control-compact") == 3
+    before, after = read_control(spark, path), read_control(spark, f"{scratch}/control-compact")
+    assert _bag(before) == _bag(after)
+    assert current_baseline(after, "gold.t") == 7 and current_baseline(after, "gold.u") is None
+    with pytest.raises(Exception):
+        compact_control(spark, path, f"{scratch}/control-compact")
