@@ -11,14 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parley.functions.text import code_points
-from parley.reports.common import (
-    all_messages,
-    current_messages,
-    dedup_view,
-    ranked_top,
-)
+from parley.functions.text import code_points, contains_ignoring_case
+from parley.functions.times import shift_hours
+from parley.operators.transcripts import latest_versions
 from parley.operators.users import current_directory
+from parley.reports.common import all_messages, current_messages, dedup_view, ranked_top
 from parley.sources import silver
 
 AGENT = "bot_conversationtranscriptId"
@@ -193,9 +190,6 @@ def message_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_conversation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each resolved user: their conversations, numbered by start, with agent and counts."""
-    from parley.functions.times import shift_hours
-    from parley.operators.transcripts import latest_versions
-
     dedup = dedup_view(spark, tables_dir).where(_user_role() & F.col("userid").isNotNull())
     pairs = dedup.groupBy("userid", "id").agg(F.count(F.lit(1)).alias("user_messages"))
     current = latest_versions(silver.transcripts(spark, tables_dir, spread=False),
@@ -229,8 +223,6 @@ def number_in_order(df: DataFrame, group: str, time, tie: str, name: str) -> Dat
 
 def message_text_search(spark: SparkSession, tables_dir: str, term: str = "password") -> DataFrame:
     """Messages whose text mentions ``term``, ignoring case."""
-    from parley.functions.text import contains_ignoring_case
-
     dedup = dedup_view(spark, tables_dir)
     hits = dedup.where(contains_ignoring_case(F.col("text"), term))
     return hits.select("id", "part_index", "from", "from_role", "conversation_part_starttime", "text")
@@ -305,8 +297,6 @@ def weekly_agent_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Weeks without conversations between an agent's first and last week are listed with 0.
     """
-    from parley.operators.transcripts import latest_versions
-
     current = latest_versions(silver.transcripts(spark, tables_dir, spread=False),
                               ["bot_conversationtranscriptid", "conversationstarttime"])
     rows = current.where(F.col("conversationstarttime").isNotNull())
