@@ -265,3 +265,12 @@ def test_control_table_compaction_keeps_rows_and_baselines(spark, scratch):
     assert current_baseline(after, "gold.t") == 7 and current_baseline(after, "gold.u") is None
     with pytest.raises(Exception):
         compact_control(spark, path, f"{scratch}/control-compact")
+
+
+def test_narrow_scans_are_spread_without_changing_rows(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    raw = silver.transcripts(spark, tables, spread=False)
+    spread = silver.transcripts(spark, tables)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread.rdd.getNumPartitions() >= cores
+    assert _bag(spread.select("id", "_batch_id", "content")) == _bag(raw.select("id", "_batch_id", "content"))
