@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parley.llm.text_batches import read_documents
+from parley.llm.text_batches import read_documents, stored
 
 LENGTH = 50
 _PIECE = 16
 _CHUNK_ROWS = 50_000
+# Beyond the end of every text.
+_END = (1 << 31) - 1
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -155,15 +157,23 @@ def _copy_rows(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _copies_in(pa.concat_tables(held).combine_chunks(), carried)[0]
 
 
-def copied_spans(docs: DataFrame) -> DataFrame:
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents whose whole text a smaller document has."""
+    prints = docs.where(F.octet_length("text") >= LENGTH).select("doc_id", F.md5("text").alias("print"))
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    return prints.join(first, "print").where("doc_id > first_id").select("doc_id").distinct()
+
+
+def copied_spans(texts: DataFrame, copies: DataFrame) -> DataFrame:
     """``(doc_id, start, end)``: spans of UTF-8 bytes that repeat smaller documents; they may overlap.
 
     Each string of :data:`LENGTH` bytes that also starts in a document with a smaller ``doc_id`` is covered.
+    The documents in ``copies`` are left out: the smaller one that equals them stands for them.
     """
-    texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     owners = Window.partitionBy("anchor")
     shared = (
-        texts.mapInArrow(_anchor_rows, "anchor long, doc_id long")
+        texts.join(copies, "doc_id", "left_anti")
+        .mapInArrow(_anchor_rows, "anchor long, doc_id long")
         .withColumn("least", F.min("doc_id").over(owners))
         .withColumn("most", F.max("doc_id").over(owners))
         .where("least < most")
@@ -184,7 +194,7 @@ def kept_bytes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes
     return np.frombuffer(text, np.uint8)[~removed].tobytes(), int(removed.sum()), gaps
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
+def without_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``(doc_id, kept, n_bytes, n_removed, n_spans)`` for every row of ``docs (doc_id, text)``.
 
     ``kept`` holds the UTF-8 bytes that are left. What is removed is judged on the input, not on what is
@@ -198,6 +208,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 data = (text or "").encode()
                 places = np.array([(span["start"], span["end"]) for span in spans or []], dtype=np.int64).reshape(-1, 2)
+                places = np.minimum(places, len(data))
                 out.append((len(data), *kept_bytes(data, places[:, 0], places[:, 1])))
             sizes, kept, removed, gaps = zip(*out, strict=True) if out else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
@@ -209,17 +220,30 @@ def without_copies(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    spans = copied_spans(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    spans = spans.withColumnRenamed("doc_id", "_span_id")
+    # Both joins need the texts by document. They are asked for in the same way, so that Spark moves them once.
+    # A cast, even one that changes nothing, would make the two differ.
+    kinds = dict(docs.dtypes)
+    wanted = {"doc_id": "bigint", "text": "string"}
+    rows = docs.select(*(F.col(name) if kinds[name] == kind else F.col(name).cast(kind) for name, kind in wanted.items()))
+    texts = rows.where("doc_id is not null")
+    copies = stored(spark, whole_copies(texts), "whole-copies")
+    everything = F.struct(F.lit(0).alias("start"), F.lit(_END).alias("end"))
+    spans = (
+        copied_spans(texts, copies)
+        .select("doc_id", F.struct("start", "end").alias("span"))
+        .unionByName(copies.select("doc_id", everything.alias("span")))
+        .groupBy("doc_id")
+        .agg(F.collect_list("span").alias("spans"))
+    )
+    without_id = rows.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<start:int,end:int>>"))
     return (
-        texts.join(spans, F.col("doc_id") == F.col("_span_id"), "left")
-        .select("doc_id", "text", "spans")
+        texts.join(spans, "doc_id", "left")
+        .unionByName(without_id)
         .mapInArrow(batches, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
     )
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, with a digest of what is left of it."""
-    found = without_copies(read_documents(spark, tables_dir))
+    found = without_copies(spark, read_documents(spark, tables_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
