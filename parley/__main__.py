@@ -17,6 +17,7 @@ import json
 
 from parley.plans import loads, refresh
 from parley.session import build_session
+from parley.sources import manifest
 from parley.sources.manifest import split_entity_list
 from parley.streaming import ingest as ing
 
@@ -53,8 +54,11 @@ def main(argv: list[str] | None = None) -> dict:
     if args.command == "ingest":
         out = {"batches": ing.ingest(spark, args.export_root, entities, store, logical_root=args.logical_root)}
     elif args.command == "reingest":
-        out = {"batches": ing.full_reingest(spark, args.export_root, entities, store, logical_root=args.logical_root)}
+        # The reset comes first: if the re-ingest stops half-way, incremental loads ask for a full one
+        # instead of taking the restarted batch numbers for old ones.
+        manifest.require_entities(manifest.read_manifest_file(spark, args.export_root), entities)
         loads.reset_target(spark, target)
+        out = {"batches": ing.full_reingest(spark, args.export_root, entities, store, logical_root=args.logical_root)}
     elif args.command == "full-load":
         written: dict = {}
         version = refresh.initial_load(spark, args.export_root, store, target, args.hours, args.logical_root, written)

@@ -56,7 +56,9 @@ def exploded_parts(transcripts: DataFrame, keep: list[str]) -> DataFrame:
     NULL, invalid, array-less and empty documents give no rows.
     """
     parsed = parsed_activities(transcripts, keep)
-    return parsed.select(*keep, F.posexplode("activities").alias("part_index", "part"))
+    # A plain explode would add a filter below it that parses every document a second time.
+    parts = parsed.select(*keep, F.posexplode_outer("activities").alias("part_index", "part"))
+    return parts.where(F.col("part_index").isNotNull())
 
 
 def message_parts(parts: DataFrame) -> DataFrame:

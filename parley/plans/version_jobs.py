@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parley.plans.loads import DEFAULT_TARGET
 from parley.sources import silver
-from parley.sources.control import baselines_by_target
+from parley.sources.control import baselines_by_target, standing_rows
 
 CHANGE_COLUMNS = ["id", "conversationstarttime", "bot_conversationtranscriptidname",
                   "bot_conversationtranscriptid", "content"]
@@ -58,7 +58,7 @@ def baseline_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _target_baselines(control: DataFrame) -> DataFrame:
-    return control.groupBy("target").agg(F.max("baseline_version").alias("baseline"))
+    return standing_rows(control).groupBy("target").agg(F.max("baseline_version").alias("baseline"))
 
 
 def change_counts(spark: SparkSession, tables_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:

@@ -26,8 +26,18 @@ def read_control(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], CONTROL_SCHEMA)
 
 
+def standing_rows(control: DataFrame) -> DataFrame:
+    """The recorded loads that still count: those after their target's latest reset, if it had one."""
+    resets = control.where(F.col("baseline_version") < EMPTY_LOAD).groupBy(F.col("target").alias("_target")).agg(
+        F.max("recorded_at").alias("_reset_at"))
+    rows = control.where(F.col("baseline_version") >= EMPTY_LOAD)
+    rows = rows.join(resets, F.col("target") == F.col("_target"), "left")
+    return rows.where("_reset_at is null or recorded_at > _reset_at").drop("_target", "_reset_at")
+
+
 def baselines_by_target(control: DataFrame) -> DataFrame:
     """One row per target: its largest baseline, the source and time of that row, and loads."""
+    control = standing_rows(control)
     chosen = F.max_by(
         F.struct("source", "recorded_at"), F.struct("baseline_version", "recorded_at")
     )
@@ -47,15 +57,7 @@ def current_baseline(control: DataFrame, target: str) -> int | None:
     Rows recorded before the target's latest reset marker (see :func:`record_reset`) no longer
     count; with no row after it the target has no baseline.
     """
-    rows = control.where(F.col("target") == target)
-    marks = rows.agg(
-        F.max(F.when(F.col("baseline_version") < EMPTY_LOAD, F.col("recorded_at"))).alias("reset_at")
-    ).first()
-    reset_at = marks["reset_at"] if marks is not None else None
-    valid = rows.where(F.col("baseline_version") >= EMPTY_LOAD)
-    if reset_at is not None:
-        valid = valid.where(F.col("recorded_at") > F.lit(reset_at))
-    row = valid.agg(F.max("baseline_version")).first()
+    row = standing_rows(control.where(F.col("target") == target)).agg(F.max("baseline_version")).first()
     return None if row is None or row[0] is None else int(row[0])
 
 

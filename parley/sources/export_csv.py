@@ -18,6 +18,8 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from parley.functions.documents import is_json_object, unwrap_document
 from parley.sources import manifest as mf
 
+ANY_AGE = "36500d"
+
 CSV_OPTIONS = {
     "header": "false",
     "multiLine": "true",
@@ -29,6 +31,9 @@ CSV_OPTIONS = {
     # record's last field afterwards (see typed_records). Naming the separator keeps the reader
     # from detecting it per file and from rewriting carriage returns inside quoted fields.
     "lineSep": "\n",
+    # Streams skip files much older than the newest one they have seen, unless told how old is too
+    # old. Copies that keep their modification times arrive late and must still be read.
+    "maxFileAge": ANY_AGE,
 }
 
 

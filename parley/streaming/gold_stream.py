@@ -16,13 +16,14 @@ from pyspark.sql.types import StructType
 from parley.operators import activities as acts
 from parley.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA, gold_rows
 from parley.session import ensure_utc
+from parley.sources.export_csv import ANY_AGE
 
 EPOCH = "_epoch"
 
 
 def silver_stream(spark: SparkSession, silver_path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(silver_path)

@@ -274,3 +274,43 @@ def test_narrow_scans_are_spread_without_changing_rows(spark, data_root):
     cores = spark.sparkContext.defaultParallelism
     assert spread.rdd.getNumPartitions() >= cores
     assert _bag(spread.select("id", "_batch_id", "content")) == _bag(raw.select("id", "_batch_id", "content"))
+
+
+def test_failed_full_load_leaves_the_earlier_gold(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    t, u = silver.transcripts(spark, tables), silver.users(spark, tables)
+    target = loads.GoldTarget(f"{scratch}/gold", f"{scratch}/control")
+    early = t.where(F.col("_batch_id") <= 40)
+    loads.full_load(spark, early, u, target)
+    before = _bag(read_gold(spark, target.gold_path))
+    # Made to fail while it writes.
+    broken = t.withColumn("bot_conversationtranscriptid", F.raise_error(F.lit("stopped half-way")).cast("string"))
+    with pytest.raises(Exception, match="stopped half-way"):
+        loads.full_load(spark, broken, u, target)
+    assert _bag(read_gold(spark, target.gold_path)) == before
+    loads.incremental_load(spark, t, u, target)
+    whole = loads.GoldTarget(f"{scratch}/whole/gold", f"{scratch}/whole/control")
+    loads.full_load(spark, t, u, whole)
+    assert _bag(read_gold(spark, target.gold_path)) == _bag(read_gold(spark, whole.gold_path))
+
+
+def test_files_with_old_modification_times_are_read(spark, scratch):
+    root = f"{scratch}/export"
+    manifest = {"entities": [{"name": "systemuser", "attributes": [{"name": "Id", "dataType": "guid"}]}]}
+    _write(root, "model.json", json.dumps(manifest))
+    store = ing.SilverStore(f"{scratch}/silver", f"{scratch}/progress")
+    _write(root, "systemuser/new.csv", _csv(("u1",)))
+    assert ing.ingest(spark, root, ["systemuser"], store) == {"systemuser": 1}
+    _write(root, "systemuser/old.csv", _csv(("u2",)))
+    month_ago = os.path.getmtime(f"{root}/systemuser/new.csv") - 30 * 86400
+    os.utime(f"{root}/systemuser/old.csv", (month_ago, month_ago))
+    assert ing.ingest(spark, root, ["systemuser"], store) == {"systemuser": 1}
+    assert {row["Id"] for row in store.read(spark, "systemuser").collect()} == {"u1", "u2"}
+
+
+def test_documents_are_parsed_once(spark, data_root):
+    from parley.operators.activities import exploded_parts
+
+    plan = exploded_parts(silver.transcripts(spark, f"{data_root}/sf0.001"), ["id"])._jdf.queryExecution()
+    filters = [line for line in plan.optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert not [line for line in filters if "from_json" in line]
