@@ -193,7 +193,8 @@ def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 @F.udf(StructType([StructField("base_sha256", StringType()), StructField("spans", StringType())]))
-def _digests(spans: list, added: list) -> tuple[str, str]:
+def _digests(spans, added):
+    """The digest of the rules' spans, and all spans as text."""
     sure = [tuple(span) for span in spans]
     return hashlib.sha256(joined_spans(sure).encode()).hexdigest(), joined_spans({*sure, *map(tuple, added)})
 
