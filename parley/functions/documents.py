@@ -45,18 +45,39 @@ def unwrap_document(content: Column) -> Column:
     return F.when(is_wrapped(content), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(content)
 
 
+# The parser accepts these departures from JSON unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_document(document: Column, schema: str = DOCUMENT_SCHEMA) -> Column:
-    """Parse a document with the fixed schema.
+    """Parse a document with a schema; NULL unless the whole text is one JSON object.
+
+    Unknown keys are ignored, missing keys and mistyped fields give NULL, and of a repeated key
+    the last value counts. The parser stops at the end of the first value, so the document is
+    parsed as the only element of an array, where text after it is an error.
+    """
+    root = schema if schema.upper().startswith("STRUCT<") else f"STRUCT<{schema}>"
+    boxed = F.concat(F.lit('{"documents":['), document, F.lit("]}"))
+    documents = F.from_json(boxed, f"documents ARRAY<{root}>", STRICT_JSON).getField("documents")
+    # Bound to a name by the lambda, so that the document is parsed once for both uses.
+    only = F.transform(F.array(documents), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(only, F.lit(0))
+
+
+def document_activities(document: Column) -> Column:
+    """The ``activities`` array of a document, NULL when there is none.
 
-    Unknown keys are ignored, missing keys and mistyped fields give NULL, and a document that
-    is not valid JSON gives a NULL ``activities`` array, so it yields no messages.
+    Elements that are not objects keep their place, with NULL in every field. The parser gives up
+    on an array that mixes them with objects; only then is each element parsed by itself.
     """
-    return F.from_json(document, schema)
+    mixed = parse_document(document, "activities ARRAY<VARIANT>").getField("activities")
+    one_by_one = F.transform(mixed, lambda element: F.from_json(F.to_json(element), f"STRUCT<{ACTIVITY_FIELDS}>"))
+    return F.coalesce(parse_document(document).getField("activities"), one_by_one)
 
 
 def is_json_object(document: Column) -> Column:
-    """True when the text parses as a JSON document whose root is an object."""
-    return F.try_parse_json(document).isNotNull() & document.rlike(r"^\s*\{")
+    """True when the whole text is one JSON object."""
+    return parse_document(document, "activities STRING").isNotNull()
 
 
 def epoch_seconds(timestamp_text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.documents import (
+    document_activities,
     epoch_seconds,
     is_wrapped,
     json_number_text,
@@ -39,15 +40,9 @@ def with_documents(transcripts: DataFrame) -> DataFrame:
     )
 
 
-def parse_document_activities(document_column: str):
-    """The ``activities`` array of an already unwrapped document column (fixed schema)."""
-    return parse_document(F.col(document_column)).getField("activities")
-
-
 def parsed_activities(transcripts: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the parsed ``activities`` array (NULL for unusable documents)."""
-    doc = parse_document(unwrap_document(F.col("content")))
-    return transcripts.select(*keep, doc.getField("activities").alias("activities"))
+    return transcripts.select(*keep, document_activities(unwrap_document(F.col("content"))).alias("activities"))
 
 
 def exploded_parts(transcripts: DataFrame, keep: list[str]) -> DataFrame:
@@ -118,18 +113,19 @@ def activity_rows(transcripts: DataFrame) -> DataFrame:
     text (a number in shortest decimal form, a string as is). Columns: id, _batch_id,
     part_index, type, channelId, from_id, from_role, timestamp_text.
     """
-    variant = F.try_parse_json(unwrap_document(F.col("content")))
-    elements = F.try_variant_get(variant, "$.activities", "array<variant>")
-    parts = transcripts.select("id", "_batch_id", F.posexplode(elements).alias("part_index", "el"))
+    elements = parse_document(unwrap_document(F.col("content")), "activities ARRAY<VARIANT>").getField("activities")
+    parts = transcripts.select("id", "_batch_id", F.posexplode_outer(elements).alias("part_index", "el"))
     el = F.col("el")
-    return parts.select(
+    role = F.try_variant_get(el, "$.from.role", "variant")
+    return parts.where(F.col("part_index").isNotNull()).select(
         "id",
         "_batch_id",
         F.col("part_index").cast("int").alias("part_index"),
         F.try_variant_get(el, "$.type", "string").alias("type"),
         F.try_variant_get(el, "$.channelId", "string").alias("channelId"),
         F.try_variant_get(el, "$.from.id", "string").alias("from_id"),
-        F.try_variant_get(el, "$.from.role", "bigint").alias("from_role"),
+        # Only a JSON integer is a role, as in the message table.
+        F.when(F.schema_of_variant(role) == "BIGINT", F.try_variant_get(role, "$", "bigint")).alias("from_role"),
         json_number_text(F.try_variant_get(el, "$.timestamp", "variant")).alias("timestamp_text"),
     )
 
@@ -157,9 +153,9 @@ def flatten_documents(transcripts: DataFrame, header: list[str], schema: str | N
     :mod:`parley.operators.document_profile`) can be passed instead. Rows without a usable
     document keep their header and read NULL in the document fields.
     """
-    from parley.functions.documents import DOCUMENT_SCHEMA
-
-    doc = parse_document(unwrap_document(F.col("content")), schema or DOCUMENT_SCHEMA)
+    if schema is None:
+        return parsed_activities(transcripts, header)
+    doc = parse_document(unwrap_document(F.col("content")), schema)
     return transcripts.select(*header, doc.alias("_doc")).select(*header, "_doc.*")
 
 

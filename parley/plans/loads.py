@@ -8,16 +8,18 @@ Run one writer per target at a time, stages one after another.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from parley.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA, gold_rows
 from parley.operators.transcripts import latest_versions
 from parley.session import ensure_utc
 from parley.sources.control import current_baseline, read_control, record_baseline, record_reset
-from parley.sources.gold_store import overwrite_batches, read_gold, replace_gold
+from parley.sources.gold_store import current_folder, overwrite_batches, publish, read_gold, replace_gold
 
 DEFAULT_TARGET = "gold.chat.conversations"
 DEFAULT_SOURCE = "silver.crm.conversationtranscript"
@@ -138,6 +140,8 @@ def reset_target(spark: SparkSession, target: GoldTarget) -> None:
 # --- Gold keyed by transcript ------------------------------------------------------------------
 
 ID_BUCKET = "_id_bucket"
+KEYED_SCHEMA = f"{GOLD_SCHEMA}, {ID_BUCKET} INT"
+MERGES_SCHEMA = "folder STRING, staging STRING, upto BIGINT, staged_at TIMESTAMP"
 
 
 def _id_bucket(buckets: int):
@@ -162,18 +166,42 @@ def keyed_full_load(spark: SparkSession, transcripts: DataFrame, users: DataFram
     upper = latest_version(transcripts)
     current = _current_rows(transcripts.where(F.col("_batch_id") <= upper))
     rows = gold_rows(current, users, hours).withColumn(ID_BUCKET, _id_bucket(buckets))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(ID_BUCKET).parquet(target.gold_path))
+    publish(rows, target.gold_path, ID_BUCKET)
     record_baseline(spark, target.control_path, target.target, target.source, upper)
     return upper
 
 
 def read_keyed_gold(spark: SparkSession, path: str) -> DataFrame:
     """Keyed gold rows (bucket markers left by merges are skipped)."""
-    return (spark.read.schema(f"{GOLD_SCHEMA}, {ID_BUCKET} INT").parquet(path)
+    return (spark.read.schema(KEYED_SCHEMA).parquet(current_folder(spark, path))
             .where(F.col("id").isNotNull()))
 
 
+def _swap_in(spark: SparkSession, staging: str, folder: str) -> None:
+    """Replace the buckets of the table in ``folder`` that ``staging`` holds."""
+    (spark.read.schema(KEYED_SCHEMA).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(ID_BUCKET).parquet(folder))
+
+
+def _finish_merge(spark: SparkSession, target: GoldTarget, merges: str) -> None:
+    """Complete a merge that stopped after its buckets were staged.
+
+    The stored buckets may be half replaced by then, so the staged ones are the only whole copy.
+    Merges into a table that a full load has since replaced are left alone.
+    """
+    baseline = current_baseline(read_control(spark, target.control_path), target.target)
+    try:
+        staged = spark.read.schema(MERGES_SCHEMA).parquet(merges)
+    except AnalysisException:
+        return
+    folder = current_folder(spark, target.gold_path)
+    last = staged.where(F.col("folder") == folder).agg(F.max_by(F.struct("upto", "staging"), "staged_at")).first()[0]
+    if baseline is None or last is None or last["upto"] <= baseline:
+        return
+    _swap_in(spark, last["staging"], folder)
+    record_baseline(spark, target.control_path, target.target, target.source, last["upto"])
+
+
 def upsert_by_transcript(spark: SparkSession, transcripts: DataFrame, users: DataFrame,
                          target: GoldTarget, staging_root: str, hours: int = -4,
                          buckets: int = 64) -> Increment:
@@ -181,11 +209,14 @@ def upsert_by_transcript(spark: SparkSession, transcripts: DataFrame, users: Dat
 
     For every id with silver rows in ``baseline < _batch_id <= latest``, its gold rows are
     deleted and the rows of its latest version (over all silver rows) inserted. Only the id
-    buckets holding changed ids are rewritten: the merged buckets are first written to a
-    staging folder named by the upper version, then swapped in with dynamic partition
-    overwrite. Replaying a merge leaves the same table.
+    buckets holding changed ids are rewritten: the merged buckets are first written to a new
+    folder below ``staging_root``, then swapped in with dynamic partition overwrite. A merge that
+    stopped during the swap is completed from that folder before the next one starts, so a replay
+    leaves the same table.
     """
     ensure_utc(spark)
+    merges = f"{staging_root.rstrip('/')}/merges"
+    _finish_merge(spark, target, merges)
     increment = plan_increment(spark, transcripts, target)
     if not increment.pending:
         return increment
@@ -204,11 +235,12 @@ def upsert_by_transcript(spark: SparkSession, transcripts: DataFrame, users: Dat
         ID_BUCKET,
     )
     merged = kept.unionByName(fresh).unionByName(markers)
-    staging = f"{staging_root.rstrip('/')}/upto={increment.latest}"
-    merged.write.mode("overwrite").partitionBy(ID_BUCKET).parquet(staging)
-    (spark.read.schema(f"{GOLD_SCHEMA}, {ID_BUCKET} INT").parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(ID_BUCKET)
-     .parquet(target.gold_path))
+    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").partitionBy(ID_BUCKET).parquet(staging)
+    folder = current_folder(spark, target.gold_path)
+    (spark.createDataFrame([(folder, staging, increment.latest)], "folder STRING, staging STRING, upto BIGINT")
+     .withColumn("staged_at", F.current_timestamp()).write.mode("append").parquet(merges))
+    _swap_in(spark, staging, folder)
     record_baseline(spark, target.control_path, target.target, target.source, increment.latest)
     return increment
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.functions.documents import quarantine_reason
+from parley.functions.documents import document_activities, quarantine_reason
 from parley.functions.times import shift_hours, start_date
 from parley.operators import activities as acts
 from parley.operators import gold as gold_ops
@@ -26,22 +26,22 @@ HOURS = -4
 def transcript_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header fields of every transcript row with its UTC calendar start date."""
     ensure_utc(spark)
-    return tr.transcript_headers(silver.transcripts(spark, tables_dir, spread=False))
+    return tr.transcript_headers(silver.transcripts(spark, tables_dir))
 
 
 def transcript_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five transcript rows for inspection."""
-    return tr.sample_rows(silver.transcripts(spark, tables_dir, spread=False).select("id", "content", "_batch_id"), 5)
+    return tr.sample_rows(silver.transcripts(spark, tables_dir).select("id", "content", "_batch_id"), 5)
 
 
 def newest_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most recently started conversations, newest first."""
-    return tr.newest_started(silver.transcripts(spark, tables_dir, spread=False), 100)
+    return tr.newest_started(silver.transcripts(spark, tables_dir), 100)
 
 
 def transcript_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of each transcript: its latest exported version and number of copies."""
-    return tr.latest_versions(silver.transcripts(spark, tables_dir, spread=False))
+    return tr.latest_versions(silver.transcripts(spark, tables_dir))
 
 
 def content_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def quarantined_rows(transcripts: DataFrame) -> DataFrame:
     docs = acts.with_documents(transcripts)
     parsed = docs.select(
         "id", "_batch_id", "_source_file", "was_wrapped", "content", "document",
-        acts.parse_document_activities("document").alias("activities"),
+        document_activities(F.col("document")).alias("activities"),
     )
     a = F.col("activities")
     n_msg = F.size(F.filter(a, lambda x: x.getField("type") == F.lit(acts.MESSAGE_TYPE)))
@@ -161,7 +161,7 @@ def quarantined_rows(transcripts: DataFrame) -> DataFrame:
 def start_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transcripts whose UTC start date differs from the date of their shifted start."""
     ensure_utc(spark)
-    t = silver.transcripts(spark, tables_dir, spread=False).where(F.col("conversationstarttime").isNotNull())
+    t = silver.transcripts(spark, tables_dir).where(F.col("conversationstarttime").isNotNull())
     first = t.groupBy("id").agg(F.min("conversationstarttime").alias("start"))
     out = first.select(
         "id",

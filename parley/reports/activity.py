@@ -29,6 +29,10 @@ def _agent_role():
     return F.col("from_role") == 0
 
 
+# What _per_conversation reads.
+CONVERSATION_FACTS = [AGENT, "from_role", "from_aadObjectId", "conversation_part_starttime"]
+
+
 def _per_conversation(dedup: DataFrame) -> DataFrame:
     return dedup.groupBy(AGENT, "id").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -41,7 +45,7 @@ def _per_conversation(dedup: DataFrame) -> DataFrame:
 
 def agent_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agent: names used, conversations, messages, users reached, anonymous conversations."""
-    dedup = dedup_view(spark, tables_dir)
+    dedup = dedup_view(spark, tables_dir, [*CONVERSATION_FACTS, "bot_conversationtranscriptidname", "userid"])
     convs = _per_conversation(dedup).groupBy(AGENT).agg(
         F.count(F.lit(1)).alias("conversations"),
         F.sum("messages").alias("messages"),
@@ -69,10 +73,7 @@ def agent_response_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     is the next one when it is the agent's. Latency is the difference of the epoch times when
     both exist and it is not negative.
     """
-    dedup = dedup_view(spark, tables_dir, [
-        "id", "part_index", AGENT, "from_role", "conversation_part_starttime", "userid",
-        "conversation_part_timestamp",
-    ])
+    dedup = dedup_view(spark, tables_dir, [AGENT, "from_role", "conversation_part_timestamp"])
     turns = dedup.where(F.col("from_role").isin(0, 1))
     w = Window.partitionBy("id").orderBy("part_index")
     paired = turns.select(
@@ -93,7 +94,8 @@ def agent_response_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversation_duration_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agent: conversation durations from first to last timed message (seconds)."""
-    convs = _per_conversation(dedup_view(spark, tables_dir)).where(F.col("first_at").isNotNull())
+    dedup = dedup_view(spark, tables_dir, CONVERSATION_FACTS)
+    convs = _per_conversation(dedup).where(F.col("first_at").isNotNull())
     seconds = (F.unix_seconds(F.col("last_at").cast("timestamp"))
                - F.unix_seconds(F.col("first_at").cast("timestamp")))
     durations = convs.select(AGENT, seconds.alias("duration_s"))
@@ -113,7 +115,7 @@ LENGTH_BUCKETS = [(1, 1, "1"), (2, 3, "2-3"), (4, 7, "4-7"), (8, 15, "8-15"), (1
 
 def conversation_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agent: conversations and messages by conversation length bucket."""
-    convs = _per_conversation(dedup_view(spark, tables_dir))
+    convs = _per_conversation(dedup_view(spark, tables_dir, CONVERSATION_FACTS))
     n = F.col("messages")
     bucket = F.lit("32+")
     for lo, hi, label in reversed(LENGTH_BUCKETS):
@@ -125,7 +127,8 @@ def conversation_length_histogram(spark: SparkSession, tables_dir: str) -> DataF
 
 def hourly_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message volume by local ISO weekday (1 = Monday) and hour."""
-    dedup = dedup_view(spark, tables_dir).where(F.col("conversation_part_starttime").isNotNull())
+    dedup = dedup_view(spark, tables_dir, ["conversation_part_starttime", "from_role"]).where(
+        F.col("conversation_part_starttime").isNotNull())
     t = F.col("conversation_part_starttime")
     return dedup.groupBy(
         (F.weekday(t) + 1).alias("weekday"), F.hour(t).alias("hour")
@@ -138,7 +141,7 @@ def hourly_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and channel: messages, conversations and the channel's share of messages."""
-    dedup = dedup_view(spark, tables_dir)
+    dedup = dedup_view(spark, tables_dir, ["conversation_startdate", "channelId"])
     month = F.trunc(F.col("conversation_startdate"), "month")
     per = dedup.groupBy(month.alias("month"), "channelId").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("id").alias("conversations"),
@@ -150,7 +153,9 @@ def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per local day: distinct resolved users and directory ids writing, anonymous messages."""
-    dedup = dedup_view(spark, tables_dir).where(_user_role() & F.col("conversation_part_starttime").isNotNull())
+    dedup = dedup_view(
+        spark, tables_dir, ["from_role", "conversation_part_starttime", "userid", "from_aadObjectId"]
+    ).where(_user_role() & F.col("conversation_part_starttime").isNotNull())
     return dedup.groupBy(F.to_date("conversation_part_starttime").alias("day")).agg(
         F.count_distinct("userid").alias("active_users"),
         F.count_distinct("from_aadObjectId").alias("active_directory_ids"),
@@ -160,7 +165,8 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_users_by_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 users sending the most messages, with the agents and conversations they used."""
-    dedup = dedup_view(spark, tables_dir).where(_user_role() & F.col("userid").isNotNull())
+    dedup = dedup_view(spark, tables_dir, ["from_role", "userid", AGENT]).where(
+        _user_role() & F.col("userid").isNotNull())
     per_user = dedup.groupBy("userid").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("id").alias("conversations"),
@@ -177,7 +183,7 @@ def top_users_by_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agent and sender role: message counts, NULL and empty texts, average and longest."""
-    dedup = dedup_view(spark, tables_dir)
+    dedup = dedup_view(spark, tables_dir, [AGENT, "from_role", "text"])
     length = code_points(F.col("text"))
     return dedup.groupBy(F.col(AGENT).alias("bot_conversationtranscriptid"), "from_role").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -190,9 +196,9 @@ def message_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_conversation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each resolved user: their conversations, numbered by start, with agent and counts."""
-    dedup = dedup_view(spark, tables_dir).where(_user_role() & F.col("userid").isNotNull())
+    dedup = dedup_view(spark, tables_dir, ["from_role", "userid"]).where(_user_role() & F.col("userid").isNotNull())
     pairs = dedup.groupBy("userid", "id").agg(F.count(F.lit(1)).alias("user_messages"))
-    current = latest_versions(silver.transcripts(spark, tables_dir, spread=False),
+    current = latest_versions(silver.transcripts(spark, tables_dir),
                               ["bot_conversationtranscriptidname", "conversationstarttime"])
     info = current.select(
         "id", F.col("bot_conversationtranscriptidname").alias("agent"),
@@ -223,7 +229,7 @@ def number_in_order(df: DataFrame, group: str, time, tie: str, name: str) -> Dat
 
 def message_text_search(spark: SparkSession, tables_dir: str, term: str = "password") -> DataFrame:
     """Messages whose text mentions ``term``, ignoring case."""
-    dedup = dedup_view(spark, tables_dir)
+    dedup = dedup_view(spark, tables_dir, ["from", "from_role", "conversation_part_starttime", "text"])
     hits = dedup.where(contains_ignoring_case(F.col("text"), term))
     return hits.select("id", "part_index", "from", "from_role", "conversation_part_starttime", "text")
 
@@ -297,7 +303,7 @@ def weekly_agent_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Weeks without conversations between an agent's first and last week are listed with 0.
     """
-    current = latest_versions(silver.transcripts(spark, tables_dir, spread=False),
+    current = latest_versions(silver.transcripts(spark, tables_dir),
                               ["bot_conversationtranscriptid", "conversationstarttime"])
     rows = current.where(F.col("conversationstarttime").isNotNull())
     week = F.date_trunc("week", F.to_date("conversationstarttime")).cast("date")

@@ -13,24 +13,23 @@ from parley.sources import silver
 
 HOURS = -4
 
-# Columns of the deduplicated gold view the reports read.
-REPORT_COLUMNS = gold_ops.DEDUP_COLUMNS + ["from_aadObjectId"]
 
+def dedup_view(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Gold collapsed to one row per message, over all silver rows and the whole directory.
 
-def dedup_view(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Gold collapsed to one row per message, over all silver rows and the whole directory."""
+    Holds ``id``, ``part_index`` and the given columns. All of them are shuffled, so a report names
+    only those it reads.
+    """
     ensure_utc(spark)
     return gold_ops.deduplicated_gold(
-        silver.transcripts(spark, tables_dir), silver.users(spark, tables_dir), HOURS,
-        columns or REPORT_COLUMNS,
-    )
+        silver.transcripts(spark, tables_dir), silver.users(spark, tables_dir), HOURS, columns)
 
 
 def current_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages (no user lookup) of each transcript's latest exported version."""
     ensure_utc(spark)
     # Choosing current versions shuffles by id, which already spreads the documents to parse.
-    current = latest_versions(silver.transcripts(spark, tables_dir, spread=False))
+    current = latest_versions(silver.transcripts(spark, tables_dir))
     return acts.messages(current, HOURS)
 
 

@@ -123,7 +123,7 @@ def conversation_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def newest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 most recent chat messages (one row per message), newest first."""
-    dedup = dedup_view(spark, tables_dir)
+    dedup = dedup_view(spark, tables_dir, ["conversation_part_starttime", "from", "text"])
     order = [F.col("conversation_part_starttime").desc_nulls_last(), F.col("id").asc(),
              F.col("part_index").asc()]
     top = ranked_top(dedup, order, 50)

@@ -55,7 +55,8 @@ def sessionize(rows: DataFrame, user: str, time: str, gap_seconds: int = SESSION
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each resolved user's messages across agents grouped into 30-minute-gap sessions."""
-    dedup = dedup_view(spark, tables_dir).where(
+    columns = ["from_role", "userid", "conversation_part_starttime", "bot_conversationtranscriptId"]
+    dedup = dedup_view(spark, tables_dir, columns).where(
         (F.col("from_role") == 1) & F.col("userid").isNotNull()
         & F.col("conversation_part_starttime").isNotNull())
     numbered = sessionize(dedup, "userid", "conversation_part_starttime")

@@ -11,14 +11,18 @@ A multi-line CSV file cannot be split, so scan parallelism equals the number of
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
 from parley.functions.documents import is_json_object, unwrap_document
 from parley.sources import manifest as mf
 
 ANY_AGE = "36500d"
+# The scheme and host of a file's URI.
+URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 CSV_OPTIONS = {
     "header": "false",
@@ -47,9 +51,9 @@ def source_path(physical_root: str | None = None, logical_root: str | None = Non
     With both roots given, a file below ``physical_root`` is reported below ``logical_root``
     (for example the landing zone's published name), independent of the URI scheme.
     """
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    path = F.regexp_replace(F.col("_metadata.file_path"), URI_SCHEME, "")
     if physical_root and logical_root:
-        prefix = physical_root.rstrip("/")
+        prefix = re.sub(URI_SCHEME, "", physical_root).rstrip("/")
         path = F.when(
             path.startswith(prefix),
             F.concat(F.lit(logical_root.rstrip("/")), F.substring(path, len(prefix) + 1, 1 << 30)),
@@ -62,7 +66,20 @@ def text_schema(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
 
 
-def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
+# A date, optionally with a time of day and a zone, as ISO 8601 writes them. Spark's cast alone
+# also reads a bare time of day as today's and a bare number as a year.
+ISO_8601 = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+            r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
+
+
+def timestamp_value(text: Column, timestamp_format: str | None = None) -> Column:
+    """A timestamp in ISO 8601 or, when given, in ``timestamp_format``; NULL for any other text."""
+    if timestamp_format:
+        return F.try_to_timestamp(text, F.lit(timestamp_format))
+    return F.when(text.rlike(ISO_8601), text.try_cast("timestamp"))
+
+
+def typed_records(records: DataFrame, schema: StructType, timestamp_format: str | None = None) -> DataFrame:
     """Clean record ends and apply the manifest types to text columns read from export CSV.
 
     Files end records with CRLF and the reader splits records at the line feed, so the
@@ -70,16 +87,18 @@ def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
     the last field present in each record (fields after it are NULL), and a field left empty
     becomes NULL. (Letting the reader detect the separator instead would pick it per file
     from the first line break, which can be a bare line feed inside a quoted document, and
-    would rewrite carriage returns inside quoted fields.) Values that do not parse become NULL: booleans accept only
-    true/false in any case, other types follow Spark's casts (ISO 8601 for timestamps).
+    would rewrite carriage returns inside quoted fields.) Values that do not parse become NULL:
+    booleans accept only true/false in any case, timestamps only ISO 8601 or ``timestamp_format``,
+    other types follow Spark's casts.
     """
     names = [f.name for f in schema.fields]
+    extra = [c for c in records.columns if c not in names]
+    present = [F.when(F.col(name).isNotNull(), F.lit(i)) for i, name in enumerate(names)]
+    records = records.withColumn("_last_field", F.greatest(F.lit(-1), *present))
     cleaned = []
     for i, name in enumerate(names):
-        later_null = F.lit(True)
-        for later in names[i + 1:]:
-            later_null = later_null & F.col(later).isNull()
-        value = F.when(later_null, F.regexp_replace(F.col(name), "\r$", "")).otherwise(F.col(name))
+        ends_record = F.col("_last_field") == i
+        value = F.when(ends_record, F.regexp_replace(F.col(name), "\r$", "")).otherwise(F.col(name))
         cleaned.append(F.when(value != "", value))
     typed = []
     for field, value in zip(schema.fields, cleaned):
@@ -87,19 +106,24 @@ def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
             out = value
         elif isinstance(field.dataType, BooleanType):
             out = F.when(F.lower(value) == "true", F.lit(True)).when(F.lower(value) == "false", F.lit(False))
+        elif isinstance(field.dataType, TimestampType):
+            out = timestamp_value(value, timestamp_format)
         else:
             out = value.try_cast(field.dataType)
         typed.append(out.alias(field.name))
-    extra = [c for c in records.columns if c not in names]
     return records.select(*typed, *extra)
 
 
 def read_entity(spark: SparkSession, root: str, entity: str, schema: StructType,
                 **options: str) -> DataFrame:
-    """The entity's CSV records as a typed frame (batch read, no inference)."""
+    """The entity's CSV records as a typed frame (batch read, no inference).
+
+    ``options`` are the reader's; ``timestampFormat`` says how timestamps are written if not in
+    ISO 8601.
+    """
     opts = {**CSV_OPTIONS, **options}
     raw = spark.read.schema(text_schema(schema)).options(**opts).csv(entity_folder(root, entity))
-    return typed_records(raw, schema)
+    return typed_records(raw, schema, options.get("timestampFormat"))
 
 
 def typed_scan(spark: SparkSession, root: str, entity: str, **options: str) -> DataFrame:

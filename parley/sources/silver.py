@@ -25,29 +25,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_narrow_scan(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    Parquet splits only at row-group boundaries, so a table written as a few large row groups
-    scans in a few tasks, and every document would be parsed there. Such a scan is
-    redistributed round-robin over the default parallelism (only the columns a query uses are
-    moved). A large table already scans in many tasks and is returned unchanged. Checking the
-    partition count of a bare scan only lists its files.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
-
-
-def transcripts(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+def transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transcript table.
 
-    With ``spread`` (for jobs that parse documents) a narrow scan is spread first; jobs that
-    only read header or lineage columns pass ``spread=False``.
+    Parquet splits at row-group boundaries, so the row groups set how many tasks parse documents.
     """
-    scan = read_table(spark, tables_dir, TRANSCRIPTS)
-    return spread_narrow_scan(scan) if spread else scan
+    return read_table(spark, tables_dir, TRANSCRIPTS)
 
 
 def users(spark: SparkSession, tables_dir: str) -> DataFrame:

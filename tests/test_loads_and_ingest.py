@@ -66,6 +66,51 @@ def test_keyed_merge_equals_load_of_latest_versions(spark, data_root, scratch):
     assert _bag(loads.read_keyed_gold(spark, merged.gold_path)) == _bag(loads.read_keyed_gold(spark, whole.gold_path))
 
 
+def test_merge_stopped_during_the_swap_is_completed(spark, data_root, scratch, monkeypatch):
+    tables = f"{data_root}/odd"
+    t, u = silver.transcripts(spark, tables), silver.users(spark, tables)
+    merged = loads.GoldTarget(f"{scratch}/m/gold", f"{scratch}/m/control")
+    loads.keyed_full_load(spark, t.where(F.col("_batch_id") <= 40), u, merged, buckets=4)
+
+    def half_swap(spark, staging, folder):
+        # Made up: one bucket is emptied, then the job stops.
+        lost = spark.read.schema(loads.KEYED_SCHEMA).parquet(staging).where(F.col(loads.ID_BUCKET) == 1).limit(1)
+        lost.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            loads.ID_BUCKET).parquet(folder)
+        raise RuntimeError("stopped half-way")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "_swap_in", half_swap)
+        with pytest.raises(RuntimeError, match="half-way"):
+            loads.upsert_by_transcript(spark, t, u, merged, f"{scratch}/m/staging", buckets=4)
+    loads.upsert_by_transcript(spark, t, u, merged, f"{scratch}/m/staging", buckets=4)
+    whole = loads.GoldTarget(f"{scratch}/w/gold", f"{scratch}/w/control")
+    loads.keyed_full_load(spark, t, u, whole, buckets=4)
+    assert _bag(loads.read_keyed_gold(spark, merged.gold_path)) == _bag(loads.read_keyed_gold(spark, whole.gold_path))
+
+
+def test_timestamps_are_iso_or_in_the_given_format(spark):
+    from parley.sources.export_csv import timestamp_value
+
+    texts = ["2024-01-15T15:04:05Z", "2024-01-15", "12:30:00", "12345", "1/15/2024 3:04:05 PM", "", None]
+    df = spark.createDataFrame([(text,) for text in texts], "v STRING")
+    iso = [row[0] for row in df.select(timestamp_value(F.col("v")).isNotNull()).collect()]
+    assert iso == [True, True, False, False, False, False, False]
+    custom = [row[0] for row in df.select(timestamp_value(F.col("v"), "M/d/yyyy h:mm:ss a").isNotNull()).collect()]
+    assert custom == [False, False, False, False, True, False, False]
+
+
+def test_entities_with_many_columns_are_typed(spark):
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    from parley.sources.export_csv import typed_records
+
+    schema = StructType([StructField(f"c{i}", IntegerType()) for i in range(300)])
+    values = [str(i) for i in range(200)] + ["7\r"] + [None] * 99
+    raw = spark.createDataFrame([tuple(values)], ", ".join(f"c{i} STRING" for i in range(300)))
+    assert list(typed_records(raw, schema).first()) == [*range(200), 7] + [None] * 99
+
+
 def test_directory_merge_one_pass_equals_batch_by_batch(spark, data_root, scratch):
     u = silver.users(spark, f"{data_root}/odd")
     batches = [r[0] for r in u.select("_batch_id").distinct().orderBy("_batch_id").collect()]
@@ -213,14 +258,14 @@ def test_change_feed_prunes_batch_partitions(spark, data_root, scratch):
     from parley.plans.version_jobs import change_feed
 
     path = f"{scratch}/silver"
-    silver.transcripts(spark, f"{data_root}/sf0.001", spread=False).write.partitionBy("_batch_id").parquet(path)
+    silver.transcripts(spark, f"{data_root}/sf0.001").write.partitionBy("_batch_id").parquet(path)
     feed = change_feed(spark.read.parquet(path), 56, 70)
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
         feed.explain("formatted")
     plan = buffer.getvalue()
     assert "PartitionFilters: [isnotnull(_batch_id" in plan and "(_batch_id#" in plan and ">= 56" in plan
-    assert feed.count() == silver.transcripts(spark, f"{data_root}/sf0.001", spread=False).where(
+    assert feed.count() == silver.transcripts(spark, f"{data_root}/sf0.001").where(
         F.col("_batch_id").between(56, 70)).count()
 
 
@@ -267,15 +312,6 @@ def test_control_table_compaction_keeps_rows_and_baselines(spark, scratch):
         compact_control(spark, path, f"{scratch}/control-compact")
 
 
-def test_narrow_scans_are_spread_without_changing_rows(spark, data_root):
-    tables = f"{data_root}/sf0.01"
-    raw = silver.transcripts(spark, tables, spread=False)
-    spread = silver.transcripts(spark, tables)
-    cores = spark.sparkContext.defaultParallelism
-    assert spread.rdd.getNumPartitions() >= cores
-    assert _bag(spread.select("id", "_batch_id", "content")) == _bag(raw.select("id", "_batch_id", "content"))
-
-
 def test_failed_full_load_leaves_the_earlier_gold(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     t, u = silver.transcripts(spark, tables), silver.users(spark, tables)

@@ -190,3 +190,48 @@ def test_report_pages_filter_and_order(spark):
     summary = summarize_conversations(g, dt.date(2024, 1, 1), dt.date(2024, 1, 31), agent="Helper").collect()
     assert [(r.conversations, r.messages, r.bot_messages, r.user_messages, r.distinct_users) for r in summary] == [
         (2, 4, 3, 1, 1)]
+
+
+def test_every_job_reads_unusual_documents_alike(spark):
+    """Made-up documents: which are valid, and which messages they hold."""
+    from parley.functions.documents import is_json_object
+    from parley.operators.activities import activity_rows, exploded_parts, message_parts
+    from parley.plans.message_jobs import quarantined_rows
+
+    message = '{"type":"message","text":"hi","from":{"role":1}}'
+    documents = {
+        "plain": f'{{"activities":[{message}]}}',
+        "mixed": f'{{"activities":[5,{message},"x",null]}}',
+        "repeated_key": f'{{"a":1,"a":2,"activities":[{message}]}}',
+        "bad_role": '{"activities":[{"type":"message","from":{"role":"1"}},{"type":"message","from":{"role":1.0}}]}',
+        "trailing": f'{{"activities":[{message}]}} tail',
+        "two": f'{{"activities":[{message}]}},{{"activities":[{message}]}}',
+        "single_quotes": "{'activities':[{'type':'message'}]}",
+        "not_a_number": f'{{"a":NaN,"activities":[{message}]}}',
+        "array": f"[{message}]",
+        "blank": " ",
+        "missing": None,
+    }
+    rows = [(key, 0, "f", text) for key, text in documents.items()]
+    df = spark.createDataFrame(rows, "id STRING, _batch_id BIGINT, _source_file STRING, content STRING")
+    valid = {row["id"] for row in df.where(is_json_object(F.col("content"))).collect()}
+    assert valid == {"plain", "mixed", "repeated_key", "bad_role"}
+    found = [(row["id"], row["part_index"], row["part"]["from"]["role"])
+             for row in message_parts(exploded_parts(df, ["id"])).collect()]
+    expected = [("plain", 0, 1), ("mixed", 1, 1), ("repeated_key", 0, 1), ("bad_role", 0, None), ("bad_role", 1, None)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    activities = activity_rows(df).collect()
+    assert sorted(((row["id"], row["part_index"], row["from_role"]) for row in activities
+                   if row["type"] == "message"), key=str) == sorted(expected, key=str)
+    assert sum(row["id"] == "mixed" for row in activities) == 4
+    assert {row["id"]: row["reason"] for row in quarantined_rows(df).collect()} == {
+        "trailing": "invalid_json", "two": "invalid_json", "single_quotes": "invalid_json",
+        "not_a_number": "invalid_json", "array": "invalid_json", "blank": "invalid_json", "missing": "null_content"}
+
+
+def test_letters_are_lowered_one_by_one(spark):
+    from parley.functions.text import contains_ignoring_case, normalize_question, terms
+
+    df = spark.createDataFrame([("İstanbul\u00a0 ΟΔΟΣ",)], "t STRING")
+    row = df.select(terms(F.col("t")), normalize_question(F.col("t")), contains_ignoring_case(F.col("t"), "οδοσ")).first()
+    assert tuple(row) == (["istanbul", "οδοσ"], "istanbul οδοσ", True)
