@@ -174,3 +174,13 @@ def test_sample_rows_come_from_the_table(spark, data_root):
     table = Counter(tuple(r) for r in silver.transcripts(spark, tables).select("id", "content", "_batch_id").collect())
     assert sum(sample.values()) == 5
     assert all(table[row] >= n for row, n in sample.items())
+
+
+def test_reports_do_not_shuffle_texts_they_do_not_read(spark, data_root):
+    from parley.reports import activity, text_analytics
+
+    for report in (activity.hourly_load_profile, activity.channel_mix, activity.daily_active_users,
+                   text_analytics.user_sessions):
+        plan = report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        grouped = [line for line in plan.splitlines() if "Aggregate [id#" in line]
+        assert grouped and not [line for line in grouped if "text" in line], report.__name__
