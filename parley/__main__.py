@@ -7,7 +7,8 @@
     python -m parley reingest    --export-root R --silver S --progress P --control C
 
 ``--entities`` (comma-separated) defaults to the transcript and user entities; ``--hours``
-is the fixed wall-clock shift (default -4). Each command prints one JSON line.
+is the fixed wall-clock shift (default -4). ``--max-files`` bounds the files of one micro-batch, so
+that a long backlog is read in steps. Each command prints one JSON line.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--entities", default=DEFAULT_ENTITIES)
     p.add_argument("--logical-root")
     p.add_argument("--hours", type=int, default=-4)
+    p.add_argument("--max-files", type=int)
     p.add_argument("--master")
     p.add_argument("--checkpoint-dir")
     return p
@@ -52,16 +54,18 @@ def main(argv: list[str] | None = None) -> dict:
     if args.command in ("full-load", "incremental", "refresh") and not args.gold:
         raise SystemExit("--gold is required for loads")
     if args.command == "ingest":
-        out = {"batches": ing.ingest(spark, args.export_root, entities, store, logical_root=args.logical_root)}
+        out = {"batches": ing.ingest(spark, args.export_root, entities, store, args.logical_root, args.max_files)}
     elif args.command == "reingest":
         # The reset comes first: if the re-ingest stops half-way, incremental loads ask for a full one
         # instead of taking the restarted batch numbers for old ones.
         manifest.require_entities(manifest.read_manifest_file(spark, args.export_root), entities)
         loads.reset_target(spark, target)
-        out = {"batches": ing.full_reingest(spark, args.export_root, entities, store, logical_root=args.logical_root)}
+        out = {"batches": ing.full_reingest(spark, args.export_root, entities, store, args.logical_root,
+                                            args.max_files)}
     elif args.command == "full-load":
         written: dict = {}
-        version = refresh.initial_load(spark, args.export_root, store, target, args.hours, args.logical_root, written)
+        version = refresh.initial_load(spark, args.export_root, store, target, args.hours, args.logical_root, written,
+                                       args.max_files)
         out = {"baseline": version, "written": written}
     elif args.command == "incremental":
         t = ing.read_silver(spark, store, args.export_root, refresh.TRANSCRIPTS)
@@ -69,7 +73,7 @@ def main(argv: list[str] | None = None) -> dict:
         inc = loads.incremental_load(spark, t, u, target, args.hours)
         out = {"baseline": inc.baseline, "latest": inc.latest, "loaded": inc.pending, "written": inc.written}
     else:
-        inc = refresh.refresh(spark, args.export_root, store, target, args.hours, args.logical_root)
+        inc = refresh.refresh(spark, args.export_root, store, target, args.hours, args.logical_root, args.max_files)
         out = {"baseline": inc.baseline, "latest": inc.latest, "loaded": inc.pending, "written": inc.written}
     print(json.dumps({"command": args.command, **out}))
     return out

@@ -230,6 +230,10 @@ def test_command_line_runs_ingest_then_loads(spark, scratch):
     assert main(["refresh", *common]) == {"baseline": 0, "latest": 1, "loaded": True,
                                           "written": {"rows": 1, "user_messages": 0, "agent_messages": 1}}
     assert read_gold(spark, f"{scratch}/gold").count() == 2
+    for name in ("c", "d", "e"):
+        _write(root, f"conversationtranscript/{name}.csv", _csv((name, doc, "2024-01-04T02:00:00Z", "Helper", "b1")))
+    assert main(["refresh", *common, "--max-files", "1"])["latest"] == 4
+    assert read_gold(spark, f"{scratch}/gold").count() == 5
 
 
 def test_record_ends_are_clean_when_a_document_breaks_lines_first(spark, scratch):
