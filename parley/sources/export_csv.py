@@ -72,14 +72,40 @@ ISO_8601 = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
             r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
 
 
-def timestamp_value(text: Column, timestamp_format: str | None = None) -> Column:
-    """A timestamp in ISO 8601 or, when given, in ``timestamp_format``; NULL for any other text."""
-    if timestamp_format:
-        return F.try_to_timestamp(text, F.lit(timestamp_format))
-    return F.when(text.rlike(ISO_8601), text.try_cast("timestamp"))
+# The name of ISO 8601 in a list of timestamp formats, and the sign between the list's entries.
+ISO = "ISO"
+FORMAT_SEPARATOR = "|"
+
+
+def _format_shape(timestamp_format: str) -> str:
+    """A pattern for texts as long as the format says: one letter takes one or two digits, more take as many."""
+    shape = ""
+    for run in re.finditer(r"([A-Za-z])\1*|'[^']*'|.", timestamp_format):
+        letters = run.group()
+        if letters[0] in "yMdHhmsS" and len(letters) != 3 and len(letters) < 5:
+            shape += "[0-9]{1,2}" if len(letters) == 1 else f"[0-9]{{{len(letters)}}}"
+        else:
+            shape += ".+" if letters[0].isalpha() or letters[0] in "'[]" else re.escape(letters)
+    return f"^{shape}$"
+
+
+def _timestamp_in(text: Column, timestamp_format: str) -> Column:
+    if timestamp_format == ISO:
+        return F.when(text.rlike(ISO_8601), text.try_cast("timestamp"))
+    return F.when(text.rlike(_format_shape(timestamp_format)), F.try_to_timestamp(text, F.lit(timestamp_format)))
 
 
-def typed_records(records: DataFrame, schema: StructType, timestamp_format: str | None = None) -> DataFrame:
+def timestamp_value(text: Column, timestamp_formats: str | None = None) -> Column:
+    """A timestamp in the first of the formats that fits the whole text; NULL if none does.
+
+    ``timestamp_formats`` holds datetime patterns separated by ``|``, among them ``ISO`` for ISO 8601,
+    which is also what counts when nothing is given: ``ISO|M/d/yyyy h:mm:ss a``.
+    """
+    return F.coalesce(*(_timestamp_in(text, f) for f in (timestamp_formats or ISO).split(FORMAT_SEPARATOR)))
+
+
+def typed_records(records: DataFrame, schema: StructType, timestamp_formats: str | None = None,
+                  other_times: str | None = None) -> DataFrame:
     """Clean record ends and apply the manifest types to text columns read from export CSV.
 
     Files end records with CRLF and the reader splits records at the line feed, so the
@@ -88,8 +114,9 @@ def typed_records(records: DataFrame, schema: StructType, timestamp_format: str
     becomes NULL. (Letting the reader detect the separator instead would pick it per file
     from the first line break, which can be a bare line feed inside a quoted document, and
     would rewrite carriage returns inside quoted fields.) Values that do not parse become NULL:
-    booleans accept only true/false in any case, timestamps only ISO 8601 or ``timestamp_format``,
-    other types follow Spark's casts.
+    booleans accept only true/false in any case, timestamps only ISO 8601 or ``timestamp_formats``
+    (see :func:`timestamp_value`), other types follow Spark's casts. ``other_times`` names a column to
+    add: how many of a record's timestamps the first of the formats could not read, but another did.
     """
     names = [f.name for f in schema.fields]
     extra = [c for c in records.columns if c not in names]
@@ -100,30 +127,45 @@ def typed_records(records: DataFrame, schema: StructType, timestamp_format: str
         ends_record = F.col("_last_field") == i
         value = F.when(ends_record, F.regexp_replace(F.col(name), "\r$", "")).otherwise(F.col(name))
         cleaned.append(F.when(value != "", value))
-    typed = []
+    typed, late = [], []
     for field, value in zip(schema.fields, cleaned):
         if isinstance(field.dataType, StringType):
             out = value
         elif isinstance(field.dataType, BooleanType):
             out = F.when(F.lower(value) == "true", F.lit(True)).when(F.lower(value) == "false", F.lit(False))
         elif isinstance(field.dataType, TimestampType):
-            out = timestamp_value(value, timestamp_format)
+            out = timestamp_value(value, timestamp_formats)
+            first = timestamp_value(value, (timestamp_formats or ISO).split(FORMAT_SEPARATOR)[0])
+            late.append((out.isNotNull() & first.isNull()).cast("int"))
         else:
             out = value.try_cast(field.dataType)
         typed.append(out.alias(field.name))
+    if other_times:
+        typed.append(sum(late, F.lit(0)).alias(other_times))
     return records.select(*typed, *extra)
 
 
+def reader_options(options: dict[str, str]) -> tuple[dict[str, str], str | None]:
+    """The CSV reader's options with the caller's, and the timestamp formats, which it doesn't apply to text."""
+    options = dict(options)
+    formats = options.pop("timestampFormat", None)
+    return {**CSV_OPTIONS, **options}, formats
+
+
 def read_entity(spark: SparkSession, root: str, entity: str, schema: StructType,
-                **options: str) -> DataFrame:
+                other_times: str | None = None, physical_root: str | None = None,
+                logical_root: str | None = None, **options: str) -> DataFrame:
     """The entity's CSV records as a typed frame (batch read, no inference).
 
     ``options`` are the reader's; ``timestampFormat`` says how timestamps are written if not in
-    ISO 8601.
+    ISO 8601, one format or several (see :func:`timestamp_value`). With ``logical_root``, the file of
+    each record follows as ``_source_file``; ``other_times`` is explained at :func:`typed_records`.
     """
-    opts = {**CSV_OPTIONS, **options}
+    opts, formats = reader_options(options)
     raw = spark.read.schema(text_schema(schema)).options(**opts).csv(entity_folder(root, entity))
-    return typed_records(raw, schema, options.get("timestampFormat"))
+    if logical_root:
+        raw = raw.withColumn("_source_file", source_path(physical_root or root, logical_root))
+    return typed_records(raw, schema, formats, other_times)
 
 
 def typed_scan(spark: SparkSession, root: str, entity: str, **options: str) -> DataFrame:
