@@ -50,20 +50,22 @@ GOLD_SCHEMA = (
 USER_COLUMNS = ["userid", "userentraid", "userfullname", "useremailaddress"]
 
 
-def user_dimension(users: DataFrame) -> DataFrame:
+def user_dimension(users: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Directory rows that carry a directory object id, renamed to the gold user columns.
 
     Repeated and re-exported rows are kept; values are unchanged (case and blanks kept).
+    ``extra`` columns follow.
     """
     return users.where(F.col("azureactivedirectoryobjectid").isNotNull()).select(
         F.col("id").alias("userid"),
         F.col("azureactivedirectoryobjectid").alias("userentraid"),
         F.col("fullname").alias("userfullname"),
         F.col("internalemailaddress").alias("useremailaddress"),
+        *(extra or []),
     )
 
 
-def sender_lookup(msgs: DataFrame, dimension: DataFrame) -> DataFrame:
+def sender_lookup(msgs: DataFrame, dimension: DataFrame, as_loaded: bool = False) -> DataFrame:
     """Left-join messages to the user dimension on ``from_aadObjectId = userentraid``.
 
     Exact, case-sensitive, for every role. Agent and anonymous messages carry no directory id;
@@ -72,6 +74,9 @@ def sender_lookup(msgs: DataFrame, dimension: DataFrame) -> DataFrame:
     requires a non-NULL id, so they can never match. A hot user's key is left to adaptive
     skew-join splitting; a small directory is broadcast by adaptive execution from its
     measured size. Adds ``from`` and ``from_icon``.
+
+    With ``as_loaded``, both sides carry a ``_batch_id`` and a message sees only the directory rows
+    of its own batch and earlier ones.
     """
     spread_key = F.coalesce(
         F.col("from_aadObjectId"),
@@ -79,7 +84,11 @@ def sender_lookup(msgs: DataFrame, dimension: DataFrame) -> DataFrame:
     )
     left = msgs.withColumn("_join_key", spread_key)
     cond = (left["_join_key"] == dimension["userentraid"]) & left["from_aadObjectId"].isNotNull()
+    if as_loaded:
+        cond = cond & (dimension["_batch_id"] <= left["_batch_id"])
     joined = left.join(dimension, cond, "left").drop("_join_key")
+    if as_loaded:
+        joined = joined.drop(dimension["_batch_id"])
     return joined.withColumn(
         "from",
         sender_name(F.col("from_role"), F.col("bot_conversationtranscriptidname"), F.col("userfullname")),
@@ -98,6 +107,24 @@ def gold_rows(transcripts: DataFrame, users: DataFrame, hours: int = -4,
     return resolved.select(*GOLD_COLUMNS, *extra)
 
 
+def gold_rows_as_loaded(transcripts: DataFrame, users: DataFrame, hours: int = -4) -> DataFrame:
+    """The gold rows that one load per batch would have written, tagged with ``_batch_id``.
+
+    Each message is resolved against the directory rows of its own batch and earlier ones, so later
+    renames leave it as it is.
+    """
+    msgs = messages(transcripts, hours, extra=["_batch_id"])
+    resolved = sender_lookup(msgs, user_dimension(users, ["_batch_id"]), as_loaded=True)
+    return resolved.select(*GOLD_COLUMNS, "_batch_id")
+
+
+def copies_side_by_side(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
+    """Every distinct gold row of two tables, with how often each table holds it."""
+    both = left.select(*GOLD_COLUMNS, F.lit(1).alias("_left"), F.lit(0).alias("_right")).unionByName(
+        right.select(*GOLD_COLUMNS, F.lit(0).alias("_left"), F.lit(1).alias("_right")))
+    return both.groupBy(*GOLD_COLUMNS).agg(F.sum("_left").alias(left_name), F.sum("_right").alias(right_name))
+
+
 def dedup_messages(gold: DataFrame, columns: list[str]) -> DataFrame:
     """One row per message ``(id, part_index)`` from gold rows tagged with their transcript row's
     ``_batch_id``, ``versionnumber`` and ``_ingested_at``.

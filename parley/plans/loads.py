@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from parley.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA, gold_rows
+from parley.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA, gold_rows, gold_rows_as_loaded
 from parley.operators.transcripts import latest_versions
 from parley.session import ensure_utc
 from parley.sources.control import current_baseline, read_control, record_baseline, record_reset
@@ -77,6 +77,20 @@ def full_load(spark: SparkSession, transcripts: DataFrame, users: DataFrame, tar
     return upper
 
 
+def restore_as_loaded(spark: SparkSession, transcripts: DataFrame, users: DataFrame, target: GoldTarget,
+                      hours: int = -4) -> int:
+    """Rebuild lost gold as one scheduled load per batch had left it, and record the newest version.
+
+    A full load would name every sender by today's directory; this names each one as the directory
+    stood when the message was loaded.
+    """
+    ensure_utc(spark)
+    upper = latest_version(transcripts)
+    replace_gold(gold_rows_as_loaded(transcripts.where(F.col("_batch_id") <= upper), users, hours), target.gold_path)
+    record_baseline(spark, target.control_path, target.target, target.source, upper)
+    return upper
+
+
 def plan_increment(spark: SparkSession, transcripts: DataFrame, target: GoldTarget) -> Increment:
     """Fix the version range of the next incremental load and whether it has any row.
 

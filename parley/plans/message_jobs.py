@@ -15,10 +15,10 @@ from parley.functions.times import shift_hours, start_date
 from parley.operators import activities as acts
 from parley.operators import gold as gold_ops
 from parley.operators import transcripts as tr
-from parley.plans.loads import GoldTarget, full_load
+from parley.plans.loads import GoldTarget, full_load, restore_as_loaded
 from parley.session import ensure_utc, scratch_path
 from parley.sources import silver
-from parley.sources.gold_store import read_gold
+from parley.sources.gold_store import BATCH_COLUMN, read_gold
 
 HOURS = -4
 
@@ -124,6 +124,14 @@ def gold_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_gold(spark, target.gold_path)
 
 
+def gold_restore_as_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold as one load per export batch had left it, with the batch that loaded each row."""
+    workspace = scratch_path(spark, "gold-restore")
+    target = GoldTarget(f"{workspace}/gold", f"{workspace}/control")
+    restore_as_loaded(spark, silver.transcripts(spark, tables_dir), silver.users(spark, tables_dir), target, HOURS)
+    return read_gold(spark, target.gold_path, with_batch=True).withColumnRenamed(BATCH_COLUMN, "loaded_batch")
+
+
 def gold_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold collapsed to one row per message, with the number of copies."""
     ensure_utc(spark)

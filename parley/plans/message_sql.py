@@ -114,6 +114,34 @@ def gold_rows_sql(source: str = "conversationtranscript") -> str:
     return f"SELECT {GOLD_COLUMNS_SQL} FROM ({gold_sql(source)})"
 
 
+# Gold as one load per batch leaves it: each message sees the directory rows up to its own batch.
+GOLD_RESTORE_AS_LOADED_SQL = f"""
+SELECT m.id, m.conversation_starttime, m.conversation_startdate, m.bot_conversationtranscriptidname,
+       m.bot_conversationtranscriptId, m.channelId, m.text, m.conversation_part_timestamp,
+       m.from_aadObjectId, m.from_id, m.from_role, m.conversation_part_starttime,
+       u.id AS userid, u.azureactivedirectoryobjectid AS userentraid, u.fullname AS userfullname,
+       u.internalemailaddress AS useremailaddress,
+       CASE m.from_role WHEN 0 THEN m.bot_conversationtranscriptidname WHEN 1 THEN u.fullname END AS "from",
+       CASE m.from_role WHEN 0 THEN '🤖' WHEN 1 THEN '👤' ELSE '' END AS from_icon,
+       m.part_index, m._batch_id AS loaded_batch
+FROM ({MESSAGES_SQL}) m
+LEFT JOIN systemuser u ON u.azureactivedirectoryobjectid = m.from_aadObjectId AND u._batch_id <= m._batch_id
+"""
+
+CONVERSATION_SUMMARY_FILTERED_SQL = f"""
+SELECT conversation_startdate, bot_conversationtranscriptidname, channelId,
+       count(DISTINCT id) AS conversations, count(*) AS messages,
+       count(*) FILTER (WHERE from_role = 0) AS bot_messages, count(*) FILTER (WHERE from_role = 1) AS user_messages,
+       count(DISTINCT from_aadObjectId) AS distinct_users
+FROM ({GOLD_SQL})
+WHERE conversation_startdate BETWEEN DATE '2026-01-15' AND DATE '2026-03-15' AND channelId = 'msteams'
+  AND bot_conversationtranscriptId = (
+    SELECT bot_conversationtranscriptid FROM conversationtranscript
+    WHERE bot_conversationtranscriptid IS NOT NULL
+    GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+GROUP BY 1, 2, 3
+"""
+
 ACTIVITY_EXPLODE_SQL = f"""
 SELECT id, _batch_id, CAST(part_index AS INTEGER) AS part_index,
        json_extract_string(el, '$.type') AS type, json_extract_string(el, '$.channelId') AS channelId,

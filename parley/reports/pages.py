@@ -18,15 +18,20 @@ from parley.sources import silver
 
 
 def summarize_conversations(gold: DataFrame, start: dt.date, end: dt.date,
-                            agent: str | None = None, channel: str | None = None) -> DataFrame:
+                            agent: str | None = None, channel: str | None = None,
+                            agent_id: str | None = None) -> DataFrame:
     """Conversations, messages and distinct users per start date, agent name and channel.
 
+    Optional filters narrow the page to one agent, by name or by id, and to one channel.
+
     Rows whose ``conversation_startdate`` lies in ``[start, end]``; a NULL channel forms its
     own group. ``distinct_users`` counts distinct non-NULL directory ids, case-sensitively.
     """
     rows = gold.where(F.col("conversation_startdate").between(F.lit(start), F.lit(end)))
     if agent is not None:
         rows = rows.where(F.col("bot_conversationtranscriptidname") == agent)
+    if agent_id is not None:
+        rows = rows.where(F.col("bot_conversationtranscriptId") == agent_id)
     if channel is not None:
         rows = rows.where(F.col("channelId") == channel)
     role = F.col("from_role")
@@ -102,6 +107,17 @@ def busiest_agent(transcripts: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("bot_conversationtranscriptid").asc_nulls_last()).limit(1)
 
 
+def conversation_summary_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary page for 2026-01-15 .. 2026-03-15, narrowed to the busiest agent's Teams messages."""
+    t = silver.transcripts(spark, tables_dir)
+    busiest = busiest_agent(t.where(F.col("bot_conversationtranscriptid").isNotNull())).first()
+    start, end = dt.date(2026, 1, 15), dt.date(2026, 3, 15)
+    if busiest is None:
+        return summarize_conversations(_gold(spark, tables_dir), start, end, channel="msteams").where(F.lit(False))
+    return summarize_conversations(_gold(spark, tables_dir), start, end, channel="msteams",
+                                   agent_id=busiest["bot_conversationtranscriptid"])
+
+
 def agent_drill_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drill-through page for the busiest agent: each of its conversations with span and counts."""
     t = silver.transcripts(spark, tables_dir)

@@ -26,6 +26,26 @@ def entity_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts(silver.users(spark, tables_dir), silver.USERS))
 
 
+def load_audit(landed: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """How many records of each landed file reached silver, and how many messages they give in gold.
+
+    ``landed`` holds ``file_path`` and ``landed_records``, ``transcripts`` the silver rows with their
+    ``_source_file``. ``missing_records`` landed in a file after it was ingested; ``silent_rows`` are
+    silver rows without any message. A message counts once however many directory rows match it.
+    """
+    n_messages = F.size(F.filter("activities", lambda a: a.getField("type") == acts.MESSAGE_TYPE))
+    rows = acts.parsed_activities(transcripts, ["_source_file"]).select(
+        "_source_file", F.when(F.col("activities").isNull(), 0).otherwise(n_messages).alias("_messages"))
+    loaded = rows.groupBy("_source_file").agg(
+        F.count(F.lit(1)).alias("silver_rows"), F.count_if(F.col("_messages") == 0).alias("silent_rows"),
+        F.sum("_messages").alias("messages"))
+    joined = landed.join(loaded, F.col("file_path") == F.col("_source_file"), "left").na.fill(
+        0, ["silver_rows", "silent_rows", "messages"])
+    return joined.select("file_path", "landed_records", "silver_rows",
+                         (F.col("landed_records") - F.col("silver_rows")).alias("missing_records"),
+                         "silent_rows", "messages")
+
+
 def latest_ingested_rows(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each entity's ``k`` most recently ingested rows (ties by id, then source file)."""
     order = [F.col("_ingested_at").desc(), F.col("id").asc(), F.col("_source_file").asc()]

@@ -9,6 +9,8 @@ everything pending, then stops.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,11 +31,13 @@ def silver_stream(spark: SparkSession, silver_path: str, schema: StructType,
     return reader.parquet(silver_path)
 
 
-def _write_epoch(path: str, transform):
+def _write_epoch(path: str, transform, on_written: Callable[[int], None] | None = None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = transform(batch).withColumn(EPOCH, F.lit(int(epoch_id)).cast("bigint"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(EPOCH).parquet(path))
+        if on_written is not None:
+            on_written(epoch_id)
     return write
 
 
@@ -45,11 +49,16 @@ def _drain(stream: DataFrame, sink, progress: str) -> None:
 
 def stream_gold(spark: SparkSession, silver_path: str, schema: StructType, users: DataFrame,
                 gold_path: str, progress: str, hours: int = -4,
-                max_files_per_trigger: int | None = None) -> None:
-    """Append the gold rows of every arriving transcript row, resolved against ``users``."""
+                max_files_per_trigger: int | None = None,
+                on_written: Callable[[int], None] | None = None) -> None:
+    """Append the gold rows of every arriving transcript row, resolved against ``users``.
+
+    ``on_written`` is called with each micro-batch's number once its rows are stored, before its
+    progress is. An error it raises stops the stream; the next run writes that micro-batch again.
+    """
     ensure_utc(spark)
     stream = silver_stream(spark, silver_path, schema, max_files_per_trigger)
-    _drain(stream, _write_epoch(gold_path, lambda b: gold_rows(b, users, hours)), progress)
+    _drain(stream, _write_epoch(gold_path, lambda b: gold_rows(b, users, hours), on_written), progress)
 
 
 def read_stream_gold(spark: SparkSession, gold_path: str) -> DataFrame:
