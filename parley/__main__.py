@@ -8,7 +8,9 @@
 
 ``--entities`` (comma-separated) defaults to the transcript and user entities; ``--hours``
 is the fixed wall-clock shift (default -4). ``--max-files`` bounds the files of one micro-batch, so
-that a long backlog is read in steps. Each command prints one JSON line.
+that a long backlog is read in steps. With ``--silver-schema``, loads also name the silver tables in
+the session's catalog below that schema, and gold as ``--target`` (``schema.table``) says. Each command
+prints one JSON line.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--logical-root")
     p.add_argument("--hours", type=int, default=-4)
     p.add_argument("--max-files", type=int)
+    p.add_argument("--silver-schema")
     p.add_argument("--master")
     p.add_argument("--checkpoint-dir")
     return p
@@ -75,6 +78,8 @@ def main(argv: list[str] | None = None) -> dict:
     else:
         inc = refresh.refresh(spark, args.export_root, store, target, args.hours, args.logical_root, args.max_files)
         out = {"baseline": inc.baseline, "latest": inc.latest, "loaded": inc.pending, "written": inc.written}
+    if args.silver_schema and args.command in ("full-load", "incremental", "refresh"):
+        refresh.name_tables(spark, args.export_root, store, target, args.silver_schema)
     print(json.dumps({"command": args.command, **out}))
     return out
 
