@@ -54,8 +54,9 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     after = by_limit.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     left = F.sum("source_size").over(all_rows) - F.coalesce(F.sum("most").over(before), F.lit(0))
     rated = weighed.withColumn("per_weight", left / F.sum("weight").over(after))
-    level = F.min(F.when(F.col("per_weight") * F.col("weight") <= F.col("most"), F.struct(F.col("most") / F.col("weight"), "per_weight")))
-    return rated.withColumn("level", level.over(all_rows)["per_weight"]).select(
+    # From the first source that stays within its limit on, the rate only falls: the largest is that source's, also on ties.
+    level = F.max(F.when(F.col("per_weight") * F.col("weight") <= F.col("most"), F.col("per_weight")))
+    return rated.withColumn("level", level.over(all_rows)).select(
         "source", "source_size", F.least(F.col("most").cast("double"), F.col("level") * F.col("weight")).alias("target")
     )
 

@@ -192,6 +192,22 @@ def test_sources_meet_their_targets(spark, docs, no_docs):
     assert mixing.mix(spark, no_docs).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("sizes", "targets"),
+    [
+        ([10, 20], [10, 20]),
+        ([10, 20, 30], [10, 20, 30]),
+        ([100, 500, 900, 100], [1600 / 7, 3200 / 7, 4800 / 7, 1600 / 7]),
+        ([10, 20, 3000], [30, 60, 2940]),
+        ([0, 0], [0, 0]),
+    ],
+)
+def test_sources_of_equal_size_per_weight_share_all_words(spark, sizes, targets):
+    frame = spark.createDataFrame(list(zip("abcd", sizes, strict=False)), "source string, source_size long")
+    found = {row["source"]: row["target"] for row in mixing.source_targets(frame).collect()}
+    assert [found[name] for name in sorted(found)] == pytest.approx(targets)
+
+
 def test_packed_rows_hold_all_tokens(spark, docs, no_docs, texts):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
