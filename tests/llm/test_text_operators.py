@@ -277,6 +277,20 @@ def test_personal_data_spans(spark, no_docs):
     assert rows[2]["spans"] == [] and personal_data.personal_data(spark, no_docs).count() == 0
 
 
+@pytest.mark.parametrize("n_known", [0, 300])
+def test_looser_personal_data_is_added(spark, n_known):
+    """Made-up addresses and phone numbers beside amounts, prices and years of the same form."""
+    rng = random.Random(8)
+    known = [(100 + i, f"{_words(rng, 9)} u{i}@mail.example.com {_words(rng, 5)} +1 (555) 010-{1000 + i} ab") for i in range(n_known)]
+    loose = ["kim.lee (at) example.com", "sam[at]example[dot]org", "(555) 010-4477", "415-555-0134", "212.555.0187"]
+    other = ["12 500 000", "2019 2020 2021", "3 (at) 4.99", "1234-5678-9012-3456", "10.0.0.1", "+1 (555) 010-9999"]
+    rows = [(i, f"Please write {value} today. Then go.") for i, value in enumerate(loose + other)]
+    found = _by_id(personal_data.personal_data(spark, spark.createDataFrame(rows + known, "doc_id long, text string")))
+    added = [[text[span["start"] : span["end"]] for span in found[i]["added"]] for i, text in rows]
+    assert added == [[value] for value in loose] + [[]] * len(other)
+    assert not any(found[i]["added"] for i, _ in known)
+
+
 def test_licence_notices(spark, no_docs):
     text = "Some code.\n\n" + licenses.TEMPLATES[0][1].replace("Permission", "PERMISSION") + "\n\nreleased under the MIT license\nEnd"
     found = _by_id(licenses.scan(spark.createDataFrame([(1, text), (2, None), (3, "All rights reserved.")], "doc_id long, text string")))
