@@ -1,14 +1,15 @@
 """Licence notices in texts, found by comparing passages with templates.
 
-Every line and every paragraph of a text is normalised and compared with the templates by the Dice
-coefficient over word bigrams. Two sets can only reach the wanted coefficient if their sizes are close,
-so a passage is compared just with the templates in its size range.
+Every line and paragraph of a text, and every run of as many words as a template has, is normalised and
+compared with the templates by the Dice coefficient over word bigrams. Most texts share too few bigrams
+with any template to reach the wanted coefficient anywhere, and are not looked at further.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -21,7 +22,8 @@ LEAST_DICE = 0.8
 _RUN_BYTES = 1 << 22
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 _COPYRIGHT = re.compile(r"copyright (?:\(c\)|©|[0-9]{4})[^\n]*")
-_PASSAGE = re.compile(r"[^\n]+(?:\n[^\n]+)*")
+_CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+_ANY_WORD = re.compile(r"[^\W_]")
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -36,9 +38,21 @@ compliance with the License. You may obtain a copy of the License at http://www.
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""
-_GPL_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version."""
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
+version."""
+_BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution."""
+_BSD_NAMES = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means."""
+_CC0_NOTICE = """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+rights to this software to the public domain worldwide. This software is distributed without any warranty."""
 _MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
@@ -50,9 +64,24 @@ TEMPLATES = (
     ("ISC", _ISC_GRANT),
     ("Apache-2.0", _APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", _GPL_NOTICE),
+    ("GPL-3.0", _GNU_NOTICE.format("General Public License", "3")),
+    ("GPL-2.0", _GNU_NOTICE.format("General Public License", "2")),
+    ("LGPL-3.0", _GNU_NOTICE.format("Lesser General Public License", "3")),
+    ("LGPL-2.1", _GNU_NOTICE.format("Lesser General Public License", "2.1")),
+    ("AGPL-3.0", _GNU_NOTICE.format("Affero General Public License", "3")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("BSD-2-Clause", _BSD_TERMS),
+    ("BSD-3-Clause", _BSD_TERMS + _BSD_NAMES),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("Unlicense", _UNLICENSE),
+    ("Unlicense", "Released under the Unlicense."),
+    ("CC0-1.0", _CC0_NOTICE),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
     ("MPL-2.0", _MPL_NOTICE),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -61,9 +90,17 @@ TEMPLATES = (
 )
 
 
+def _plain(text: str) -> str:
+    """``text`` in lower case and without copyright lines; all words stay where they are."""
+    lowered = text.lower()
+    if len(lowered) != len(text):
+        lowered = text.translate(_CAPITALS)
+    return _COPYRIGHT.sub(lambda found: " " * len(found.group()), lowered)
+
+
 def bigrams(passage: str) -> frozenset[tuple[str, str]]:
     """Pairs of neighbouring words, without case, punctuation and copyright lines."""
-    words = _WORD.findall(_COPYRIGHT.sub("", passage.lower()))
+    words = _WORD.findall(_plain(passage))
     return frozenset(zip(words, words[1:], strict=False))
 
 
@@ -72,42 +109,87 @@ def dice(left: frozenset, right: frozenset) -> float:
 
 
 class Templates:
-    """Licence templates in the order of their size."""
+    """Licence templates, and the closeness that a notice must have to one of them."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], least: float):
-        rated = [(bigrams(text), name) for name, text in templates]
-        self.templates = sorted(rated, key=lambda rated: (len(rated[0]), rated[1]))
-        self.sizes = [len(pairs) for pairs, _ in self.templates]
+        self.templates = [(name, bigrams(text), len(_WORD.findall(_plain(text)))) for name, text in templates]
+        self.all_pairs = frozenset().union(*(pairs for _, pairs, _ in self.templates))
         self.least = least
-        # A set that is smaller or larger than the other by this factor cannot reach the coefficient.
-        self.factor = least / (2 - least)
-        self.longest = max(self.sizes, default=0) / self.factor
-
-    def best(self, passage: str) -> tuple[float, str] | None:
-        """The closest template with a coefficient of ``least`` or more; on a tie the first name."""
-        pairs = bigrams(passage)
-        first = bisect_left(self.sizes, len(pairs) * self.factor - 1e-9)
-        last = bisect_right(self.sizes, len(pairs) / self.factor + 1e-9)
-        scores = [(-dice(pairs, template), name) for template, name in self.templates[first:last] if pairs]
-        score, name = min(scores, default=(0.0, ""))
-        return (-score, name) if -score >= self.least else None
+        # A passage that reaches the coefficient holds at least this share of the template's bigrams.
+        self.share = least / (2 - least)
+
+    def possible(self, pairs: frozenset) -> list[tuple[str, frozenset, int]]:
+        """The templates that some passage of a text with these bigrams may match."""
+        known = self.all_pairs & pairs
+        return [one for one in self.templates if one[1] and len(one[1] & known) >= len(one[1]) * self.share - 1e-9] if known else []
+
+
+def _passages(text: str) -> Iterator[tuple[int, int]]:
+    """Lines, and paragraphs of several lines; a line without words, such as an empty comment line, ends a paragraph."""
+    start, begin, lines = 0, 0, 0
+    for line in [*text.split("\n"), ""]:
+        if _ANY_WORD.search(line):
+            begin = begin if lines else start
+            lines += 1
+            yield start, start + len(line)
+        else:
+            if lines > 1:
+                yield begin, start - 1
+            lines = 0
+        start += len(line) + 1
+
+
+def _close_windows(pairs: list[tuple[str, str]], template: frozenset, width: int, least: float) -> Iterator[tuple[int, int, int]]:
+    """``(first, shared, size)`` of the runs of ``width`` neighbouring bigrams that are close enough to a template."""
+    inside = Counter(pairs[:width])
+    shared = sum(pair in template for pair in inside)
+    for first in range(max(len(pairs) - width, 0) + 1):
+        if first:
+            old, new = pairs[first - 1], pairs[first + width - 1]
+            inside[new] += 1
+            shared += inside[new] == 1 and new in template
+            inside[old] -= 1
+            if not inside[old]:
+                del inside[old]
+                shared -= old in template
+        if 2 * shared >= least * (len(inside) + len(template)):
+            yield first, shared, len(inside)
 
 
 def find_licenses(text: str, templates: Templates) -> list[tuple[str, int, int, float]]:
-    """``(licence, start, end, dice)`` of the text's paragraphs that match a template, or else of their lines."""
-    found = []
-    for passage in _PASSAGE.finditer(text):
-        start, end = passage.span()
-        lines = passage.group().split("\n")
-        whole = templates.best(passage.group()) if len(lines) > 1 else None
-        if whole:
-            found.append((whole[1], start, end, whole[0]))
-            continue
-        for line in lines:
-            best = templates.best(line)
-            if best:
-                found.append((best[1], start, start + len(line), best[0]))
-            start += len(line) + 1
+    """``(licence, start, end, dice)`` of the passages that match a template, in the order of the text.
+
+    Of passages that overlap, the one with the most words in common with its template, less those that
+    differ, is reported; on a tie the whole paragraph or line.
+    """
+    plain = _plain(text)
+    words = _WORD.findall(plain)
+    possible = templates.possible(frozenset(zip(words, words[1:], strict=False)))
+    if not possible:
+        return []
+    places = [found.span() for found in _WORD.finditer(plain)]
+    pairs = list(zip(words, words[1:], strict=False))
+    rated = []
+
+    def rate(whole: bool, name: str, start: int, end: int, shared: int, sizes: int) -> None:
+        rated.append((sizes - 3 * shared, not whole, start, name, end, 2 * shared / sizes))
+
+    for start, end in _passages(text):
+        own = bigrams(text[start:end])
+        for name, template, _ in possible:
+            if own and dice(own, template) >= templates.least:
+                rate(True, name, start, end, len(own & template), len(own) + len(template))
+    for name, template, n_words in possible:
+        for first, shared, size in _close_windows(pairs, template, n_words - 1, templates.least):
+            last = min(first + n_words, len(places)) - 1
+            rate(False, name, places[first][0], places[last][1], shared, size + len(template))
+    starts: list[int] = []
+    found: list[tuple[str, int, int, float]] = []
+    for _, _, start, name, end, score in sorted(rated):
+        at = bisect_left(starts, start)
+        if (at == 0 or found[at - 1][2] <= start) and (at == len(starts) or end <= starts[at]):
+            starts.insert(at, start)
+            found.insert(at, (name, start, end, score))
     return found
 
 

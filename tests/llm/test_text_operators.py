@@ -296,3 +296,29 @@ def test_licence_notices(spark, no_docs):
     found = _by_id(licenses.scan(spark.createDataFrame([(1, text), (2, None), (3, "All rights reserved.")], "doc_id long, text string")))
     assert [match["name"] for match in found[1]["licenses"]] == ["MIT", "MIT"]
     assert found[2]["licenses"] == found[3]["licenses"] == [] and licenses.scan(no_docs).count() == 0
+
+
+def test_licence_notices_among_other_words():
+    known = licenses.Templates(licenses.TEMPLATES, licenses.LEAST_DICE)
+    header = """/*
+ * A small parser. Copyright (C) 2020 Some Author
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ * This program is distributed in the hope that it will be useful, but
+ * WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+ */"""
+    texts = {
+        "This parser is small and fast. Released under the MIT License.": ["MIT"],
+        header: ["GPL-3.0"],
+        header.replace("General", "Lesser General"): ["LGPL-3.0"],
+        header.replace("version 3", "version 2"): ["GPL-2.0"],
+        "We like it. Released under the MIT License. Data: Licensed under CC0 1.0. Enjoy it": ["MIT", "CC0-1.0"],
+        "Parsers are fast and the license of this work is not known.": [],
+    }
+    assert {text: [match[0] for match in licenses.find_licenses(text, known)] for text in texts} == texts
+    for name, text in licenses.TEMPLATES:
+        assert [match[0] for match in licenses.find_licenses(f"Some words before it. {text} And some after it.", known)] == [name]
