@@ -2,7 +2,8 @@
 
 Every text is measured once (words, characters, symbols, repeated lines, repeated five-word
 windows). Documents that break a base limit are rejected. The others are judged among their own
-kind: for each language and source, the mean and covariance of transformed measures are estimated
+kind: for each language and source (for a small source its whole language, for a small language all
+documents), the mean and covariance of transformed measures are estimated
 from the most concentrated part of the documents (minimum covariance determinant, by repeated
 concentration steps), so junk does not shape the estimate, and documents far away by Mahalanobis
 distance are rejected. All sums, quantiles and steps are Spark aggregations over all documents.
@@ -16,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.llm.text_batches import (
@@ -192,20 +193,45 @@ def _chi_square_limit(tail: float, dimensions: int) -> float:
     return high
 
 
-def _with_populations(spark: SparkSession, measured: DataFrame) -> DataFrame:
-    """Add the features and each document's population: its language and source, or a wider one if that is small."""
-    sizes = stored(
-        spark,
-        measured.groupBy("lang", "source").agg(F.count("*").alias("rows")).select(
-            F.col("lang").alias("_lang"), F.col("source").alias("_source"), "rows"
-        ),
-        "population-sizes",
+def _populations(measured: DataFrame) -> DataFrame:
+    """Per language and source: the population that judges its documents, and all those that they help to shape.
+
+    A small source is judged by its whole language, and a small language by all documents. The wider
+    populations hold the large sources too, and exist only where something small needs them.
+    """
+
+    def named(*columns: str) -> Column:
+        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+    everything = F.lit("all")
+    in_lang = Window.partitionBy("lang")
+    small_source = F.col("rows") < SMALLEST_POPULATION
+    small_lang = F.col("lang_rows") < SMALLEST_POPULATION
+    judge = F.when(small_lang, everything).when(small_source, named("lang")).otherwise(named("lang", "source"))
+    sizes = (
+        measured.groupBy("lang", "source")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("lang_rows", F.sum("rows").over(in_lang))
+        .withColumn("judge", judge)
+    )
+    shaped = F.array(
+        F.when(~small_source, named("lang", "source")),
+        F.when(F.max(F.col("judge") == named("lang")).over(in_lang), named("lang")),
+        F.when(F.max(F.col("judge") == everything).over(Window.partitionBy()), everything),
     )
-    named = measured.join(sizes, is_row("lang", "_lang") & is_row("source", "_source")).withColumn(
-        "population",
-        F.when(F.col("rows") >= SMALLEST_POPULATION, F.to_json(F.struct("lang", "source"))).otherwise(
-            F.to_json(F.struct("lang"))
-        ),
+    return sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "judge", F.array_compact(shaped).alias("shaped"))
+
+
+def _with_populations(spark: SparkSession, measured: DataFrame) -> DataFrame:
+    """One row for each document and population that it helps to shape, with its features there.
+
+    ``judged`` marks the population that the document is judged by, one for each.
+    """
+    populations = stored(spark, _populations(measured), "populations")
+    named = (
+        measured.join(populations, is_row("lang", "_lang") & is_row("source", "_source"))
+        .withColumn("population", F.explode("shaped"))
+        .withColumn("judged", F.col("population") == F.col("judge"))
     )
     usual = stored(
         spark,
@@ -217,7 +243,7 @@ def _with_populations(spark: SparkSession, measured: DataFrame) -> DataFrame:
     share = [F.sqrt(value / words) for value in (F.col("n_symbols"), F.col("n_dup_lines"), repeated)]
     length = F.log1p((F.col("word_chars") + PRIOR_WORDS * F.col("usual")) / words)
     return named.join(usual, "population").select(
-        *measured.columns, "population", F.array(length, *share).alias("features")
+        *measured.columns, "population", "judged", F.array(length, *share).alias("features")
     )
 
 
@@ -288,7 +314,7 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
     vectors = stored(spark, _with_populations(spark, measured.where("not base_failed")), "feature-vectors")
     shapes = robust_shapes(spark, vectors)
     limit = _chi_square_limit(TAIL, len(FEATURES))
-    passed = vectors.join(shapes, "population").withColumn("distance", _distance())
+    passed = vectors.where("judged").join(shapes, "population").withColumn("distance", _distance())
     failed = measured.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     columns = [*measured.columns, "distance"]
     return passed.select(columns).unionByName(failed.select(columns)).withColumn(

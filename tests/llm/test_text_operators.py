@@ -171,6 +171,18 @@ def test_outliers_go_and_ordinary_documents_stay(spark, no_docs):
     assert quality.judge(spark, no_docs).count() == 0
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    rng = random.Random(4)
+    large = [(i, _words(rng, rng.randint(20, 300)), "en", [None, "web"][i % 2]) for i in range(600)]
+    small = [("en", "forum"), ("en", "forum"), ("en", "mail"), ("fr", "web"), (None, None)]
+    good = [(1000 + i, _words(rng, 80), *kind) for i, kind in enumerate(small)]
+    bad = [(2000 + i, " | ".join(_words(rng, 60).split()), *kind) for i, kind in enumerate(small + small[:2] * 5)]
+    frame = spark.createDataFrame(large + good + bad, "doc_id long, text string, lang string, source string")
+    rows = quality.judge(spark, frame).collect()
+    assert sorted(row["doc_id"] for row in rows) == sorted(row[0] for row in large + good + bad)
+    assert {row["doc_id"] for row in rows if not row["kept"]} == {i for i, *_ in bad}
+
+
 def test_sources_meet_their_targets(spark, docs, no_docs):
     rows = mixing.mix(spark, docs).join(docs.select("doc_id", "source"), "doc_id").collect()
     again = {(r["doc_id"], r["taken"]) for r in mixing.mix(spark, docs.repartition(5)).collect()}
