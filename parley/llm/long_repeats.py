@@ -10,6 +10,7 @@ copy, and all others lose theirs.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -57,17 +58,30 @@ def _anchor_rows(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(ids, pa.int64())], names=["anchor", "doc_id"])
 
 
+def _mark(text: bytes) -> int:
+    """Tells apart the texts that share a ``doc_id``; never 0, which stands for any text."""
+    return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True) or 1
+
+
 def _segment_rows(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
-        for doc_id, text, shared in zip(*(batch.column(name) for name in ("doc_id", "text", "anchors")), strict=True):
-            data = text.as_py().encode()
+        columns = (batch.column(name) for name in ("doc_id", "text", "anchors", "several"))
+        for doc_id, text, shared, several in zip(*columns, strict=True):
+            data = (text.as_py() or "").encode()
+            mark = _mark(data) if several.as_py() else 0
             anchors, first, last = segments(data)
             wanted = np.isin(anchors, shared.values.to_numpy())
             anchors, first, last = anchors[wanted], first[wanted], last[wanted]
             cut = [data[start : stop + LENGTH] for start, stop in zip(first.tolist(), last.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors), pa.array([doc_id.as_py()] * len(cut), pa.int64()), pa.array(first, pa.int32()), pa.array(cut, pa.binary())],
-                names=["anchor", "doc_id", "start", "segment"],
+                [
+                    pa.array(anchors),
+                    pa.array([doc_id.as_py()] * len(cut), pa.int64()),
+                    pa.array([mark] * len(cut), pa.int64()),
+                    pa.array(first, pa.int32()),
+                    pa.array(cut, pa.binary()),
+                ],
+                names=["anchor", "doc_id", "mark", "start", "segment"],
             )
 
 
@@ -136,8 +150,13 @@ def _copies_in(chunk: pa.Table, known: int) -> tuple[pa.RecordBatch, pa.Table]:
     doc_id, start, end, row = (np.concatenate(parts) for parts in zip(*out, strict=True))
     new = row >= known
     found = pa.RecordBatch.from_arrays(
-        [pa.array(doc_id[new], pa.int64()), pa.array(start[new], pa.int32()), pa.array(end[new], pa.int32())],
-        names=["doc_id", "start", "end"],
+        [
+            pa.array(doc_id[new], pa.int64()),
+            pa.array(chunk["mark"].to_numpy()[row[new]], pa.int64()),
+            pa.array(start[new], pa.int32()),
+            pa.array(end[new], pa.int32()),
+        ],
+        names=["doc_id", "mark", "start", "end"],
     )
     return found, chunk.take(pa.array(np.sort(first_row[anchor_of == anchors[-1]])))
 
@@ -157,18 +176,19 @@ def _copy_rows(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _copies_in(pa.concat_tables(held).combine_chunks(), carried)[0]
 
 
-def whole_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id`` of the documents whose whole text a smaller document has."""
+def whole_copies(docs: DataFrame, several: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents whose whole text a smaller document has, without the ids in ``several``."""
     prints = docs.where(F.octet_length("text") >= LENGTH).select("doc_id", F.md5("text").alias("print"))
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    return prints.join(first, "print").where("doc_id > first_id").select("doc_id").distinct()
+    return prints.join(first, "print").where("doc_id > first_id").select("doc_id").join(several, "doc_id", "left_anti")
 
 
-def copied_spans(texts: DataFrame, copies: DataFrame) -> DataFrame:
-    """``(doc_id, start, end)``: spans of UTF-8 bytes that repeat smaller documents; they may overlap.
+def copied_spans(texts: DataFrame, copies: DataFrame, several: DataFrame) -> DataFrame:
+    """``(doc_id, mark, start, end)``: spans of UTF-8 bytes that repeat smaller documents; they may overlap.
 
     Each string of :data:`LENGTH` bytes that also starts in a document with a smaller ``doc_id`` is covered.
-    The documents in ``copies`` are left out: the smaller one that equals them stands for them.
+    The documents in ``copies`` are left out: the smaller one that equals them stands for them. Several
+    rows have the ids in ``several``; ``mark`` names the text that the span is in, and is 0 for all other ids.
     """
     owners = Window.partitionBy("anchor")
     shared = (
@@ -179,9 +199,10 @@ def copied_spans(texts: DataFrame, copies: DataFrame) -> DataFrame:
         .where("least < most")
     )
     by_doc = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    cut = texts.join(by_doc, "doc_id").mapInArrow(_segment_rows, "anchor long, doc_id long, start int, segment binary")
+    by_doc = by_doc.join(several.withColumn("several", F.lit(True)), "doc_id", "left")
+    cut = texts.join(by_doc, "doc_id").mapInArrow(_segment_rows, "anchor long, doc_id long, mark long, start int, segment binary")
     placed = cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    return placed.mapInArrow(_copy_rows, "doc_id long, start int, end int")
+    return placed.mapInArrow(_copy_rows, "doc_id long, mark long, start int, end int")
 
 
 def kept_bytes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
@@ -207,7 +228,10 @@ def without_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
             out = []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 data = (text or "").encode()
-                places = np.array([(span["start"], span["end"]) for span in spans or []], dtype=np.int64).reshape(-1, 2)
+                marks = {span["mark"] for span in spans or []}
+                own = {0, _mark(data)} if marks - {0} else {0}
+                places = [(span["start"], span["end"]) for span in spans or [] if span["mark"] in own]
+                places = np.array(places, dtype=np.int64).reshape(-1, 2)
                 places = np.minimum(places, len(data))
                 out.append((len(data), *kept_bytes(data, places[:, 0], places[:, 1])))
             sizes, kept, removed, gaps = zip(*out, strict=True) if out else ([], [], [], [])
@@ -226,16 +250,17 @@ def without_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     wanted = {"doc_id": "bigint", "text": "string"}
     rows = docs.select(*(F.col(name) if kinds[name] == kind else F.col(name).cast(kind) for name, kind in wanted.items()))
     texts = rows.where("doc_id is not null")
-    copies = stored(spark, whole_copies(texts), "whole-copies")
-    everything = F.struct(F.lit(0).alias("start"), F.lit(_END).alias("end"))
+    several = stored(spark, texts.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    copies = stored(spark, whole_copies(texts, several), "whole-copies")
+    everything = F.struct(F.lit(0).cast("long").alias("mark"), F.lit(0).alias("start"), F.lit(_END).alias("end"))
     spans = (
-        copied_spans(texts, copies)
-        .select("doc_id", F.struct("start", "end").alias("span"))
+        copied_spans(texts, copies, several)
+        .select("doc_id", F.struct("mark", "start", "end").alias("span"))
         .unionByName(copies.select("doc_id", everything.alias("span")))
         .groupBy("doc_id")
         .agg(F.collect_list("span").alias("spans"))
     )
-    without_id = rows.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<start:int,end:int>>"))
+    without_id = rows.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<mark:bigint,start:int,end:int>>"))
     return (
         texts.join(spans, "doc_id", "left")
         .unionByName(without_id)

@@ -111,6 +111,15 @@ def test_long_repeats_match_brute_force(spark, docs, no_docs, texts):
     assert long_repeats.without_copies(spark, no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(6)
+    first, own, other, more = (_words(rng, 60) for _ in range(4))
+    rows = [(1, first), (2, first), (2, own), (2, "short"), (2, None), (3, other + first[:80]), (3, more), (4, own), (5, more)]
+    found = long_repeats.without_copies(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((row["doc_id"], bytes(row["kept"]).decode()) for row in found)
+    assert kept == sorted([(1, first), (2, ""), (2, own), (2, "short"), (2, ""), (3, other), (3, more), (4, ""), (5, "")])
+
+
 def test_contamination_matches_brute_force(spark, docs, no_docs, texts):
     items = [(1, texts[0]), (2, texts[3]), (10, "one"), (11, None), (12, "!!"), (13, texts[0]), (14, texts[-1][:400].upper())]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
