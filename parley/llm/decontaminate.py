@@ -2,9 +2,8 @@
 
 Benchmark items are cut into windows of consecutive words. Of each window only the word that is
 rarest in the training texts is looked up: its postings (document, position, and the words around
-it) are the index. At each posting the lists of the window's other words, shifted by their offsets,
-must meet at the same place; that gives exact phrase matches. Proximity matches have all words of a
-window near the rarest one, in any order.
+it) are the index. At each posting the words around it are compared with those of the window, which
+gives exact phrase matches. Proximity matches have all words of a window near the rarest one, in any order.
 
 Everything runs as DataFrame operations. The texts are read twice, once to count the benchmark's
 words and once to store the postings, and never move between machines.
