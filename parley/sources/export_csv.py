@@ -20,7 +20,10 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 from parley.functions.documents import is_json_object, unwrap_document
 from parley.sources import manifest as mf
 
+# Streams skip files much older than the newest one they have seen, unless told how old is too old.
+# Copies that keep their modification times arrive late and must still be read.
 ANY_AGE = "36500d"
+CSV_FILES = "*.csv"
 # The scheme and host of a file's URI.
 URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
@@ -30,14 +33,11 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
-    "pathGlobFilter": "*.csv",
+    "pathGlobFilter": CSV_FILES,
     # Records end at a line feed; the carriage return of CRLF record ends is removed from each
     # record's last field afterwards (see typed_records). Naming the separator keeps the reader
     # from detecting it per file and from rewriting carriage returns inside quoted fields.
     "lineSep": "\n",
-    # Streams skip files much older than the newest one they have seen, unless told how old is too
-    # old. Copies that keep their modification times arrive late and must still be read.
-    "maxFileAge": ANY_AGE,
 }
 
 
@@ -45,13 +45,15 @@ def entity_folder(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/{entity}"
 
 
-def source_path(physical_root: str | None = None, logical_root: str | None = None) -> Column:
-    """The file a row came from, optionally re-rooted from where the folder is mounted.
+def source_path(physical_root: str | None = None, logical_root: str | None = None, path: Column | None = None) -> Column:
+    """The file a row came from (or ``path``), optionally re-rooted from where the folder is mounted.
 
     With both roots given, a file below ``physical_root`` is reported below ``logical_root``
     (for example the landing zone's published name), independent of the URI scheme.
     """
-    path = F.regexp_replace(F.col("_metadata.file_path"), URI_SCHEME, "")
+    if path is None:
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, URI_SCHEME, "")
     if physical_root and logical_root:
         prefix = re.sub(URI_SCHEME, "", physical_root).rstrip("/")
         path = F.when(
