@@ -8,7 +8,7 @@ are kept with NULL user columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.senders import sender_icon, sender_name
@@ -48,6 +48,8 @@ GOLD_SCHEMA = (
 )
 
 USER_COLUMNS = ["userid", "userentraid", "userfullname", "useremailaddress"]
+# Tells apart the rows that one message gets from several directory entries; the first is 1.
+COPY_COLUMN = "_copy"
 
 
 def user_dimension(users: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -65,6 +67,15 @@ def user_dimension(users: DataFrame, extra: list[str] | None = None) -> DataFram
     )
 
 
+def numbered_entries(dimension: DataFrame) -> DataFrame:
+    """The user dimension with each directory id's entries numbered from 1 in ``_copy``, earlier batches first.
+
+    The window holds the entries of one directory id, which stay few.
+    """
+    order = [c for c in ("_batch_id", *USER_COLUMNS) if c in dimension.columns]
+    return dimension.withColumn(COPY_COLUMN, F.row_number().over(Window.partitionBy("userentraid").orderBy(*order)))
+
+
 def sender_lookup(msgs: DataFrame, dimension: DataFrame, as_loaded: bool = False) -> DataFrame:
     """Left-join messages to the user dimension on ``from_aadObjectId = userentraid``.
 
@@ -107,15 +118,23 @@ def gold_rows(transcripts: DataFrame, users: DataFrame, hours: int = -4,
     return resolved.select(*GOLD_COLUMNS, *extra)
 
 
+def loadable_rows(transcripts: DataFrame, users: DataFrame, hours: int = -4) -> DataFrame:
+    """Gold rows as the stored table takes them: with ``_batch_id`` and ``_copy``."""
+    return _with_copies(sender_lookup(messages(transcripts, hours, extra=["_batch_id"]), numbered_entries(user_dimension(users))))
+
+
+def _with_copies(resolved: DataFrame) -> DataFrame:
+    return resolved.select(*GOLD_COLUMNS, "_batch_id", F.coalesce(COPY_COLUMN, F.lit(1)).alias(COPY_COLUMN))
+
+
 def gold_rows_as_loaded(transcripts: DataFrame, users: DataFrame, hours: int = -4) -> DataFrame:
-    """The gold rows that one load per batch would have written, tagged with ``_batch_id``.
+    """The gold rows that one load per batch would have written, with ``_batch_id`` and ``_copy``.
 
     Each message is resolved against the directory rows of its own batch and earlier ones, so later
     renames leave it as it is.
     """
     msgs = messages(transcripts, hours, extra=["_batch_id"])
-    resolved = sender_lookup(msgs, user_dimension(users, ["_batch_id"]), as_loaded=True)
-    return resolved.select(*GOLD_COLUMNS, "_batch_id")
+    return _with_copies(sender_lookup(msgs, numbered_entries(user_dimension(users, ["_batch_id"])), as_loaded=True))
 
 
 def copies_side_by_side(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:

@@ -15,11 +15,32 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from parley.operators.gold import GOLD_COLUMNS, GOLD_SCHEMA, gold_rows, gold_rows_as_loaded
+from parley.operators.gold import (
+    COPY_COLUMN,
+    GOLD_COLUMNS,
+    GOLD_SCHEMA,
+    USER_COLUMNS,
+    gold_rows,
+    gold_rows_as_loaded,
+    loadable_rows,
+    sender_lookup,
+    user_dimension,
+)
 from parley.operators.transcripts import latest_versions
 from parley.session import ensure_utc
 from parley.sources.control import current_baseline, read_control, record_baseline, record_reset
-from parley.sources.gold_store import current_folder, overwrite_batches, publish, read_gold, replace_gold
+from parley.sources.gold_store import (
+    BATCH_COLUMN,
+    STORED_SCHEMA,
+    current_folder,
+    overwrite_batches,
+    publish,
+    read_gold,
+    read_stored,
+    replace_gold,
+    rewrite_batches,
+)
+from parley.sources.partitions import finish_replacement
 
 DEFAULT_TARGET = "gold.chat.conversations"
 DEFAULT_SOURCE = "silver.crm.conversationtranscript"
@@ -68,7 +89,7 @@ def full_load(spark: SparkSession, transcripts: DataFrame, users: DataFrame, tar
     """
     ensure_utc(spark)
     upper = latest_version(transcripts)
-    rows = gold_rows(transcripts.where(F.col("_batch_id") <= upper), users, hours, extra=["_batch_id"])
+    rows = loadable_rows(transcripts.where(F.col("_batch_id") <= upper), users, hours)
     observation = Observation("gold_full_load")
     replace_gold(rows, target.gold_path, observation)
     if metrics is not None:
@@ -119,7 +140,7 @@ def write_increment(spark: SparkSession, increment: Increment, users: DataFrame,
     if increment.rows is None:
         return
     observation = Observation("gold_increment")
-    overwrite_batches(gold_rows(increment.rows, users, hours, extra=["_batch_id"]), target.gold_path, observation)
+    overwrite_batches(loadable_rows(increment.rows, users, hours), target.gold_path, observation)
     increment.written = dict(observation.get)
 
 
@@ -276,15 +297,28 @@ def directory_by_object_id(users: DataFrame) -> DataFrame:
         F.col("u.fullname").alias("fullname"), F.col("u.internalemailaddress").alias("internalemailaddress"))
 
 
-def refresh_senders(spark: SparkSession, transcripts: DataFrame, users: DataFrame,
-                    target: GoldTarget, hours: int = -4) -> None:
-    """Rewrite gold with sender names re-resolved against the current directory.
+def refresh_senders(spark: SparkSession, users: DataFrame, target: GoldTarget) -> int:
+    """Bring the sender names in stored gold up to date with the current directory.
 
-    Names are fixed when rows are loaded; this brings renamed users up to date. Each message
-    appears once per transcript row, since the directory holds one row per object id. The
-    baseline is unchanged: the same silver versions are covered.
+    Names are fixed when rows are loaded. This looks up every stored message again, without reading silver's
+    documents, and rewrites only the batches in which a sender's entry changed. Each message is left once
+    per transcript row, since the current directory holds one entry per object id. Returns the number
+    of batches rewritten; the baseline stays.
     """
     ensure_utc(spark)
-    upper = current_baseline(read_control(spark, target.control_path), target.target)
-    rows = transcripts if upper is None else transcripts.where(F.col("_batch_id") <= upper)
-    replace_gold(gold_rows(rows, directory_by_object_id(users), hours, extra=["_batch_id"]), target.gold_path)
+    finish_replacement(spark, current_folder(spark, target.gold_path), BATCH_COLUMN, STORED_SCHEMA, target.gold_path)
+    stored = read_stored(spark, target.gold_path)
+    directory = user_dimension(directory_by_object_id(users))
+
+    before = [F.col(c).alias(f"_{c}") for c in USER_COLUMNS]
+    needed = ["id", "part_index", "from_aadObjectId", "from_role", "bot_conversationtranscriptidname", COPY_COLUMN, BATCH_COLUMN]
+    again = sender_lookup(stored.select(*needed, *before), directory)
+    differs = F.col(COPY_COLUMN) > 1
+    for column in USER_COLUMNS:
+        differs = differs | ~F.col(column).eqNullSafe(F.col(f"_{column}"))
+    changed = [row[BATCH_COLUMN] for row in again.where(differs).select(BATCH_COLUMN).distinct().collect()]
+    if changed:
+        messages = stored.where(F.col(BATCH_COLUMN).isin(changed) & (F.col(COPY_COLUMN) == 1))
+        fresh = sender_lookup(messages.drop(*USER_COLUMNS, "from", "from_icon"), directory)
+        rewrite_batches(fresh.withColumnRenamed(BATCH_COLUMN, "_batch_id"), target.gold_path)
+    return len(changed)

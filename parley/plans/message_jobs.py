@@ -212,7 +212,7 @@ def content_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_sender_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild stored gold with senders resolved against the current directory."""
+    """Stored gold after its senders were looked up again in the current directory."""
     from parley.plans.loads import refresh_senders
 
     ensure_utc(spark)
@@ -221,7 +221,7 @@ def gold_sender_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = silver.transcripts(spark, tables_dir)
     u = silver.users(spark, tables_dir)
     full_load(spark, t, u, target, HOURS)
-    refresh_senders(spark, t, u, target, HOURS)
+    refresh_senders(spark, u, target)
     return read_gold(spark, target.gold_path).select(
         "id", "part_index", "conversation_part_starttime", "from_role", "from_aadObjectId",
         "userid", "userfullname", "useremailaddress", "from", "from_icon")

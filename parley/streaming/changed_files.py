@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from parley.session import scratch_path
 from parley.sources.export_csv import CSV_FILES, entity_folder, source_path
+from parley.sources.partitions import finish_replacement, replace_partitions, stage
 from parley.streaming.ingest import FILE_SCHEMA, EntityIngest, SilverStore, planned
 
 FILE_STATE = ["path", "length", "modificationTime"]
-REWRITES_SCHEMA = "folder STRING, staging STRING, done BOOLEAN, at TIMESTAMP"
 
 
 def changed_files(spark: SparkSession, job: EntityIngest) -> DataFrame:
@@ -35,30 +34,6 @@ def changed_files(spark: SparkSession, job: EntityIngest) -> DataFrame:
     return landed.join(last, FILE_STATE, "left_anti")
 
 
-def _note_rewrite(spark: SparkSession, job: EntityIngest, folder: str, staging: str, done: bool) -> None:
-    row = spark.createDataFrame([(folder, staging, done)], "folder STRING, staging STRING, done BOOLEAN")
-    row.withColumn("at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(job.store.rewrites_path(job.entity))
-
-
-def _swap_in(spark: SparkSession, job: EntityIngest, folder: str, staging: str, schema: StructType) -> None:
-    """Replace the versions of the table in ``folder`` that ``staging`` holds."""
-    rows = spark.read.schema(schema).parquet(staging)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch_id").parquet(folder)
-    _note_rewrite(spark, job, folder, staging, done=True)
-
-
-def finish_rewrite(spark: SparkSession, job: EntityIngest) -> None:
-    """Complete a rewrite that stopped while it replaced versions; the staged ones are whole."""
-    try:
-        last = spark.read.schema(REWRITES_SCHEMA).parquet(job.store.rewrites_path(job.entity)).agg(
-            F.max_by(F.struct("folder", "staging", "done"), "at").alias("r")).first()["r"]
-    except AnalysisException:
-        return
-    folder = job.store.table_path(spark, job.entity)
-    if last is not None and not last["done"] and last["folder"] == folder:
-        _swap_in(spark, job, folder, last["staging"], job.store.row_schema(spark, job.entity))
-
-
 def _take_out(spark: SparkSession, job: EntityIngest, stored: DataFrame, sources: DataFrame, lost: DataFrame, data: list[str]) -> None:
     """Rewrite the versions that hold ``lost (record, copies)`` of the files ``sources`` without them."""
     record = F.struct(*data)
@@ -67,14 +42,11 @@ def _take_out(spark: SparkSession, job: EntityIngest, stored: DataFrame, sources
     own = own.withColumn("_gone", copy <= F.coalesce("copies", F.lit(0)))
     hit = [row["_batch_id"] for row in own.where("_gone").select("_batch_id").distinct().collect()]
     kept = own.where(~F.col("_gone")).select(*stored.columns).unionByName(stored.join(sources, "_source_file", "left_anti"))
-    staging = f"{scratch_path(spark, 'silver-rewrite')}/versions"
-    kept.where(F.col("_batch_id").isin(hit)).write.partitionBy("_batch_id").parquet(staging)
-    schema = job.store.row_schema(spark, job.entity)
+    schema, folder, notes = job.store.row_schema(spark, job.entity), job.store.table_path(spark, job.entity), job.store.notes_path(job.entity)
+    staging = stage(kept.where(F.col("_batch_id").isin(hit)), notes, "_batch_id")
     left = {row["_batch_id"]: row["count"] for row in spark.read.schema(schema).parquet(staging).groupBy("_batch_id").count().collect()}
-    folder = job.store.table_path(spark, job.entity)
     if left:
-        _note_rewrite(spark, job, folder, staging, done=False)
-        _swap_in(spark, job, folder, staging, schema)
+        replace_partitions(spark, staging, folder, "_batch_id", schema, notes)
     for version in hit:
         # Readers pass over versions without rows, whose folders stay as they are.
         job.store.record_write(spark, job.entity, version, left.get(version, 0), job.store.stored_schema(spark, job.entity), [], job.run)
@@ -117,7 +89,9 @@ def ingest_changes(spark: SparkSession, export_root: str, entities: list[str], s
     """
     jobs = planned(spark, export_root, entities, store, logical_root, run, options)
     for job in jobs.values():
-        finish_rewrite(spark, job)
+        schema = store.row_schema(spark, job.entity)
+        if schema is not None:
+            finish_replacement(spark, store.table_path(spark, job.entity), "_batch_id", schema, store.notes_path(job.entity))
         files = changed_files(spark, job).collect()  # one row per changed file
         for start in range(0, len(files), max_files):
             reconcile(spark, job, files[start : start + max_files])
