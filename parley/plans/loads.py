@@ -30,17 +30,15 @@ from parley.operators.transcripts import latest_versions
 from parley.session import ensure_utc
 from parley.sources.control import current_baseline, read_control, record_baseline, record_reset
 from parley.sources.gold_store import (
-    BATCH_COLUMN,
-    STORED_SCHEMA,
+    PART_COLUMN,
     current_folder,
+    finish_rewrite,
     overwrite_batches,
     publish,
-    read_gold,
     read_stored,
     replace_gold,
-    rewrite_batches,
+    rewrite_parts,
 )
-from parley.sources.partitions import finish_replacement
 
 DEFAULT_TARGET = "gold.chat.conversations"
 DEFAULT_SOURCE = "silver.crm.conversationtranscript"
@@ -160,11 +158,11 @@ def incremental_load(spark: SparkSession, transcripts: DataFrame, users: DataFra
 
 def increment_rows(spark: SparkSession, increment: Increment, target: GoldTarget) -> DataFrame:
     """The stored gold rows of an increment's batch range."""
-    gold = read_gold(spark, target.gold_path, with_batch=True)
+    gold = read_stored(spark, target.gold_path)
     if increment.rows is None:
         return gold.where(F.lit(False)).select(*GOLD_COLUMNS)
-    batch = F.col("_source_batch_id")
-    return gold.where((batch > increment.baseline) & (batch <= increment.latest)).select(*GOLD_COLUMNS)
+    part = F.col(PART_COLUMN)
+    return gold.where((part > increment.baseline) & (part <= increment.latest)).select(*GOLD_COLUMNS)
 
 
 def reset_target(spark: SparkSession, target: GoldTarget) -> None:
@@ -301,24 +299,23 @@ def refresh_senders(spark: SparkSession, users: DataFrame, target: GoldTarget) -
     """Bring the sender names in stored gold up to date with the current directory.
 
     Names are fixed when rows are loaded. This looks up every stored message again, without reading silver's
-    documents, and rewrites only the batches in which a sender's entry changed. Each message is left once
-    per transcript row, since the current directory holds one entry per object id. Returns the number
-    of batches rewritten; the baseline stays.
+    documents, and rewrites only the batches in which a sender's entry changed (all that were compacted count
+    as one). Each message is left once per transcript row, since the current directory holds one entry per
+    object id. Returns the number of partitions rewritten; the baseline stays.
     """
     ensure_utc(spark)
-    finish_replacement(spark, current_folder(spark, target.gold_path), BATCH_COLUMN, STORED_SCHEMA, target.gold_path)
+    finish_rewrite(spark, target.gold_path)
     stored = read_stored(spark, target.gold_path)
     directory = user_dimension(directory_by_object_id(users))
 
     before = [F.col(c).alias(f"_{c}") for c in USER_COLUMNS]
-    needed = ["id", "part_index", "from_aadObjectId", "from_role", "bot_conversationtranscriptidname", COPY_COLUMN, BATCH_COLUMN]
+    needed = ["id", "part_index", "from_aadObjectId", "from_role", "bot_conversationtranscriptidname", COPY_COLUMN, PART_COLUMN]
     again = sender_lookup(stored.select(*needed, *before), directory)
     differs = F.col(COPY_COLUMN) > 1
     for column in USER_COLUMNS:
         differs = differs | ~F.col(column).eqNullSafe(F.col(f"_{column}"))
-    changed = [row[BATCH_COLUMN] for row in again.where(differs).select(BATCH_COLUMN).distinct().collect()]
+    changed = [row[PART_COLUMN] for row in again.where(differs).select(PART_COLUMN).distinct().collect()]
     if changed:
-        messages = stored.where(F.col(BATCH_COLUMN).isin(changed) & (F.col(COPY_COLUMN) == 1))
-        fresh = sender_lookup(messages.drop(*USER_COLUMNS, "from", "from_icon"), directory)
-        rewrite_batches(fresh.withColumnRenamed(BATCH_COLUMN, "_batch_id"), target.gold_path)
+        messages = stored.where(F.col(PART_COLUMN).isin(changed) & (F.col(COPY_COLUMN) == 1))
+        rewrite_parts(sender_lookup(messages.drop(*USER_COLUMNS, "from", "from_icon"), directory), target.gold_path)
     return len(changed)

@@ -354,3 +354,36 @@ def test_documents_are_parsed_once(spark, data_root):
     plan = exploded_parts(silver.transcripts(spark, f"{data_root}/sf0.001"), ["id"])._jdf.queryExecution()
     filters = [line for line in plan.optimizedPlan().toString().splitlines() if "Filter" in line]
     assert not [line for line in filters if "from_json" in line]
+
+
+def test_compaction_lets_readers_of_one_conversation_skip_row_groups(spark, data_root, scratch):
+    import pyarrow.parquet as pq
+
+    from parley.sources.gold_store import compact_gold, current_folder
+
+    tables = f"{data_root}/sf0.01"
+    t, u = silver.transcripts(spark, tables), silver.users(spark, tables)
+    target = loads.GoldTarget(f"{scratch}/gold", f"{scratch}/control")
+    loads.full_load(spark, t.where("_batch_id <= 40"), u, target)
+    loads.incremental_load(spark, t.where("_batch_id <= 60"), u, target)
+    before = _bag(read_gold(spark, target.gold_path))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        compact_gold(spark, target.gold_path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert _bag(read_gold(spark, target.gold_path)) == before
+    wanted = read_gold(spark, target.gold_path).agg(F.max("id")).first()[0]
+    groups = []
+    for folder, _, names in os.walk(current_folder(spark, target.gold_path)):
+        for name in names:
+            if name.endswith(".parquet"):
+                footer = pq.ParquetFile(f"{folder}/{name}").metadata
+                groups += [footer.row_group(i).column(0).statistics for i in range(footer.num_row_groups)]
+    assert len(groups) > 4 and sum(g.min <= wanted <= g.max for g in groups) == 1
+    # Loads go on beside the compacted rows, and replaying one adds nothing.
+    loads.write_increment(spark, loads.plan_increment(spark, t, target), u, target)
+    loads.incremental_load(spark, t, u, target)
+    whole = loads.GoldTarget(f"{scratch}/whole/gold", f"{scratch}/whole/control")
+    loads.full_load(spark, t, u, whole)
+    assert _bag(read_gold(spark, target.gold_path)) == _bag(read_gold(spark, whole.gold_path))
