@@ -6,7 +6,7 @@ a partition-pruned range read in which every row is an insert committed at its b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.plans.loads import DEFAULT_TARGET
@@ -37,6 +37,46 @@ def change_feed(transcripts: DataFrame, low: int, high: int | None = None) -> Da
     )
 
 
+# What makes a row the last one of a transcript in its batch, and what counts as a change of it.
+STATE_ORDER = ["versionnumber", "_ingested_at", "isdelete", "content", "conversationstarttime",
+               "bot_conversationtranscriptid", "bot_conversationtranscriptidname"]
+STATE_VALUES = ["conversationstarttime", "bot_conversationtranscriptidname", "bot_conversationtranscriptid", "content"]
+
+
+def transcript_changes(transcripts: DataFrame, after: int | None = None) -> DataFrame:
+    """What each batch did to the transcripts: inserts, updates with old and new values, and deletions.
+
+    A transcript's state in a batch is its last row there; it is compared with its state in the latest
+    earlier batch that has it. ``isdelete`` marks a transcript as gone. Rows that change nothing give no
+    change. ``after`` leaves out the changes of that version and earlier ones.
+
+    Copies within a batch are settled before the rows are shuffled, so the window over one transcript holds
+    a row per batch at most.
+    """
+    state = F.max_by(F.struct(*STATE_VALUES, F.coalesce("isdelete", F.lit(False)).alias("gone"), "_ingested_at"), F.struct(*STATE_ORDER))
+    states = transcripts.groupBy("id", "_batch_id").agg(state.alias("now"))
+    before = F.lag("now").over(Window.partitionBy("id").orderBy("_batch_id"))
+    compared = states.withColumn("before", before)
+    if after is not None:
+        compared = compared.where(F.col("_batch_id") > after)
+
+    there, was_there = ~F.col("now.gone"), F.coalesce(~F.col("before.gone"), F.lit(False))
+    same = F.struct(*(F.col(f"now.{c}") for c in STATE_VALUES)).eqNullSafe(F.struct(*(F.col(f"before.{c}") for c in STATE_VALUES)))
+
+    def change(kind: str, side: str):
+        return F.struct(F.lit(kind).alias("_change_type"), *(F.col(f"{side}.{c}").alias(c) for c in STATE_VALUES))
+
+    changes = (
+        F.when(there & ~was_there, F.array(change("insert", "now")))
+        .when(there & was_there & ~same, F.array(change("update_preimage", "before"), change("update_postimage", "now")))
+        .when(~there & was_there, F.array(change("delete", "before")))
+    )
+    return compared.select(
+        "id", F.col("_batch_id").cast("bigint").alias("_commit_version"), F.col("now._ingested_at").alias("_commit_timestamp"),
+        F.inline(changes),
+    ).select(*CHANGE_COLUMNS, "_change_type", "_commit_version", "_commit_timestamp")
+
+
 def inserts_only(changes: DataFrame) -> DataFrame:
     """Keep the inserted rows of a change feed; updates and deletes are ignored."""
     return changes.where(F.col("_change_type") == F.lit("insert"))
