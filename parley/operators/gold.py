@@ -77,17 +77,27 @@ def numbered_entries(dimension: DataFrame) -> DataFrame:
 
 
 def sender_lookup(msgs: DataFrame, dimension: DataFrame, as_loaded: bool = False) -> DataFrame:
-    """Left-join messages to the user dimension on ``from_aadObjectId = userentraid``.
+    """Left-join messages to the user dimension on ``from_aadObjectId = userentraid`` and add ``from`` and ``from_icon``.
+
+    With ``as_loaded``, both sides carry a ``_batch_id`` and a message sees only the directory rows
+    of its own batch and earlier ones.
+    """
+    joined = join_directory(msgs, dimension, as_loaded)
+    return joined.withColumn(
+        "from",
+        sender_name(F.col("from_role"), F.col("bot_conversationtranscriptidname"), F.col("userfullname")),
+    ).withColumn("from_icon", sender_icon(F.col("from_role")))
+
+
+def join_directory(msgs: DataFrame, dimension: DataFrame, as_loaded: bool = False) -> DataFrame:
+    """Left-join messages to rows keyed by directory id in ``userentraid``.
 
     Exact, case-sensitive, for every role. Agent and anonymous messages carry no directory id;
     with a shuffled join all those NULL keys would hash to one reducer, so they get a
     per-message join key that spreads them across partitions, and the join condition still
     requires a non-NULL id, so they can never match. A hot user's key is left to adaptive
     skew-join splitting; a small directory is broadcast by adaptive execution from its
-    measured size. Adds ``from`` and ``from_icon``.
-
-    With ``as_loaded``, both sides carry a ``_batch_id`` and a message sees only the directory rows
-    of its own batch and earlier ones.
+    measured size.
     """
     spread_key = F.coalesce(
         F.col("from_aadObjectId"),
@@ -100,10 +110,7 @@ def sender_lookup(msgs: DataFrame, dimension: DataFrame, as_loaded: bool = False
     joined = left.join(dimension, cond, "left").drop("_join_key")
     if as_loaded:
         joined = joined.drop(dimension["_batch_id"])
-    return joined.withColumn(
-        "from",
-        sender_name(F.col("from_role"), F.col("bot_conversationtranscriptidname"), F.col("userfullname")),
-    ).withColumn("from_icon", sender_icon(F.col("from_role")))
+    return joined
 
 
 def gold_rows(transcripts: DataFrame, users: DataFrame, hours: int = -4,

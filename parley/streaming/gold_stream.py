@@ -31,7 +31,7 @@ def silver_stream(spark: SparkSession, silver_path: str, schema: StructType,
     return reader.parquet(silver_path)
 
 
-def _write_epoch(path: str, transform, on_written: Callable[[int], None] | None = None):
+def write_epoch(path: str, transform: Callable[[DataFrame], DataFrame], on_written: Callable[[int], None] | None = None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = transform(batch).withColumn(EPOCH, F.lit(int(epoch_id)).cast("bigint"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -41,7 +41,7 @@ def _write_epoch(path: str, transform, on_written: Callable[[int], None] | None
     return write
 
 
-def _drain(stream: DataFrame, sink, progress: str) -> None:
+def drain(stream: DataFrame, sink, progress: str) -> None:
     query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", progress)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -58,7 +58,7 @@ def stream_gold(spark: SparkSession, silver_path: str, schema: StructType, users
     """
     ensure_utc(spark)
     stream = silver_stream(spark, silver_path, schema, max_files_per_trigger)
-    _drain(stream, _write_epoch(gold_path, lambda b: gold_rows(b, users, hours), on_written), progress)
+    drain(stream, write_epoch(gold_path, lambda b: gold_rows(b, users, hours), on_written), progress)
 
 
 def read_stream_gold(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -82,7 +82,7 @@ def stream_hourly_counts(spark: SparkSession, silver_path: str, schema: StructTy
         F.date_trunc("hour", "conversation_part_starttime").cast("timestamp_ntz").alias("hour"),
     ).agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("from_role") == 1).alias("user_messages"))
     query = (counts.writeStream.outputMode("update")
-             .foreachBatch(_write_epoch(out_path, lambda b: b))
+             .foreachBatch(write_epoch(out_path, lambda b: b))
              .option("checkpointLocation", progress).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -115,7 +115,7 @@ def stream_unresolved_senders(spark: SparkSession, silver_path: str, schema: Str
         return unmatched.groupBy("from_aadObjectId", "id").agg(
             F.count(F.lit(1)).alias("messages"), F.max("conversation_part_starttime").alias("last_seen"))
 
-    _drain(stream, _write_epoch(out_path, facts), progress)
+    drain(stream, write_epoch(out_path, facts), progress)
 
 
 def read_unresolved_senders(spark: SparkSession, out_path: str, users: DataFrame) -> DataFrame:
