@@ -27,6 +27,12 @@ CSV_FILES = "*.csv"
 # The scheme and host of a file's URI.
 URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
+# Fields beyond the declared ones that a record may have and still be kept, as text without a column.
+SPARE_FIELDS = [f"_field{i}" for i in range(32)]
+# The fields of a record that have no place among its values.
+LOST_COLUMN = "_lost"
+LOST_SCHEMA = f"{LOST_COLUMN} ARRAY<STRUCT<position: INT, column_name: STRING, raw_text: STRING>>"
+
 CSV_OPTIONS = {
     "header": "false",
     "multiLine": "true",
@@ -63,9 +69,13 @@ def source_path(physical_root: str | None = None, logical_root: str | None = Non
     return path
 
 
-def text_schema(schema: StructType) -> StructType:
-    """The same columns, all read as text; typing happens after the record ends are cleaned."""
-    return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+def text_schema(schema: StructType, spare: bool = False) -> StructType:
+    """The same columns, all read as text; typing happens after the record ends are cleaned.
+
+    With ``spare``, :data:`SPARE_FIELDS` follow, which take what a record holds beyond them.
+    """
+    names = [f.name for f in schema.fields] + (SPARE_FIELDS if spare else [])
+    return StructType([StructField(name, StringType(), True) for name in names])
 
 
 # A date, optionally with a time of day and a zone, as ISO 8601 writes them. Spark's cast alone
@@ -107,7 +117,7 @@ def timestamp_value(text: Column, timestamp_formats: str | None = None) -> Colum
 
 
 def typed_records(records: DataFrame, schema: StructType, timestamp_formats: str | None = None,
-                  other_times: str | None = None) -> DataFrame:
+                  other_times: str | None = None, keep_lost: bool = False) -> DataFrame:
     """Clean record ends and apply the manifest types to text columns read from export CSV.
 
     Files end records with CRLF and the reader splits records at the line feed, so the
@@ -119,8 +129,10 @@ def typed_records(records: DataFrame, schema: StructType, timestamp_formats: str
     booleans accept only true/false in any case, timestamps only ISO 8601 or ``timestamp_formats``
     (see :func:`timestamp_value`), other types follow Spark's casts. ``other_times`` names a column to
     add: how many of a record's timestamps the first of the formats could not read, but another did.
+    With ``keep_lost``, the records were read with spare fields, and ``_lost`` holds the text of every
+    field that didn't parse or has no column; it is NULL for most records.
     """
-    names = [f.name for f in schema.fields]
+    names = [f.name for f in schema.fields] + (SPARE_FIELDS if keep_lost else [])
     extra = [c for c in records.columns if c not in names]
     present = [F.when(F.col(name).isNotNull(), F.lit(i)) for i, name in enumerate(names)]
     records = records.withColumn("_last_field", F.greatest(F.lit(-1), *present))
@@ -142,6 +154,15 @@ def typed_records(records: DataFrame, schema: StructType, timestamp_formats: str
         else:
             out = value.try_cast(field.dataType)
         typed.append(out.alias(field.name))
+    if keep_lost:
+        # What was read as text is never lost; the others are when they have text but no value.
+        lost = [
+            F.when(value.isNotNull() & out.isNull(), F.struct(F.lit(i).alias("position"), F.lit(name if i < len(schema.fields) else None).cast("string").alias("column_name"), value.alias("raw_text")))
+            for i, (name, value, out) in enumerate(zip(names, cleaned, [*typed, *[F.lit(None)] * len(SPARE_FIELDS)]))
+            if i >= len(schema.fields) or not isinstance(schema.fields[i].dataType, StringType)
+        ]
+        found = F.filter(F.array(*lost), lambda field: field.isNotNull())
+        typed.append(F.when(F.size(found) > 0, found).alias(LOST_COLUMN))
     if other_times:
         typed.append(sum(late, F.lit(0)).alias(other_times))
     return records.select(*typed, *extra)

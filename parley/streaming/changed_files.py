@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from parley.session import scratch_path
-from parley.sources.export_csv import CSV_FILES, entity_folder, source_path
+from parley.sources.export_csv import CSV_FILES, LOST_COLUMN, entity_folder, source_path
 from parley.sources.partitions import finish_replacement, replace_partitions, stage
 from parley.streaming.ingest import FILE_SCHEMA, EntityIngest, SilverStore, planned
 
@@ -55,8 +55,8 @@ def _take_out(spark: SparkSession, job: EntityIngest, stored: DataFrame, sources
 def reconcile(spark: SparkSession, job: EntityIngest, files: list[Row]) -> None:
     """Make silver hold exactly the records that ``files`` have now."""
     now = job.records(spark, files)
-    data = [field.name for field in job.schema.fields] + ["_source_file"]
-    stored = job.store.read(spark, job.entity)
+    data = [field.name for field in job.schema.fields] + [LOST_COLUMN, "_source_file"]
+    stored = job.store.rows(spark, job.entity)
     if stored is None:
         job.write(spark, now, files)
         return
