@@ -19,6 +19,7 @@ import argparse
 import json
 
 from parley.plans import loads, refresh
+from parley.plans.erasure import enforce_erasures
 from parley.session import build_session
 from parley.sources import manifest
 from parley.sources.manifest import split_entity_list
@@ -71,6 +72,7 @@ def main(argv: list[str] | None = None) -> dict:
                                        args.max_files)
         out = {"baseline": version, "written": written}
     elif args.command == "incremental":
+        enforce_erasures(spark, store)
         t = ing.read_silver(spark, store, args.export_root, refresh.TRANSCRIPTS)
         u = ing.read_silver(spark, store, args.export_root, refresh.USERS)
         inc = loads.incremental_load(spark, t, u, target, args.hours)

@@ -14,7 +14,6 @@ from pyspark.sql.utils import AnalysisException
 
 from parley.session import scratch_path
 from parley.sources.export_csv import CSV_FILES, LOST_COLUMN, entity_folder, source_path
-from parley.sources.partitions import finish_replacement, replace_partitions, stage
 from parley.streaming.ingest import FILE_SCHEMA, EntityIngest, SilverStore, planned
 
 FILE_STATE = ["path", "length", "modificationTime"]
@@ -42,14 +41,7 @@ def _take_out(spark: SparkSession, job: EntityIngest, stored: DataFrame, sources
     own = own.withColumn("_gone", copy <= F.coalesce("copies", F.lit(0)))
     hit = [row["_batch_id"] for row in own.where("_gone").select("_batch_id").distinct().collect()]
     kept = own.where(~F.col("_gone")).select(*stored.columns).unionByName(stored.join(sources, "_source_file", "left_anti"))
-    schema, folder, notes = job.store.row_schema(spark, job.entity), job.store.table_path(spark, job.entity), job.store.notes_path(job.entity)
-    staging = stage(kept.where(F.col("_batch_id").isin(hit)), notes, "_batch_id")
-    left = {row["_batch_id"]: row["count"] for row in spark.read.schema(schema).parquet(staging).groupBy("_batch_id").count().collect()}
-    if left:
-        replace_partitions(spark, staging, folder, "_batch_id", schema, notes)
-    for version in hit:
-        # Readers pass over versions without rows, whose folders stay as they are.
-        job.store.record_write(spark, job.entity, version, left.get(version, 0), job.store.stored_schema(spark, job.entity), [], job.run)
+    job.store.replace_versions(spark, job.entity, kept, hit, job.run)
 
 
 def reconcile(spark: SparkSession, job: EntityIngest, files: list[Row]) -> None:
@@ -89,9 +81,7 @@ def ingest_changes(spark: SparkSession, export_root: str, entities: list[str], s
     """
     jobs = planned(spark, export_root, entities, store, logical_root, run, options)
     for job in jobs.values():
-        schema = store.row_schema(spark, job.entity)
-        if schema is not None:
-            finish_replacement(spark, store.table_path(spark, job.entity), "_batch_id", schema, store.notes_path(job.entity))
+        store.finish_replacement(spark, job.entity)
         files = changed_files(spark, job).collect()  # one row per changed file
         for start in range(0, len(files), max_files):
             reconcile(spark, job, files[start : start + max_files])
