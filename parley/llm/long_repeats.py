@@ -3,9 +3,9 @@
 Every string of ``length`` bytes has an anchor: the place of its smallest hashed 16-byte piece, the same
 wherever the string occurs. Neighbouring strings mostly share their anchor, so a text falls into few
 segments of one anchor each. Anchors that only one document has are dropped. The other segments are
-brought together by anchor, equal ones are indexed once, and their suffixes are put in the order of their first
-``length`` bytes. Suffixes that agree there are one class; the smallest document of a class keeps its
-copy, and all others lose theirs.
+brought together by anchor, equal ones are indexed once, and their strings of ``length`` bytes are grouped
+by a hash and compared. Equal strings are one class; the smallest document of a class keeps its copy, and
+all others lose theirs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ from parley.llm.text_batches import read_documents, stored
 LENGTH = 50
 _PIECE = 16
 _CHUNK_ROWS = 50_000
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Text whose segments make one batch.
+_BATCH_BYTES = 1 << 20
 # Beyond the end of every text.
 _END = (1 << 31) - 1
 
@@ -43,7 +47,7 @@ def segments(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     data = np.frombuffer(text, dtype=np.uint8)
     words = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8").ravel()
-    hashed = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    hashed = (words[:-8] * _MULTIPLIER) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
     hashed = (hashed ^ (hashed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     least = _sliding_least(hashed ^ (hashed >> np.uint64(32)), length - _PIECE + 1)
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
@@ -64,6 +68,19 @@ def _mark(text: bytes) -> int:
 
 
 def _segment_rows(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[tuple] = []
+    size = 0
+
+    def batch_of(parts: list[tuple]) -> pa.RecordBatch:
+        counts = [len(cut) for *_, cut in parts]
+        anchors, ids, marks, starts, cuts = zip(*parts, strict=True)
+        columns = [
+            pa.array(np.concatenate(anchors)), pa.array(np.repeat(np.array(ids, dtype=np.int64), counts)),
+            pa.array(np.repeat(np.array(marks, dtype=np.int64), counts)), pa.array(np.concatenate(starts), pa.int32()),
+            pa.array([piece for cut in cuts for piece in cut], pa.binary()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["anchor", "doc_id", "mark", "start", "segment"])
+
     for batch in rows:
         columns = (batch.column(name) for name in ("doc_id", "text", "anchors", "several"))
         for doc_id, text, shared, several in zip(*columns, strict=True):
@@ -73,16 +90,13 @@ def _segment_rows(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = np.isin(anchors, shared.values.to_numpy())
             anchors, first, last = anchors[wanted], first[wanted], last[wanted]
             cut = [data[start : stop + LENGTH] for start, stop in zip(first.tolist(), last.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(anchors),
-                    pa.array([doc_id.as_py()] * len(cut), pa.int64()),
-                    pa.array([mark] * len(cut), pa.int64()),
-                    pa.array(first, pa.int32()),
-                    pa.array(cut, pa.binary()),
-                ],
-                names=["anchor", "doc_id", "mark", "start", "segment"],
-            )
+            held.append((anchors, doc_id.as_py(), mark, first, cut))
+            size += len(data)
+            if size >= _BATCH_BYTES:
+                yield batch_of(held)
+                held, size = [], 0
+    if held:
+        yield batch_of(held)
 
 
 def suffix_classes(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -100,6 +114,30 @@ def suffix_classes(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return rank
 
 
+def _string_groups(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the strings of :data:`LENGTH` bytes at ``places`` with equal ones side by side, and where each group starts."""
+    words = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8").ravel()
+    offsets = [*range(0, LENGTH - 8, 8), LENGTH - 8]
+    code = np.zeros(len(places), dtype=np.uint64)
+    for offset in offsets:
+        code = (code ^ words[places + offset]) * _MULTIPLIER
+        code ^= code >> np.uint64(32)
+
+    def grouped(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(key)
+        return order, np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]]))
+
+    order, starts = grouped(code)
+    # Strings with the same hash are compared with the one before them; should two differ, the exact ranks decide.
+    same = np.ones(len(places), dtype=bool)
+    same[starts] = False
+    later = np.flatnonzero(same)
+    left, right = places[order[later]], places[order[later - 1]]
+    if all((words[left + offset] == words[right + offset]).all() for offset in offsets):
+        return order, starts
+    return grouped(suffix_classes(data)[places])
+
+
 def _copied_windows(cut: pa.Array, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Segments and offsets at which a string of :data:`LENGTH` bytes also occurs in a smaller document."""
     parts = cut.to_pylist()
@@ -108,11 +146,10 @@ def _copied_windows(cut: pa.Array, owner: np.ndarray) -> tuple[np.ndarray, np.nd
     of_segment = np.repeat(np.arange(len(sizes)), sizes)
     offset = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     whole = np.flatnonzero(offset + LENGTH <= sizes[of_segment])
-    rank = suffix_classes(data)[whole]
-    order = np.lexsort((owner[of_segment[whole]], rank))
-    head = np.concatenate([[True], rank[order][1:] != rank[order][:-1]])
-    smallest = owner[of_segment[whole[order][head]]][np.cumsum(head) - 1]
-    copied = np.sort(whole[order][smallest < owner[of_segment[whole[order]]]])
+    order, starts = _string_groups(data, whole)
+    own = owner[of_segment[whole[order]]]
+    smallest = np.repeat(np.minimum.reduceat(own, starts), np.diff(np.append(starts, len(own))))
+    copied = np.sort(whole[order[smallest < own]])
     return of_segment[copied], offset[copied]
 
 
@@ -129,7 +166,7 @@ def _copies_in(chunk: pa.Table, known: int) -> tuple[pa.RecordBatch, pa.Table]:
     # Equal segments have equal anchors, so the first row of a code is its smallest document.
     codes = coded.indices.to_numpy()
     _, first_row, code = np.unique(codes, return_index=True, return_inverse=True)
-    lengths = np.array([len(text) for text in texts.to_pylist()])
+    lengths = pc.binary_length(texts).to_numpy()
     repeated = ids > ids[first_row][code]
     out = [(ids[repeated], starts[repeated], (starts + lengths)[repeated], np.flatnonzero(repeated))]
     # Only anchors with several distinct segments can have strings in common beyond equal segments.

@@ -343,3 +343,22 @@ def test_licence_notices_among_other_words():
     assert {text: [match[0] for match in licenses.find_licenses(text, known)] for text in texts} == texts
     for name, text in licenses.TEMPLATES:
         assert [match[0] for match in licenses.find_licenses(f"Some words before it. {text} And some after it.", known)] == [name]
+
+
+def test_strings_with_the_same_hash_are_told_apart(monkeypatch):
+    rng = np.random.default_rng(4)
+    data = np.concatenate([rng.integers(97, 99, 400), np.full(60, 97), rng.integers(97, 99, 90)]).astype(np.uint8)
+    places = np.arange(len(data) - long_repeats.LENGTH + 1)
+    strings = [data[i : i + long_repeats.LENGTH].tobytes() for i in places]
+
+    def groups() -> set:
+        order, starts = long_repeats._string_groups(data, places)
+        parts = np.split(order, starts[1:])
+        assert all(len({strings[i] for i in part}) == 1 for part in parts)
+        return {frozenset(part.tolist()) for part in parts}
+
+    expected = groups()
+    assert len(expected) == len(set(strings)) < len(strings)
+    # With a hash that is always 0, only the comparison is left.
+    monkeypatch.setattr(long_repeats, "_MULTIPLIER", np.uint64(0))
+    assert groups() == expected
