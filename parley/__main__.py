@@ -5,6 +5,9 @@
     python -m parley incremental --export-root R --silver S --progress P --gold G --control C
     python -m parley refresh     --export-root R --silver S --progress P --gold G --control C
     python -m parley reingest    --export-root R --silver S --progress P --control C
+    python -m parley changes     --export-root R --silver S --progress P
+    python -m parley compact     --export-root R --silver S --progress P --gold G --control C
+    python -m parley refresh-senders  (as compact)
 
 ``--entities`` (comma-separated) defaults to the transcript and user entities; ``--hours``
 is the fixed wall-clock shift (default -4). ``--max-files`` bounds the files of one micro-batch, so
@@ -22,15 +25,17 @@ from parley.plans import loads, refresh
 from parley.plans.erasure import enforce_erasures
 from parley.session import build_session
 from parley.sources import manifest
+from parley.sources.gold_store import compact_gold
 from parley.sources.manifest import split_entity_list
 from parley.streaming import ingest as ing
+from parley.streaming.changed_files import ingest_changes
 
 DEFAULT_ENTITIES = "conversationtranscript,systemuser"
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="parley")
-    p.add_argument("command", choices=["ingest", "full-load", "incremental", "refresh", "reingest"])
+    p.add_argument("command", choices=["ingest", "full-load", "incremental", "refresh", "reingest", "changes", "compact", "refresh-senders"])
     p.add_argument("--export-root", required=True)
     p.add_argument("--silver", required=True)
     p.add_argument("--progress", required=True)
@@ -53,12 +58,20 @@ def main(argv: list[str] | None = None) -> dict:
     store = ing.SilverStore(args.silver, args.progress)
     entities = split_entity_list(args.entities)
     target = loads.GoldTarget(args.gold or "", args.control or "", target=args.target)
-    if args.command in ("full-load", "incremental", "refresh", "reingest") and not args.control:
+    if args.command not in ("ingest", "changes") and not args.control:
         raise SystemExit("--control is required for loads and re-ingest")
-    if args.command in ("full-load", "incremental", "refresh") and not args.gold:
+    if args.command not in ("ingest", "changes", "reingest") and not args.gold:
         raise SystemExit("--gold is required for loads")
     if args.command == "ingest":
         out = {"batches": ing.ingest(spark, args.export_root, entities, store, args.logical_root, args.max_files)}
+    elif args.command == "changes":
+        out = {"batches": ingest_changes(spark, args.export_root, entities, store, args.logical_root)}
+    elif args.command == "compact":
+        compact_gold(spark, target.gold_path)
+        out = {}
+    elif args.command == "refresh-senders":
+        users = ing.read_silver(spark, store, args.export_root, refresh.USERS)
+        out = {"rewritten": loads.refresh_senders(spark, users, target)}
     elif args.command == "reingest":
         # The reset comes first: if the re-ingest stops half-way, incremental loads ask for a full one
         # instead of taking the restarted batch numbers for old ones.

@@ -234,6 +234,11 @@ def test_command_line_runs_ingest_then_loads(spark, scratch):
         _write(root, f"conversationtranscript/{name}.csv", _csv((name, doc, "2024-01-04T02:00:00Z", "Helper", "b1")))
     assert main(["refresh", *common, "--max-files", "1"])["latest"] == 4
     assert read_gold(spark, f"{scratch}/gold").count() == 5
+    _write(root, "conversationtranscript/e.csv", _csv(*((name, doc, "2024-01-04T02:00:00Z", "Helper", "b1") for name in "ef")))
+    assert main(["changes", *common])["batches"] == {"conversationtranscript": 1, "systemuser": 0}
+    assert main(["refresh", *common])["written"]["rows"] == 1
+    main(["compact", *common])
+    assert read_gold(spark, f"{scratch}/gold").count() == 6
 
 
 def test_record_ends_are_clean_when_a_document_breaks_lines_first(spark, scratch):
