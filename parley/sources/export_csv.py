@@ -132,10 +132,16 @@ def typed_records(records: DataFrame, schema: StructType, timestamp_formats: str
     With ``keep_lost``, the records were read with spare fields, and ``_lost`` holds the text of every
     field that didn't parse or has no column; it is NULL for most records.
     """
-    names = [f.name for f in schema.fields] + (SPARE_FIELDS if keep_lost else [])
-    extra = [c for c in records.columns if c not in names]
+    names = [f.name for f in schema.fields]
+    extra = [c for c in records.columns if c not in names + SPARE_FIELDS]
     present = [F.when(F.col(name).isNotNull(), F.lit(i)) for i, name in enumerate(names)]
-    records = records.withColumn("_last_field", F.greatest(F.lit(-1), *present))
+    last = F.greatest(F.lit(-1), *present)
+    if keep_lost:
+        # The spare fields are looked at together, and only in the few records that have any.
+        spare = F.array(*SPARE_FIELDS)
+        last_spare = F.array_max(F.transform(spare, lambda text, i: F.when(text.isNotNull(), i + len(names))))
+        last = F.when(F.coalesce(*SPARE_FIELDS).isNotNull(), last_spare).otherwise(last)
+    records = records.withColumn("_last_field", last)
     cleaned = []
     for i, name in enumerate(names):
         ends_record = F.col("_last_field") == i
@@ -156,12 +162,18 @@ def typed_records(records: DataFrame, schema: StructType, timestamp_formats: str
         typed.append(out.alias(field.name))
     if keep_lost:
         # What was read as text is never lost; the others are when they have text but no value.
-        lost = [
-            F.when(value.isNotNull() & out.isNull(), F.struct(F.lit(i).alias("position"), F.lit(name if i < len(schema.fields) else None).cast("string").alias("column_name"), value.alias("raw_text")))
-            for i, (name, value, out) in enumerate(zip(names, cleaned, [*typed, *[F.lit(None)] * len(SPARE_FIELDS)]))
-            if i >= len(schema.fields) or not isinstance(schema.fields[i].dataType, StringType)
-        ]
-        found = F.filter(F.array(*lost), lambda field: field.isNotNull())
+        lost = F.array(*(
+            F.when(value.isNotNull() & out.isNull(), F.struct(F.lit(i).alias("position"), F.lit(field.name).alias("column_name"), value.alias("raw_text")))
+            for i, (field, value, out) in enumerate(zip(schema.fields, cleaned, typed)) if not isinstance(field.dataType, StringType)
+        )).cast(LOST_SCHEMA.split(" ", 1)[1])
+
+        def beyond(text: Column, i: Column) -> Column:
+            place = i + len(names)
+            text = F.when(place == F.col("_last_field"), F.regexp_replace(text, "\r$", "")).otherwise(text)
+            return F.when(text != "", F.struct(place.alias("position"), F.lit(None).cast("string").alias("column_name"), text.alias("raw_text")))
+
+        lost = F.when(F.col("_last_field") < len(names), lost).otherwise(F.concat(lost, F.transform(spare, beyond)))
+        found = F.filter(lost, lambda field: field.isNotNull())
         typed.append(F.when(F.size(found) > 0, found).alias(LOST_COLUMN))
     if other_times:
         typed.append(sum(late, F.lit(0)).alias(other_times))
