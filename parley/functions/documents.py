@@ -64,15 +64,16 @@ def parse_document(document: Column, schema: str = DOCUMENT_SCHEMA) -> Column:
     return F.get(only, F.lit(0))
 
 
-def document_activities(document: Column) -> Column:
-    """The ``activities`` array of a document, NULL when there is none.
+def document_activities(document: Column, fields: str = ACTIVITY_FIELDS) -> Column:
+    """The ``activities`` array of a document with the given fields, NULL when there is none.
 
     Elements that are not objects keep their place, with NULL in every field. The parser gives up
     on an array that mixes them with objects; only then is each element parsed by itself.
     """
     mixed = parse_document(document, "activities ARRAY<VARIANT>").getField("activities")
-    one_by_one = F.transform(mixed, lambda element: F.from_json(F.to_json(element), f"STRUCT<{ACTIVITY_FIELDS}>"))
-    return F.coalesce(parse_document(document).getField("activities"), one_by_one)
+    one_by_one = F.transform(mixed, lambda element: F.from_json(F.to_json(element), f"STRUCT<{fields}>", STRICT_JSON))
+    objects = parse_document(document, f"activities ARRAY<STRUCT<{fields}>>").getField("activities")
+    return F.coalesce(objects, one_by_one)
 
 
 def is_json_object(document: Column) -> Column:

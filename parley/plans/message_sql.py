@@ -281,10 +281,12 @@ FROM (SELECT id, min(conversationstarttime) AS s FROM conversationtranscript
 WHERE CAST(s AT TIME ZONE 'UTC' AS DATE) <> CAST((s AT TIME ZONE 'UTC') - INTERVAL 4 HOUR AS DATE)
 """
 
+_LOWER_ASCII = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
 UNRESOLVED_SENDERS_SQL = f"""
 SELECT m.from_aadObjectId, count(*) AS messages, count(DISTINCT m.id) AS conversations,
-       bool_or(lower(m.from_aadObjectId) IN (SELECT lower(azureactivedirectoryobjectid) FROM systemuser
-                                             WHERE azureactivedirectoryobjectid IS NOT NULL)) AS case_only_match,
+       bool_or({_LOWER_ASCII.format('m.from_aadObjectId')} IN (
+         SELECT {_LOWER_ASCII.format('azureactivedirectoryobjectid')} FROM systemuser WHERE azureactivedirectoryobjectid IS NOT NULL)) AS case_only_match,
        max(m.conversation_part_starttime) AS last_seen
 FROM ({MESSAGES_SQL}) m
 WHERE m.from_role = 1 AND m.from_aadObjectId IS NOT NULL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parley.functions.text import lower_ascii
 from parley.operators import activities as acts
 from parley.operators import gold as gold_ops
 from parley.operators import users as user_ops
@@ -166,8 +167,8 @@ def unresolved_sender_counts(msgs: DataFrame, users: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("conversations"),
         F.max("conversation_part_starttime").alias("last_seen"),
     )
-    folded = dimension.select(F.lower("userentraid").alias("_folded")).distinct()
-    matched = per_id.join(folded, F.lower(per_id["from_aadObjectId"]) == folded["_folded"], "left")
+    folded = dimension.select(lower_ascii(F.col("userentraid")).alias("_folded")).distinct()
+    matched = per_id.join(folded, lower_ascii(per_id["from_aadObjectId"]) == folded["_folded"], "left")
     return matched.select(
         "from_aadObjectId", "messages", "conversations",
         F.col("_folded").isNotNull().alias("case_only_match"), "last_seen",

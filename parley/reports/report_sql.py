@@ -8,7 +8,7 @@ version of each transcript and ``LATEST_MESSAGES_SQL`` its messages.
 
 from __future__ import annotations
 
-from parley.plans.message_sql import GOLD_SQL, messages_sql
+from parley.plans.message_sql import GOLD_SQL, messages_sql, parts_sql
 
 DEDUP_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
@@ -166,6 +166,29 @@ FROM (
 ) WHERE rk <= 10
 """
 
+QUESTION_RECOGNITION_SCORES_SQL = f"""
+WITH parts AS (
+  SELECT id, bot_conversationtranscriptid, part_index, el, json_extract_string(el, '$.type') AS kind
+  FROM ({parts_sql(f"({LATEST_SQL})")})
+), questions AS (
+  SELECT id, bot_conversationtranscriptid, part_index,
+         trim(regexp_replace(lower(json_extract_string(el, '$.text')), '\\s+', ' ', 'g')) AS normalized,
+         (SELECT min(m.part_index) FROM parts m
+          WHERE m.id = q.id AND m.part_index > q.part_index AND m.kind = 'message') AS next_message,
+         (SELECT min(t.part_index) FROM parts t
+          WHERE t.id = q.id AND t.part_index > q.part_index AND t.kind = 'trace'
+            AND json_extract_string(t.el, '$.valueType') = 'IntentRecognition') AS next_trace
+  FROM parts q WHERE kind = 'message' AND json_extract_string(el, '$.from.role') = '1'
+)
+SELECT q.bot_conversationtranscriptid, normalized, count(*) AS questions, count(DISTINCT q.id) AS conversations,
+       avg(CAST(json_extract(p.el, '$.value.score') AS DOUBLE)) AS avg_score,
+       min(CAST(json_extract(p.el, '$.value.score') AS DOUBLE)) AS min_score
+FROM questions q JOIN parts p ON p.id = q.id AND p.part_index = q.next_trace
+WHERE (next_message IS NULL OR next_message > next_trace) AND normalized <> ''
+  AND json_type(p.el, '$.value.score') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+GROUP BY ALL
+"""
+
 MESSAGE_TERM_COUNTS_SQL = f"""
 SELECT term, count(*) AS occurrences, count(DISTINCT (id, part_index)) AS messages,
        count(DISTINCT id) AS conversations

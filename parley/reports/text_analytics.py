@@ -10,10 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parley.functions.documents import ACTIVITY_FIELDS, document_activities, unwrap_document
 from parley.functions.text import normalize_question, terms
+from parley.operators.activities import MESSAGE_TYPE
+from parley.operators.transcripts import latest_versions
 from parley.reports.common import current_messages, dedup_view, top_k_per_group
+from parley.sources import silver
 
 SESSION_GAP_SECONDS = 1800
+# What an agent logs when it has matched a question with what it knows, and the score of that match.
+RECOGNITION = "IntentRecognition"
+RECOGNITION_FIELDS = f"{ACTIVITY_FIELDS}, valueType: STRING, value: STRUCT<score: DOUBLE>"
 
 
 def sessionize(rows: DataFrame, user: str, time: str, gap_seconds: int = SESSION_GAP_SECONDS,
@@ -85,6 +92,42 @@ def frequent_questions(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
                          "messages", "conversations")
 
 
+def scored_questions(transcripts: DataFrame) -> DataFrame:
+    """``(bot_conversationtranscriptid, id, text, score)`` of each user message whose recognition was scored.
+
+    The score stands in the first recognition trace after the message, if no other message comes
+    before it. Only messages and such traces are looked at, so each question's trace is the next element.
+    """
+    activities = document_activities(unwrap_document(F.col("content")), RECOGNITION_FIELDS)
+    marks = F.filter(activities, lambda a: (a["type"] == MESSAGE_TYPE) | ((a["type"] == "trace") & (a["valueType"] == RECOGNITION)))
+
+    def with_next(found):
+        return F.transform(found, lambda a, i: F.struct(
+            a["type"].alias("type"), a["from"]["role"].alias("role"), a["text"].alias("text"),
+            F.get(found, i + 1).alias("next")))
+
+    # Bound to a name by the lambda, so that the document is parsed once for all elements.
+    questions = F.filter(F.flatten(F.transform(F.array(marks), with_next)), lambda q: (
+        (q["type"] == MESSAGE_TYPE) & (q["role"] == 1) & q["text"].isNotNull()
+        & (q["next"]["type"] == "trace") & q["next"]["value"]["score"].isNotNull()))
+    # A plain explode would add a filter below it that parses every document a second time.
+    found = transcripts.select("bot_conversationtranscriptid", "id", F.explode_outer(questions).alias("q"))
+    return found.where(F.col("q").isNotNull()).select(
+        "bot_conversationtranscriptid", "id", F.col("q.text").alias("text"), F.col("q.next.value.score").alias("score"))
+
+
+def question_recognition_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well agents recognised each user question, after normalising case and spacing.
+
+    Low scores show what an agent does not understand. Each transcript counts once, in its latest version.
+    """
+    current = latest_versions(silver.transcripts(spark, tables_dir), ["content", "bot_conversationtranscriptid"])
+    questions = scored_questions(current).withColumn("normalized", normalize_question(F.col("text")))
+    return questions.where(F.col("normalized") != "").groupBy("bot_conversationtranscriptid", "normalized").agg(
+        F.count(F.lit(1)).alias("questions"), F.count_distinct("id").alias("conversations"),
+        F.avg("score").alias("avg_score"), F.min("score").alias("min_score"))
+
+
 def message_term_counts(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most used words in user messages, with message and conversation reach."""
     msgs = current_messages(spark, tables_dir).where(

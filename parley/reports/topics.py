@@ -36,8 +36,22 @@ def topic_model(k: int = 8, vocabulary: int = 4096, seed: int = 7) -> Pipeline:
     ])
 
 
+def _share_a_word(docs: DataFrame) -> bool:
+    """Whether any word that can tell topics apart occurs in two documents."""
+    tokenizer, remover = topic_model().getStages()[:2]
+    words = remover.transform(tokenizer.transform(docs)).select(F.explode(F.array_distinct("words")).alias("word"))
+    return not words.groupBy("word").count().where("count > 1").isEmpty()
+
+
 def topic_clusters(docs: DataFrame, k: int = 8, top_terms: int = 8) -> DataFrame:
-    """Per agent and topic: conversations and the topic's leading terms."""
+    """Per agent and topic: conversations and the topic's leading terms.
+
+    Conversations that have no word in common form one topic without terms.
+    """
+    if not _share_a_word(docs):
+        return docs.groupBy("bot_conversationtranscriptid").agg(F.count(F.lit(1)).alias("conversations")).select(
+            "bot_conversationtranscriptid", F.lit(0).alias("topic"), "conversations",
+            F.array().cast("array<string>").alias("top_terms"))
     model = topic_model(k).fit(docs)
     vocab = model.stages[2].vocabulary
     centers = model.stages[-1].clusterCenters()

@@ -15,7 +15,7 @@ from parley.functions.csv_records import csv_record_count
 from parley.operators.users import DIRECTORY_COLUMNS, DirectoryStore, current_directory
 from parley.plans import loads
 from parley.sources import silver
-from parley.sources.gold_store import read_gold
+from parley.sources.gold_store import STORED_SCHEMA, current_folder, overwrite_batches, read_gold, read_stored, replace_gold
 from parley.streaming import ingest as ing
 
 
@@ -199,8 +199,19 @@ def test_ingest_round_trip_rerun_and_evolution(spark, scratch):
 
 def test_csv_record_count_ignores_quoted_line_breaks(spark):
     body = _csv(("a", 'x\r\ny "q", z'), ("b", ""), ("c", '""'))
-    df = spark.createDataFrame([(body,), ("",)], "body STRING")
-    assert [r[0] for r in df.select(csv_record_count(F.col("body"))).collect()] == [3, 0]
+    df = spark.createDataFrame([(body,), ("",), ("a\rb,c\r\nd,e\r\n",)], "body STRING")
+    assert [r[0] for r in df.select(csv_record_count(F.col("body"))).collect()] == [3, 0, 2]
+
+
+def test_gold_without_rows_is_a_readable_table_that_loads_add_to(spark, scratch):
+    empty = spark.createDataFrame([], f"{STORED_SCHEMA}, _batch_id BIGINT")
+    replace_gold(empty, f"{scratch}/gold")
+    folder = current_folder(spark, f"{scratch}/gold")
+    assert set(spark.read.parquet(folder).columns) == set(read_stored(spark, f"{scratch}/gold").columns)
+    row = spark.range(1).select(F.lit("c-1").alias("id"), F.lit(3).alias("_batch_id"))
+    overwrite_batches(empty.unionByName(row, allowMissingColumns=True), f"{scratch}/gold")
+    assert [r["id"] for r in read_gold(spark, f"{scratch}/gold").collect()] == ["c-1"]
+    assert spark.read.parquet(folder).count() == 1
 
 
 def test_command_line_runs_ingest_then_loads(spark, scratch):

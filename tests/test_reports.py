@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from parley.operators.document_profile import field_paths
 from parley.reports.common import top_k_per_group
-from parley.reports.text_analytics import sessionize
+from parley.reports.quality import unresolved_sender_counts
+from parley.reports.text_analytics import scored_questions, sessionize
+from parley.reports.topics import topic_clusters
 
 
 def test_sessionize_matches_sequential_rule(spark):
@@ -61,7 +63,7 @@ def test_field_paths_count_documents_occurrences_and_kinds(spark):
     docs = [
         json.dumps({"activities": [{"type": "message", "from": {"role": 1}}, {"type": None, "value": [1, "a"]}]}),
         '"' + json.dumps({"activities": [], "x": True}).replace('"', '""') + '"',
-        "{broken", None, "[1, 2]",
+        "{broken", None, "[1, 2]", '{"a": NaN}', '{"b": ' + "[" * 200_000 + "]" * 200_000 + "}",
     ]
     t = spark.createDataFrame([(d,) for d in docs], "content string")
     got = {r.path: (r.documents, r.occurrences, list(r.kinds)) for r in field_paths(t).collect()}
@@ -77,6 +79,41 @@ def test_field_paths_count_documents_occurrences_and_kinds(spark):
     }
 
 
+def test_topics_of_few_conversations(spark):
+    schema = "id string, bot_conversationtranscriptid string, doc string"
+    apart = [("c-1", "a", "printer jam"), ("c-2", "a", "holiday"), ("c-3", None, "")]
+    found = topic_clusters(spark.createDataFrame(apart, schema)).collect()
+    assert {(r["bot_conversationtranscriptid"], r["topic"], r["conversations"], *r["top_terms"]) for r in found} == {("a", 0, 2), (None, 0, 1)}
+    assert topic_clusters(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_recognition_scores_belong_to_the_message_before_them(spark):
+    """Made-up chat with scores that are missing, misplaced or no numbers."""
+    def said(text, role=1):
+        return {"type": "message", "from": {"role": role}, "text": text}
+
+    def trace(value, kind="IntentRecognition"):
+        return {"type": "trace", "valueType": kind, "value": value}
+
+    parts = [
+        trace({"score": 0.9}), said("a"), {"type": "typing"}, trace({"score": 0.1}, "Other"), trace({"score": 0.25}), trace({"score": 0.5}),
+        said("b"), said("hello", 0), trace({"score": 0.3}), said("c"), trace({"score": "0.4"}), said("d"), trace("junk"), trace({"score": 1}),
+        said(None), trace({"score": 0.6}), said("e"), trace([1]), said("f"), trace({"score": 1}), said("g"),
+    ]
+    rows = [("c-1", "x", json.dumps({"activities": parts})), ("c-2", "x", json.dumps({"activities": [3, None, *parts]})), ("c-3", "x", None)]
+    found = scored_questions(spark.createDataFrame(rows, "id string, bot_conversationtranscriptid string, content string")).collect()
+    assert sorted((r["id"], r["text"], r["score"]) for r in found) == [(c, t, s) for c in ("c-1", "c-2") for t, s in (("a", 0.25), ("f", 1.0))]
+
+
+def test_directory_ids_differ_by_the_case_of_ascii_letters_only(spark):
+    user = "id string, azureactivedirectoryobjectid string, fullname string, internalemailaddress string"
+    users = spark.createDataFrame([("u", "é1", "", ""), ("v", "ab", "", "")], user)
+    msgs = spark.createDataFrame([("c", 1, "É1", None), ("c", 1, "AB", None)],
+                                 "id string, from_role long, from_aadObjectId string, conversation_part_starttime timestamp_ntz")
+    found = {r["from_aadObjectId"]: r["case_only_match"] for r in unresolved_sender_counts(msgs, users).collect()}
+    assert found == {"É1": False, "AB": True}
+
+
 def _duck(tables_dir: str, sql: str):
     import duckdb
 
