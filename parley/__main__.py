@@ -8,6 +8,7 @@
     python -m parley changes     --export-root R --silver S --progress P
     python -m parley compact     --export-root R --silver S --progress P --gold G --control C
     python -m parley refresh-senders  (as compact)
+    python -m parley repair           (as compact)
 
 ``--entities`` (comma-separated) defaults to the transcript and user entities; ``--hours``
 is the fixed wall-clock shift (default -4). ``--max-files`` bounds the files of one micro-batch, so
@@ -23,6 +24,7 @@ import json
 
 from parley.plans import loads, refresh
 from parley.plans.erasure import enforce_erasures
+from parley.plans.repair import repair_gold
 from parley.session import build_session
 from parley.sources import manifest
 from parley.sources.gold_store import compact_gold
@@ -35,7 +37,7 @@ DEFAULT_ENTITIES = "conversationtranscript,systemuser"
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="parley")
-    p.add_argument("command", choices=["ingest", "full-load", "incremental", "refresh", "reingest", "changes", "compact", "refresh-senders"])
+    p.add_argument("command", choices=["ingest", "full-load", "incremental", "refresh", "reingest", "changes", "compact", "refresh-senders", "repair"])
     p.add_argument("--export-root", required=True)
     p.add_argument("--silver", required=True)
     p.add_argument("--progress", required=True)
@@ -72,6 +74,11 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.command == "refresh-senders":
         users = ing.read_silver(spark, store, args.export_root, refresh.USERS)
         out = {"rewritten": loads.refresh_senders(spark, users, target)}
+    elif args.command == "repair":
+        enforce_erasures(spark, store)
+        t = ing.read_silver(spark, store, args.export_root, refresh.TRANSCRIPTS)
+        u = ing.read_silver(spark, store, args.export_root, refresh.USERS)
+        out = {"repaired": repair_gold(spark, t, u, target, args.hours).count()}
     elif args.command == "reingest":
         # The reset comes first: if the re-ingest stops half-way, incremental loads ask for a full one
         # instead of taking the restarted batch numbers for old ones.
