@@ -1,8 +1,8 @@
 """Chat conversations as training text that reads back exactly.
 
 A turn is written as ``### role: text``, a line break and ``</turn>``. A parser reads every written
-turn back. If role and text do not come out as they went in, because the text holds control strings
-itself, a backslash is put before each of them, and the turn is read again.
+turn back; it takes no text that holds a control string without a backslash before it. If role and text
+do not come out as they went in, a backslash is put before each control string, and the turn is read again.
 
 Turns are formatted one by one wherever they are stored. Only what needs the order of a whole
 conversation, such as its digests, brings its turns together, and then as a stream in turn order.
@@ -22,7 +22,7 @@ CLOSE = "</turn>"
 END = f"\n{CLOSE}\n"
 ANSWERING_ROLE = "assistant"
 # What a role must not hold, and how it is written instead.
-_ROLE_CODES = (("%", "%25"), (":", "%3A"), ("\n", "%0A"))
+_ROLE_CODES = (("%", "%25"), (":", "%3A"), ("\n", "%0A"), ("#", "%23"), ("<", "%3C"))
 
 
 def escape(text: str) -> str:
@@ -35,6 +35,14 @@ def unescape(text: str) -> str:
     return text.replace(f"\\{OPEN}", OPEN).replace(f"\\{CLOSE}", CLOSE)
 
 
+def _next_control(control: str, formatted: str, at: int) -> int:
+    """Where ``control`` next stands without a backslash before it, from character ``at`` on; -1 if nowhere."""
+    found = formatted.find(control, at)
+    while found > 0 and formatted[found - 1] == "\\":
+        found = formatted.find(control, found + 1)
+    return found
+
+
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
     """``(role, text)`` of every turn. Raises ``ValueError`` if the text is not made of whole turns."""
     turns, at = [], 0
@@ -42,11 +50,11 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
         colon = formatted.find(": ", at)
         if not formatted.startswith(OPEN, at) or colon < 0:
             raise ValueError(f"no turn begins at character {at}")
-        stop = formatted.find(CLOSE, colon + 2)
-        while stop > 0 and formatted[stop - 1] == "\\":
-            stop = formatted.find(CLOSE, stop + 1)
+        stop = _next_control(CLOSE, formatted, colon + 2)
         if stop < 0 or formatted[stop - 1 : stop + len(CLOSE) + 1] != END:
             raise ValueError(f"the turn at character {at} does not end")
+        if _next_control(OPEN, formatted[colon + 2 : stop], 0) >= 0:
+            raise ValueError(f"another turn begins inside the one at character {at}")
         role = formatted[at + len(OPEN) : colon]
         for plain, code in reversed(_ROLE_CODES):
             role = role.replace(code, plain)

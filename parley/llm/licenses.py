@@ -3,6 +3,9 @@
 Every line and paragraph of a text, and every run of as many words as a template has, is normalised and
 compared with the templates by the Dice coefficient over word bigrams. Most texts share too few bigrams
 with any template to reach the wanted coefficient anywhere, and are not looked at further.
+
+Notices of different licences may differ in a single word. A passage therefore matches a template only if it
+also has the same words of those that tell licences apart, and the version that the template names.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 _COPYRIGHT = re.compile(r"copyright (?:\(c\)|©|[0-9]{4})[^\n]*")
 _CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _ANY_WORD = re.compile(r"[^\W_]")
+# Words that tell licences of one family apart, and words that turn a notice into its opposite.
+_TELLING = frozenset("lesser affero sharealike noncommercial noderivatives sa nc nd".split())
+_DENYING = frozenset("not never isn cannot".split())
+_VERSION = re.compile(r"-([0-9]+\.[0-9]+)$")
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -56,6 +63,11 @@ rights to this software to the public domain worldwide. This software is distrib
 _MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
+_ZLIB_GRANT = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+be held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
+software for any purpose, including commercial applications, and to alter it and redistribute it freely."""
+_CC_NOTICE = "This work is licensed under a Creative Commons {} 4.0 International License."
+
 # Licence and a wording that announces it.
 TEMPLATES = (
     ("MIT", _MIT_GRANT),
@@ -74,6 +86,11 @@ TEMPLATES = (
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License v3."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License v2."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License v3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License v2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License v3."),
     ("BSD-2-Clause", _BSD_TERMS),
     ("BSD-3-Clause", _BSD_TERMS + _BSD_NAMES),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
@@ -83,10 +100,28 @@ TEMPLATES = (
     ("CC0-1.0", _CC0_NOTICE),
     ("CC0-1.0", "Licensed under CC0 1.0."),
     ("MPL-2.0", _MPL_NOTICE),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", _CC_NOTICE.format("Attribution")),
+    ("CC-BY-SA-4.0", _CC_NOTICE.format("Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", _CC_NOTICE.format("Attribution-NonCommercial")),
+    ("CC-BY-ND-4.0", _CC_NOTICE.format("Attribution-NoDerivatives")),
+    ("CC-BY-NC-SA-4.0", _CC_NOTICE.format("Attribution-NonCommercial-ShareAlike")),
+    ("CC-BY-NC-ND-4.0", _CC_NOTICE.format("Attribution-NonCommercial-NoDerivatives")),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("Zlib", _ZLIB_GRANT),
+    ("Zlib", "Released under the zlib License."),
+    ("EPL-2.0", "Licensed under the Eclipse Public License, version 2.0."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Artistic-2.0", "Licensed under the Artistic License 2.0."),
+    # Names without a version, where none is given.
+    ("GPL", "This work is licensed under the GNU General Public License."),
+    ("LGPL", "This work is licensed under the GNU Lesser General Public License."),
+    ("AGPL", "This work is licensed under the GNU Affero General Public License."),
+    ("BSD", "Licensed under the BSD License."),
 )
 
 
@@ -108,20 +143,44 @@ def dice(left: frozenset, right: frozenset) -> float:
     return 2 * len(left & right) / (len(left) + len(right)) if left or right else 0.0
 
 
+def _release(word: str) -> str:
+    """A version in one spelling: ``3`` for ``v3`` and ``3.0``."""
+    return word.removeprefix("v").removesuffix(".0")
+
+
+class Template:
+    """A licence's name and one wording of its notice."""
+
+    def __init__(self, name: str, text: str):
+        words = _WORD.findall(_plain(text))
+        version = _VERSION.search(name)
+        self.name, self.pairs, self.n_words = name, bigrams(text), len(words)
+        self.telling, self.denies = _TELLING.intersection(words), not _DENYING.isdisjoint(words)
+        self.version = next((_release(word) for word in words if version and _release(word) == _release(version[1])), None)
+
+    def means(self, words: list[str], before: list[str]) -> bool:
+        """Whether a passage of these words, with others ``before`` it, can be about this licence."""
+        return (
+            _TELLING.intersection(words) == self.telling
+            and (self.denies or _DENYING.isdisjoint(words + before))
+            and (self.version is None or self.version in map(_release, words))
+        )
+
+
 class Templates:
     """Licence templates, and the closeness that a notice must have to one of them."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], least: float):
-        self.templates = [(name, bigrams(text), len(_WORD.findall(_plain(text)))) for name, text in templates]
-        self.all_pairs = frozenset().union(*(pairs for _, pairs, _ in self.templates))
+        self.templates = [Template(name, text) for name, text in templates]
+        self.all_pairs = frozenset().union(*(one.pairs for one in self.templates))
         self.least = least
         # A passage that reaches the coefficient holds at least this share of the template's bigrams.
         self.share = least / (2 - least)
 
-    def possible(self, pairs: frozenset) -> list[tuple[str, frozenset, int]]:
+    def possible(self, pairs: frozenset) -> list[Template]:
         """The templates that some passage of a text with these bigrams may match."""
         known = self.all_pairs & pairs
-        return [one for one in self.templates if one[1] and len(one[1] & known) >= len(one[1]) * self.share - 1e-9] if known else []
+        return [one for one in self.templates if one.pairs and len(one.pairs & known) >= len(one.pairs) * self.share - 1e-9] if known else []
 
 
 def _passages(text: str) -> Iterator[tuple[int, int]]:
@@ -169,20 +228,24 @@ def find_licenses(text: str, templates: Templates) -> list[tuple[str, int, int,
         return []
     places = [found.span() for found in _WORD.finditer(plain)]
     pairs = list(zip(words, words[1:], strict=False))
+    begins = [start for start, _ in places]
     rated = []
 
-    def rate(whole: bool, name: str, start: int, end: int, shared: int, sizes: int) -> None:
-        rated.append((sizes - 3 * shared, not whole, start, name, end, 2 * shared / sizes))
+    def rate(whole: bool, template: Template, start: int, end: int, shared: int, size: int) -> None:
+        first, stop = bisect_left(begins, start), bisect_left(begins, end)
+        if template.means(words[first:stop], words[max(first - 2, 0) : first]):
+            sizes = size + len(template.pairs)
+            rated.append((sizes - 3 * shared, not whole, start, template.name, end, 2 * shared / sizes))
 
     for start, end in _passages(text):
         own = bigrams(text[start:end])
-        for name, template, _ in possible:
-            if own and dice(own, template) >= templates.least:
-                rate(True, name, start, end, len(own & template), len(own) + len(template))
-    for name, template, n_words in possible:
-        for first, shared, size in _close_windows(pairs, template, n_words - 1, templates.least):
-            last = min(first + n_words, len(places)) - 1
-            rate(False, name, places[first][0], places[last][1], shared, size + len(template))
+        for template in possible:
+            if own and dice(own, template.pairs) >= templates.least:
+                rate(True, template, start, end, len(own & template.pairs), len(own))
+    for template in possible:
+        for first, shared, size in _close_windows(pairs, template.pairs, template.n_words - 1, templates.least):
+            last = min(first + template.n_words, len(places)) - 1
+            rate(False, template, places[first][0], places[last][1], shared, size)
     starts: list[int] = []
     found: list[tuple[str, int, int, float]] = []
     for _, _, start, name, end, score in sorted(rated):

@@ -24,9 +24,9 @@ def _size(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE_CLASS}]+")), F.lit(0)).cast("long")
 
 
-def _key() -> Column:
+def _key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """The same for rows that repeat id and text, random for all others."""
-    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return F.xxhash64(F.col(doc_id).cast("long"), F.col(text).cast("string"))
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -129,21 +129,23 @@ def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Documents without words are left out. ``n_chars``, where there is such a column, follows the text.
     """
     cuts = source_cuts(spark, stored(spark, sized(docs), "document-sizes"))
-    facts = cuts.select(
-        F.struct("passes", "cut_key", "cut_size", "cut_words").alias("_cut"), F.col("source").alias("_source")
-    )
-    text = F.col("text").cast("string")
-    at_cut = _key() == F.col("_cut.cut_key")
+    # A document's own columns stay together in one, so that none of their names can clash.
+    whole = docs.select(F.struct("*").alias("doc"))
+    facts = cuts.select(F.struct("passes", "cut_key", "cut_size", "cut_words").alias("cut"), "source")
+    text = F.col("doc.text").cast("string")
+    key = _key("doc.doc_id", "doc.text")
     pieces = F.regexp_extract_all(text, F.lit(f"[{SPACE_CLASS}]*[^{SPACE_CLASS}]+"), F.lit(0))
-    words = F.floor(F.size(pieces) * F.col("_cut.cut_words") / F.col("_cut.cut_size")).cast("int")
+    words = F.floor(F.size(pieces) * F.col("cut.cut_words") / F.col("cut.cut_size")).cast("int")
     shortened = F.array_join(F.slice(pieces, 1, words), "")
-    last = F.when(_key() < F.col("_cut.cut_key"), text).when(at_cut, shortened)
-    copies = F.concat(F.array_repeat(text, F.col("_cut.passes").cast("int")), F.array(last))
-    mixed = docs.join(facts, is_row("source", "_source")).withColumn("_copy", F.explode(copies))
-    mixed = mixed.where(F.col("_copy").rlike(f"[^{SPACE_CLASS}]")).withColumn("text", F.col("_copy"))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+    last = F.when(key < F.col("cut.cut_key"), text).when(key == F.col("cut.cut_key"), shortened)
+    copies = F.concat(F.array_repeat(text, F.col("cut.passes").cast("int")), F.array(last))
+    mixed = whole.join(facts, is_row("doc.source", "source")).withColumn("copy", F.explode(copies))
+    new = {"text": F.col("copy"), "n_chars": F.length("copy")}
+    columns = [
+        (new[field.name].cast(field.dataType) if field.name in new else F.col("doc").getField(field.name)).alias(field.name)
+        for field in docs.schema.fields
+    ]
+    return mixed.where(F.col("copy").rlike(f"[^{SPACE_CLASS}]")).select(columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

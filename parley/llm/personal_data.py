@@ -3,14 +3,14 @@
 Exact rules find e-mail addresses, IP addresses, card numbers and phone numbers. Looser patterns
 propose what the rules do not know: spelled-out addresses and phone numbers without a country code.
 Gradient-boosted trees learn to judge these from values that the rules found, rewritten in the looser
-formats where they stand, against prices, amounts, years and serial numbers put in the same places. An
+formats where they stand, against prices, amounts, years and serial numbers put in the same places, and
+against the same numbers where the text says that they number something else, such as a part. An
 isotonic fit on examples kept apart turns their scores into probabilities. Spans that the rules found
 always stay; others are added where the probability is high enough.
 """
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 from collections.abc import Iterable, Iterator
@@ -20,9 +20,8 @@ from pyspark import TaskContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from parley.llm.text_batches import read_documents, row_runs, stored
 
@@ -43,6 +42,12 @@ _SPELLED_AT = re.compile(r"[(\[]at[)\]]", re.IGNORECASE)
 _DIGIT = re.compile("[0-9]")
 _GOES_ON = re.compile("[ .-]?[0-9]")
 _CUE = re.compile(r"mail|contact|phone|call|tel|card|visa|address|host|server|\bip\b", re.IGNORECASE)
+# Words that say what a number after them counts or names, other than a phone.
+_LABELS = (
+    "account amount article batch case code coordinate id invoice isbn issn item lot model order part price ref "
+    "reference serial sku ticket total version"
+).split()
+_LABEL = re.compile(rf"\b(?:{'|'.join(_LABELS)})s?(?: (?:no|nr|number))?[ .:#]*(?:(?:is|was|of) )?$", re.IGNORECASE)
 
 _Span = tuple[int, int, int]
 
@@ -112,6 +117,7 @@ def _features(text: str, span: _Span) -> list[float]:
         float(value.endswith("000")),
         float(len(parts) == 3 and len({part[:2] for part in parts}) < 3),
         float(bool(_CUE.search(before))),
+        float(bool(_LABEL.search(before))),
         float(before[-1:].isalnum()),
         float(bool(_GOES_ON.match(after))),
     ]
@@ -143,13 +149,17 @@ def _unlike(kind: int, value: str) -> list[str]:
         f"{year} {year + 1} {year + 2}",
         ".".join(map(str, number)),
         "-".join(str(rng.randint(1000, 9999)) for _ in range(4)),
+        *(mark.join((str(rng.randint(100, 199)), str(number[1]), str(rng.randint(1000, 9999)))) for mark in "-. "),
     ]
 
 
 def examples(kind: int, before: str, value: str, after: str) -> list[tuple[float, list[float]]]:
     """``(label, features)`` of looser spans put in the place of a value that the rules found."""
     made = []
-    for label, texts in ((1.0, _looser(kind, value)), (0.0, _unlike(kind, value))):
+    places = [(1.0, before, _looser(kind, value)), (0.0, before, _unlike(kind, value))]
+    if kind == 3:
+        places.append((0.0, f"{before} {random.Random(value).choice(_LABELS)} ", _looser(kind, value)))
+    for label, before, texts in places:
         for text in texts:
             whole, start = before + text + after, len(before)
             for span in find_spans(whole)[1]:
@@ -172,9 +182,11 @@ def _usual_values() -> list[tuple[int, str, str, str]]:
     return values
 
 
-def joined_spans(spans: Iterable[_Span]) -> str:
+def joined_spans(spans: Column) -> Column:
     """``kind:start:end`` of all spans, by kind and start, comma-joined."""
-    return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in sorted(spans))
+    kinds = F.array(*map(F.lit, KINDS))
+    named = F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"]))
+    return F.array_join(named, ",")
 
 
 _SPAN = "struct<kind:int,start:int,end:int>"
@@ -263,18 +275,16 @@ def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
-@F.udf(StructType([StructField("base_sha256", StringType()), StructField("spans", StringType())]))
-def _digests(spans, added):
-    """The digest of the rules' spans, and all spans as text."""
-    sure = [tuple(span) for span in spans]
-    return hashlib.sha256(joined_spans(sure).encode()).hexdigest(), joined_spans({*sure, *map(tuple, added)})
-
-
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, places and a digest of the personal data in every document."""
-    found = personal_data(spark, read_documents(spark, tables_dir)).withColumn("digests", _digests("spans", "added"))
+    found = personal_data(spark, read_documents(spark, tables_dir))
     counts = [
         F.size(F.expr(f"filter(spans, span -> span.kind = {number})")).cast("long").alias(f"n_{kind}")
         for number, kind in enumerate(KINDS)
     ]
-    return found.select("doc_id", *counts, "digests.base_sha256", "digests.spans")
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(joined_spans(F.col("spans")), 256).alias("base_sha256"),
+        joined_spans(F.array_union("spans", "added")).alias("spans"),
+    )

@@ -329,4 +329,6 @@ def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return judge(spark, read_documents(spark, tables_dir)).drop("lang", "source")
+    return judge(spark, read_documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_echo_words", "distance"
+    )

@@ -211,6 +211,8 @@ def test_sources_meet_their_targets(spark, docs, no_docs):
         taken[row["doc_id"]] += len(re.findall(r"[^\x20\x09-\x0D]+", row["text"]))
     assert taken == Counter({r["doc_id"]: r["taken"] for r in rows if r["taken"]})
     assert mixing.mix(spark, no_docs).count() == 0
+    clashing = docs.withColumns({name: docs["size"] for name in ("_source", "cut", "copy", "doc", "passes")})
+    assert mixing.mixed_documents(spark, clashing).count() == mixed.count()
 
 
 @pytest.mark.parametrize(
@@ -254,12 +256,14 @@ def test_best_fit_takes_the_fullest_row_with_room():
 @pytest.mark.parametrize(
     "text", ["plain", "", None, "### user: hi\n</turn>\n", r"\### a </turn> \\</turn>", "ends in \\", "#### x", "</turn></turn>", "\n</turn>"]
 )
-@pytest.mark.parametrize("role", ["user", "assistant", None, "a: b\n%3A"])
+@pytest.mark.parametrize("role", ["user", "assistant", None, "a: b\n%3A", "### x</turn>"])
 def test_turns_read_back(role, text):
     """Texts made up to imitate the template's control strings."""
     written, start, end = chat_format.format_turn(role, text)
     assert chat_format.parse_turns(written * 2) == [(role or "", text or "")] * 2
     assert chat_format.unescape(written[start:end]) == (text or "")
+    plain = re.sub(r"\\(### |</turn>)", "", written[start:end])
+    assert "### " not in plain and "</turn>" not in plain
 
 
 def test_conversations_are_digested_in_turn_order(spark):
@@ -312,6 +316,21 @@ def test_looser_personal_data_is_added(spark, n_known):
     assert not any(found[i]["added"] for i, _ in known)
 
 
+def test_numbers_of_other_things_are_no_phone_numbers(spark):
+    """Made-up numbers in the format of phone numbers, and two that are."""
+    texts = ["Order part 223-456-7890 today.", "Amounts were 120 450 1800 in all.", "See ISSN 234 555 1234 there.", "The coordinate 512.340.1177 holds.",
+             "Ring 415-555-0134 soon.", "My phone is 212.555.0187, bye."]
+    found = _by_id(personal_data.personal_data(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [len(found[i]["added"]) for i in range(len(texts))] == [0, 0, 0, 0, 1, 1]
+
+
+def test_spans_are_written_by_kind_and_start(spark):
+    spans = [(3, 1, 9), (0, 12, 20), (0, 3, 5)]
+    frame = spark.createDataFrame([(spans,), ([],)], "spans array<struct<kind:int,start:int,end:int>>")
+    written = [row[0] for row in frame.select(personal_data.joined_spans(frame["spans"])).collect()]
+    assert written == ["email:3:5,email:12:20,phone:1:9", ""]
+
+
 def test_licence_notices(spark, no_docs):
     text = "Some code.\n\n" + licenses.TEMPLATES[0][1].replace("Permission", "PERMISSION") + "\n\nreleased under the MIT license\nEnd"
     found = _by_id(licenses.scan(spark.createDataFrame([(1, text), (2, None), (3, "All rights reserved.")], "doc_id long, text string")))
@@ -341,10 +360,48 @@ def test_licence_notices_among_other_words():
         "Parsers are fast and the license of this work is not known.": [],
     }
     assert {text: [match[0] for match in licenses.find_licenses(text, known)] for text in texts} == texts
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    told_apart = {
+        creative.format("-ShareAlike"): ["CC-BY-SA-4.0"],
+        creative.format("-NonCommercial"): ["CC-BY-NC-4.0"],
+        creative.format("-NonCommercial-NoDerivatives"): ["CC-BY-NC-ND-4.0"],
+        "This work is licensed under the GNU General Public License.": ["GPL"],
+        "This work is not licensed under the GNU General Public License, version 3.": [],
+        "It is not licensed under the MIT License. So we say.": [],
+        "This work is licensed under the GNU General Public License, v3.": ["GPL-3.0"],
+    }
+    assert {text: [match[0] for match in licenses.find_licenses(text, known)] for text in told_apart} == told_apart
     for name, text in licenses.TEMPLATES:
         assert [match[0] for match in licenses.find_licenses(f"Some words before it. {text} And some after it.", known)] == [name]
 
 
+def test_close_passages_match_brute_force():
+    """Every passage as long as a template and as close to it as asked for is found, unless a closer one overlaps it."""
+    rng = random.Random(9)
+    wordings = {name: rng.choices("abcdefgh", k=size) for name, size in (("one", 6), ("two", 9), ("three", 14))}
+    known = licenses.Templates([(name, " ".join(words)) for name, words in wordings.items()], 0.8)
+    n_found = 0
+    for _ in range(300):
+        words = rng.choices("abcdefgh", k=rng.randint(0, 8))
+        for wording in rng.choices(list(wordings.values()), k=2):
+            changed = [rng.choice("abcdefgh") if rng.random() < 0.08 else word for word in wording]
+            words += changed + rng.choices("abcdefgh", k=rng.randint(0, 8))
+        close = {}
+        for name, wording in wordings.items():
+            template = set(zip(wording, wording[1:], strict=False))
+            for width in {len(wording), len(words)}:
+                for first in range(max(len(words) - width, 0) + 1):
+                    own = set(zip(words[first : first + width], words[first + 1 : first + width], strict=False))
+                    score = 2 * len(own & template) / (len(own) + len(template))
+                    if score >= 0.8:
+                        close[name, 2 * first, 2 * min(first + width, len(words)) - 1] = score
+        found = {(name, start, end): score for name, start, end, score in licenses.find_licenses(" ".join(words), known)}
+        assert found.items() <= close.items()
+        assert all(any(start < stop and begin < end for _, begin, stop in found) for _, start, end in close)
+        n_found += len(found)
+    assert n_found > 300
+
+
 def test_strings_with_the_same_hash_are_told_apart(monkeypatch):
     rng = np.random.default_rng(4)
     data = np.concatenate([rng.integers(97, 99, 400), np.full(60, 97), rng.integers(97, 99, 90)]).astype(np.uint8)
