@@ -93,23 +93,29 @@ def _postings(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
     The first word of a text always has a row, and so has a text without words, so that the index
     also tells the length of every text. Such a row has a null ``term`` unless its word is listed.
+
+    The words around a word are cut out before the terms are joined: where the terms are too many for
+    every executor to hold them all, each word moves with those alone and not with its whole text.
     """
     reach = WINDOW_WORDS - 1 + SLACK_WORDS
-    tokens = texts.select("doc_id", "words", F.posexplode_outer("words").alias("position", "word"))
-    found = (
-        tokens.withColumn("lowered", _lowered(F.col("word")))
-        .join(terms, F.col("lowered") == F.col("term"), "left")
-        .where("term is not null or position is null or position = 0")
-    )
     begin = F.greatest(F.col("position") - reach, F.lit(0))
-    around = F.slice("words", begin + 1, F.col("position") - begin + reach + 1)
-    return found.select(
+    tokens = texts.select("doc_id", "words", F.posexplode_outer("words").alias("position", "word")).select(
         "doc_id",
         F.greatest(F.size("words"), F.lit(0)).cast("long").alias("n_words"),
+        "position",
+        _lowered(F.col("word")).alias("lowered"),
+        F.slice("words", begin + 1, F.col("position") - begin + reach + 1).alias("near"),
+    )
+    found = tokens.join(terms, F.col("lowered") == F.col("term"), "left").where(
+        "term is not null or position is null or position = 0"
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
         "term",
         "position",
         (F.col("position") - begin).alias("before"),
-        F.when(F.col("term").isNotNull(), F.transform(around, _lowered)).alias("around"),
+        F.when(F.col("term").isNotNull(), F.transform("near", _lowered)).alias("around"),
     )
 
 
