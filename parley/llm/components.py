@@ -21,7 +21,8 @@ def _toward_smallest(links: DataFrame, *, larger_only: bool) -> DataFrame:
         near = links.select(F.col("high").alias("node"), F.col("low").alias("other"))
     # One row per node: partial aggregation keeps a node with very many links from landing in one task.
     smallest = near.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-    joined = near.join(smallest, "node")
+    # Both sides grow with the links, so neither is sent to every executor.
+    joined = near.join(smallest.hint("merge"), "node")
     moved = joined.where(F.col("other") > F.col("node")) if larger_only else joined
     moved = moved.select(F.col("other").alias("high"), F.col("least").alias("low"))
     if not larger_only:

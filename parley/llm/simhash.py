@@ -8,6 +8,9 @@ its bits taken out in turn, and equal index entries are joined and verified.
 
 Documents are first grouped by fingerprint, so thousands of copies take part as one. A fingerprint
 has at most a few thousand others within two bits, which bounds the links of any one of them.
+
+Every join names the merge join: all sides grow with the documents, and the index is many times as
+large as the stored fingerprints from which Spark would judge whether to broadcast it.
 """
 
 from __future__ import annotations
@@ -112,7 +115,7 @@ def close_pairs(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         later = at(segment) > n
         first = first & (~later | (F.bit_count(differing.bitwiseAND(F.lit(_signed(mask)))) > 1))
     return (
-        left.join(right, ["slot", "rest"])
+        left.join(right.hint("merge"), ["slot", "rest"])
         .where((F.bit_count(differing) <= max_distance) & ((F.col("wild") != 0) | (F.col("left_print") < F.col("right_print"))))
         .where(first)
         .select("left_print", "right_print")
@@ -133,12 +136,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
     pairs = close_pairs(named, max_distance)
     low = named.select(F.col("fingerprint").alias("left_print"), F.col("first_id").alias("low"))
     high = named.select(F.col("fingerprint").alias("right_print"), F.col("first_id").alias("high"))
-    links = pairs.join(low, "left_print").join(high, "right_print").select("low", "high")
+    links = pairs.join(low.hint("merge"), "left_print").join(high.hint("merge"), "right_print").select("low", "high")
     components = connected_components(spark, links)
-    labelled = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
+    labelled = classes.join(components.hint("merge"), F.col("first_id") == F.col("node"), "left").select(
         F.col("fingerprint").alias("print"), F.coalesce("component", "first_id").alias("component_id")
     )
-    return prints.join(labelled, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
+    return prints.join(labelled.hint("merge"), F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

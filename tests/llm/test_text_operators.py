@@ -97,6 +97,14 @@ def test_close_pairs_are_all_found_once(spark, distance):
     assert set(found) == expected and set(found.values()) <= {1}
 
 
+def test_index_of_fingerprints_is_not_sent_to_every_executor(spark, capsys):
+    """It is dozens of times as large as the fingerprints, by whose small size a join would be planned."""
+    simhash.close_pairs(spark.range(4).toDF("fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+
 def test_long_repeats_match_brute_force(spark, docs, no_docs, texts):
     seen, expected = set(), {}
     for number, text in enumerate(texts):
