@@ -81,9 +81,10 @@ def duplicate_transcript_exports(spark: SparkSession, tables_dir: str) -> DataFr
     """Transcript ids that reached silver more than once, and how their copies differ.
 
     Ids with copies are found from narrow columns first; only their rows are then grouped by
-    the whole row to count exact repeats.
+    the whole row to count exact repeats. A SHA-256 digest stands for each document there, so that no
+    document is moved or kept in memory.
     """
-    t = silver.transcripts(spark, tables_dir)
+    t = silver.transcripts(spark, tables_dir).withColumn("content", F.unhex(F.sha2("content", 256)))
     per_id = t.groupBy("id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("_batch_id").alias("batches"),
