@@ -57,6 +57,7 @@ def stream_gold(spark: SparkSession, silver_path: str, schema: StructType, users
     progress is. An error it raises stops the stream; the next run writes that micro-batch again.
     """
     ensure_utc(spark)
+    users = users.hint("merge")  # a broadcast would collect the directory anew for every micro-batch
     stream = silver_stream(spark, silver_path, schema, max_files_per_trigger)
     drain(stream, write_epoch(gold_path, lambda b: gold_rows(b, users, hours), on_written), progress)
 
@@ -111,7 +112,8 @@ def stream_unresolved_senders(spark: SparkSession, silver_path: str, schema: Str
         keyed = msgs.where((F.col("from_role") == 1) & F.col("from_aadObjectId").isNotNull())
         dim = users.where(F.col("azureactivedirectoryobjectid").isNotNull()).select(
             F.col("azureactivedirectoryobjectid").alias("_dir")).distinct()
-        unmatched = keyed.join(dim, keyed["from_aadObjectId"] == dim["_dir"], "left_anti")
+        # A broadcast would collect the directory anew for every micro-batch.
+        unmatched = keyed.join(dim.hint("merge"), keyed["from_aadObjectId"] == dim["_dir"], "left_anti")
         return unmatched.groupBy("from_aadObjectId", "id").agg(
             F.count(F.lit(1)).alias("messages"), F.max("conversation_part_starttime").alias("last_seen"))
 
