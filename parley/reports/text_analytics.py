@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from parley.functions.documents import ACTIVITY_FIELDS, document_activities, unwrap_document
 from parley.functions.text import normalize_question, terms
-from parley.operators.activities import MESSAGE_TYPE
+from parley.operators.activities import MESSAGE_TYPE, messages
 from parley.operators.transcripts import latest_versions
-from parley.reports.common import current_messages, dedup_view, top_k_per_group
+from parley.reports.common import HOURS, current_messages, dedup_view, top_k_per_group
+from parley.session import ensure_utc
 from parley.sources import silver
 
 SESSION_GAP_SECONDS = 1800
@@ -130,12 +131,20 @@ def question_recognition_scores(spark: SparkSession, tables_dir: str) -> DataFra
 
 def message_term_counts(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most used words in user messages, with message and conversation reach."""
-    msgs = current_messages(spark, tables_dir).where(
-        (F.col("from_role") == 1) & F.col("text").isNotNull())
-    words = msgs.select("id", "part_index", F.explode(terms(F.col("text"))).alias("term"))
+    ensure_utc(spark)
+    # A digest tells a transcript's versions apart, so that documents are neither moved nor sorted.
+    t = silver.transcripts(spark, tables_dir).withColumn("_digest", F.unhex(F.sha2("content", 256)))
+    version = ["_batch_id", "versionnumber", "_ingested_at", "_digest"]
+    copies = t.groupBy("id", *version).agg(F.count(F.lit(1)).alias("copies"))
+    current = copies.groupBy("id").agg(F.max(F.struct(*version, "copies")).alias("current"))
+    current = current.select("id", F.xxhash64(*(f"current.{c}" for c in version)).alias("version"), "current.copies")
+    msgs = messages(t, HOURS, extra=version).where((F.col("from_role") == 1) & F.col("text").isNotNull())
+    words = msgs.select("id", F.xxhash64(*version).alias("version"), "part_index", F.explode(terms(F.col("text"))).alias("term"))
     # Per (term, conversation) first: every occurrence and the distinct messages holding it.
-    per_conv = words.groupBy("term", "id").agg(
+    per_version = words.groupBy("term", "id", "version").agg(
         F.count(F.lit(1)).alias("occ"), F.count_distinct("part_index").alias("msgs"))
+    # Equal rows of the current version count once.
+    per_conv = per_version.join(current, ["id", "version"]).withColumn("occ", F.expr("occ div copies"))
     per_term = per_conv.groupBy("term").agg(
         F.sum("occ").cast("bigint").alias("occurrences"),
         F.sum("msgs").cast("bigint").alias("messages"),
